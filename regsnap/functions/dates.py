@@ -19,7 +19,7 @@ def _col(c) -> Column:
 
 def parse_dmy(c) -> Column:
     """Day.month.year text (one or two digit day and month) as a date, NULL when unreadable."""
-    return F.try_to_date(_col(c), F.lit("d.M.yyyy"))
+    return F.try_to_date(_col(c), "d.M.yyyy")
 
 
 def format_dmy(c) -> Column:

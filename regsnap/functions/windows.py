@@ -10,6 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regsnap.session import checkpoint_dir
+
+
+def checkpoint_df(df: DataFrame) -> DataFrame:
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
 
 def running_sum(df: DataFrame, group: list[str], order: str, value: str, out: str,
                 n_slices: int | None = None) -> DataFrame:
@@ -17,8 +26,10 @@ def running_sum(df: DataFrame, group: list[str], order: str, value: str, out: st
     including the row (ties in `order` break arbitrarily but consistently)."""
     spark = df.sparkSession
     n = n_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *[F.col(g) for g in group], F.col(order)).withColumn(
-        "_slice", F.spark_partition_id())
+    # Range bounds come from sampling, so slice ids are fixed by a checkpoint before the two
+    # uses below read them.
+    sliced = checkpoint_df(df.repartitionByRange(n, *[F.col(g) for g in group], F.col(order)).withColumn(
+        "_slice", F.spark_partition_id()))
     keys = group + ["_slice"]
     w_in = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = sliced.withColumn("_local", F.sum(value).over(w_in))

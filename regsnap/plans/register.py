@@ -1,6 +1,7 @@
 """Jobs over the landed register files: listing, flattening, rejection and load summaries.
 
-Each job takes the session and the folder holding the input tables.
+Every job takes the session and the folder holding the input tables; single-release jobs take
+the release date, defaulting to the earliest landed release.
 """
 
 from __future__ import annotations
@@ -8,52 +9,146 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regsnap import tables
+from regsnap import session, tables
 from regsnap.operators import census, snapshot as S
+from regsnap.plans.common import SnapshotStore, first_release, table, validated
 from regsnap.sources import members as M
 
 
-def register_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, tables.REGISTER_FILES)
-
-
-def first_release(spark: SparkSession, data_dir: str):
-    """Default release for single-release jobs: the earliest landed release, the first one
-    after the history's state."""
-    return register_files(spark, data_dir).agg(F.min("release_date")).first()[0]
-
-
 def list_xml_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.list_xml_members(register_files(spark, data_dir).select("file_key", "release_date", "member", "content"))
-
-
-def all_validated(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
-    return S.validated_members(register_files(spark, data_dir), release_date)
-
-
-def all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """load_release_snapshot over every release at once (one parse of every member)."""
-    return S.snapshot(all_validated(spark, data_dir))
+    files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "content")
+    return M.list_xml_members(files)
 
 
 def register_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.register_records(all_validated(spark, data_dir))
+    """Every record of every readable candidate file, all releases, before validation."""
+    return S.register_records(validated(spark, data_dir))
 
 
-def register_category_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    return census.register_category_census(all_snapshots(spark, data_dir))
+def load_release_snapshot(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
+    """Flatten one release, write its snapshot and rejected files per release, return the rows."""
+    r = release_date or first_release(spark, data_dir)
+    store = SnapshotStore(spark, session.state_root(spark, data_dir, "load"))
+    store.publish(validated(spark, data_dir, r))
+    return store.snapshot(r)
 
 
 def quarantine_rejected_files(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
+    """Rejected members of one release with their first failing rule, stored per release."""
     r = release_date or first_release(spark, data_dir)
-    return S.rejected_files(all_validated(spark, data_dir, r))
+    store = SnapshotStore(spark, session.state_root(spark, data_dir, "load"))
+    store.publish(validated(spark, data_dir, r))
+    return store.quarantine(r)
 
 
 def load_summary(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     r = release_date or first_release(spark, data_dir)
-    return S.load_summary(all_validated(spark, data_dir, r))
+    return S.load_summary(validated(spark, data_dir, r))
 
 
 def files_before_failure(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     r = release_date or first_release(spark, data_dir)
-    return S.files_before_failure(all_validated(spark, data_dir, r))
+    return S.files_before_failure(validated(spark, data_dir, r))
+
+
+def register_category_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per release, kind and category: the minimal end-to-end job."""
+    return census.register_category_census(S.snapshot(validated(spark, data_dir)))
+
+
+def member_encoding_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regsnap.sources import register_xml as X
+    files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "landed_at",
+                                                                 "content")
+    cands = M.candidate_members(files)
+    declared = F.coalesce(X.declared_encoding(F.col("content")), F.lit("none"))
+    return (cands.groupBy("release_date", declared.alias("declared"), X.has_bom(F.col("content")).alias("bom"))
+            .agg(F.count(F.lit(1)).alias("n_files"), F.sum(F.octet_length("content")).cast("bigint").alias("n_bytes")))
+
+
+def relanded_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(archive, member) pairs landed more than once; copies compared by content hash and
+    length, so contents never shuffle."""
+    files = table(spark, data_dir, tables.REGISTER_FILES).select("archive", "member", "landed_at", "content")
+    digest = F.struct(F.sha2("content", 256).alias("h"), F.octet_length("content").alias("n"))
+    return (files.groupBy("archive", "member")
+            .agg(F.count(F.lit(1)).alias("n_landings"), F.min("landed_at").alias("first_landed_at"),
+                 F.max("landed_at").alias("last_landed_at"), F.min(digest).alias("_lo"), F.max(digest).alias("_hi"))
+            .filter(F.col("n_landings") > 1)
+            .select("archive", "member", "n_landings", "first_landed_at", "last_landed_at",
+                    (F.col("_lo") == F.col("_hi")).alias("same_bytes")))
+
+
+def _late_rows(files: DataFrame) -> DataFrame:
+    """Rows landed at or after the first landing of the next release."""
+    starts = files.groupBy("release_date").agg(F.min("landed_at").alias("_start"))
+    from pyspark.sql import Window
+    w = Window.orderBy("release_date")
+    # One row per release: the ordered pass over releases is bounded by their number.
+    nxt = starts.withColumn("next_start", F.lead("_start").over(w)).select("release_date", "next_start")
+    return files.join(F.broadcast(nxt), "release_date").filter(F.col("landed_at") >= F.col("next_start"))
+
+
+def late_landed_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "landed_at")
+    late = _late_rows(files)
+    hours = F.floor((F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(F.col("next_start").cast("timestamp"))) / F.lit(3_600_000_000)).cast("bigint")
+    return late.select("file_key", "release_date", "member", "landed_at", hours.alias("hours_late"))
+
+
+def release_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "landed_at",
+                                                                 "content")
+    keys = files.select("file_key", "release_date", "member", "landed_at")
+    v = S.validated_members(files)
+    per_release = (v.groupBy("release_date")
+                   .agg(F.count(F.lit(1)).alias("n_candidates"), F.count_if(F.col("reason").isNull()).alias("n_accepted"),
+                        F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
+                        F.sum(F.when(F.col("reason").isNull(), F.col("n_records")).otherwise(0)).cast("bigint")
+                        .alias("n_rows")))
+    late_flag = _late_rows(keys).select("file_key", F.lit(True).alias("_late"))
+    xml = keys.filter(M.is_xml_member("member")).join(late_flag, "file_key", "left")
+    n_late = (xml.groupBy("release_date", "member").agg(F.bool_and(F.col("_late").isNotNull()).alias("_all_late"))
+              .groupBy("release_date").agg(F.count_if("_all_late").alias("n_late")))
+    last = keys.groupBy("release_date").agg(F.max("landed_at").alias("last_landed_at"))
+    out = last.join(per_release, "release_date", "left").join(n_late, "release_date", "left")
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return out.select("release_date", z("n_candidates"), z("n_accepted"), z("n_rejected"), z("n_rows"), z("n_late"),
+                      "last_landed_at")
+
+
+def landing_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    files = table(spark, data_dir, tables.REGISTER_FILES).select("release_date", "member", "landed_at")
+    first = (files.filter(M.is_xml_member("member")).groupBy("release_date", "member")
+             .agg(F.min("landed_at").alias("_first")))
+    latency = ((F.unix_micros(F.col("_first").cast("timestamp")) - F.unix_micros(F.col("release_date").cast("timestamp"))) / F.lit(3_600_000_000.0))
+    q = F.percentile_approx(latency, [0.5, 0.9, 0.99], accuracy)
+    return (first.groupBy("release_date").agg(F.count(F.lit(1)).alias("n_members"), q.alias("_q"))
+            .select("release_date", "n_members", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+                    F.col("_q")[2].alias("p99")))
+
+
+def tax_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    recs = S.register_records(validated(spark, data_dir))
+    anomaly = (F.when((F.col("n_ip") >= 1) & (F.col("n_org") >= 1), "both")
+               .when((F.col("n_ip") == 0) & (F.col("n_org") == 0), "neither")
+               .when((F.col("n_ip") > 1) | (F.col("n_org") > 1), "repeated_child"))
+    return (recs.withColumn("anomaly", anomaly).filter(F.col("anomaly").isNotNull())
+            .select("release_date", "source_file", "position", "anomaly", "n_ip", "n_org"))
+
+
+def inclusion_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regsnap.functions.dates import date_text_form
+    snap = S.snapshot(validated(spark, data_dir))
+    return snap.groupBy("release_date", date_text_form(F.col("included_raw")).alias("form")).agg(
+        F.count(F.lit(1)).alias("n_rows"))
+
+
+def pending_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regsnap.operators.pages import ledger_dates
+    files = table(spark, data_dir, tables.REGISTER_FILES).select("release_date", "member", "landed_at")
+    loaded = ledger_dates(table(spark, data_dir, tables.LOAD_LEDGER))
+    per = (files.groupBy("release_date")
+           .agg(F.count_if(M.is_xml_member("member")).alias("n_members"), F.min("landed_at").alias("first_landed_at"),
+                F.max("landed_at").alias("last_landed_at")))
+    return per.join(F.broadcast(loaded), "release_date", "left_anti")

@@ -1,0 +1,23 @@
+"""Release refresh and the Structured Streaming jobs over landings, pages and uploads."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from regsnap import session, tables
+from regsnap.streaming.refresh import ReleaseLoader
+
+
+def release_loader(spark: SparkSession, data_dir: str, name: str = "refresh") -> ReleaseLoader:
+    from regsnap.operators.clients import HISTORY_COLUMNS
+    t = lambda n: tables.read_table(spark, data_dir, n)
+    return ReleaseLoader(spark, session.state_root(spark, data_dir, name), t(tables.REGISTER_FILES),
+                         t(tables.LOAD_LEDGER), t(tables.INSTITUTIONS),
+                         t(tables.CATEGORY_HISTORY).select(*HISTORY_COLUMNS))
+
+
+def refresh_release_job(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
+    """Load one release once (default: the earliest landed release)."""
+    from regsnap.plans.common import first_release
+    r = release_date or first_release(spark, data_dir)
+    return release_loader(spark, data_dir).refresh(r)
