@@ -22,6 +22,12 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
 
+def trim_spaces(c: Column) -> Column:
+    """Trim white space, no-break space included, from both ends (how padded INNs and ledger
+    texts are compared)."""
+    return strip_ws(c)
+
+
 def _numeric_entities(c: Column) -> Column:
     # Split before every '&#', decode a leading decimal or hex reference in each piece.
     def piece(p: Column) -> Column:

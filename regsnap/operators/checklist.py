@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsnap.functions.dates import parse_dmy, sheet_date
+from regsnap.functions.text import trim_spaces
 
 SHEET = "Лист1"
 FIRST_DATA_ROW = 4
@@ -97,7 +98,7 @@ def upload_summary(sheet_rows: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def duplicate_inns(checklist: DataFrame) -> DataFrame:
-    t = F.trim(F.col("inn"))
+    t = trim_spaces(F.col("inn"))
     return (checklist.withColumn("_t", t).filter(F.col("_t").isNotNull() & (F.col("_t") != ""))
             .groupBy("upload_id", F.col("_t").alias("inn"))
             .agg(F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_list("row_no")).alias("row_nos"))
@@ -126,9 +127,9 @@ def reconcile(list_rows: DataFrame, history_rows: DataFrame) -> DataFrame:
     """Full outer join of list rows (upload_id, period_end, inn, category) with history rows
     valid for that upload (upload_id, institution_id, inn, category) on (upload_id, trimmed INN).
     NULL or empty INNs never pair."""
-    l = (list_rows.select("upload_id", F.trim(F.col("inn")).alias("inn"), F.col("category").alias("list_category"))
+    l = (list_rows.select("upload_id", trim_spaces(F.col("inn")).alias("inn"), F.col("category").alias("list_category"))
          .withColumn("_lk", F.when(F.col("inn") != "", F.col("inn"))))
-    h = (history_rows.select("upload_id", "institution_id", F.trim(F.col("inn")).alias("h_inn"),
+    h = (history_rows.select("upload_id", "institution_id", trim_spaces(F.col("inn")).alias("h_inn"),
                              F.col("category").alias("history_category"))
          .withColumn("_hk", F.when(F.col("h_inn") != "", F.col("h_inn"))))
     cond = (l["upload_id"] == h["upload_id"]) & (l["_lk"] == h["_hk"])

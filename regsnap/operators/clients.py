@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsnap.functions.dates import parse_dmy
+from regsnap.functions.text import trim_spaces
 
 HISTORY_COLUMNS = ["institution_id", "inn", "category", "date_start", "date_end"]
 CHANGE_COLUMNS = ["institution_id", "change_type", "inn", "category", "date_start", "date_end", "source_file"]
@@ -18,7 +19,7 @@ CHANGE_COLUMNS = ["institution_id", "change_type", "inn", "category", "date_star
 
 def trimmed_inn(c: Column) -> Column:
     """INN as compared: spaces trimmed; NULL when nothing is left."""
-    t = F.trim(c)
+    t = trim_spaces(c)
     return F.when(t != "", t)
 
 
@@ -67,7 +68,7 @@ def detect_changes(matched: DataFrame, history: DataFrame, release_date) -> Data
     has_open = F.col("open_start").isNotNull() | F.col("open_category").isNotNull()
     in_m = F.coalesce(F.col("in_m"), F.lit(False))
     differs = ~(F.col("open_category").eqNullSafe(F.col("category"))
-                & F.trim(F.col("open_inn")).eqNullSafe(F.col("inn")))
+                & trim_spaces(F.col("open_inn")).eqNullSafe(F.col("inn")))
     kind = (F.when(in_m & ~has_open, "added")
             .when(in_m & has_open & differs, "changed")
             .when(~in_m & has_open, "removed"))
@@ -75,7 +76,7 @@ def detect_changes(matched: DataFrame, history: DataFrame, release_date) -> Data
     out = j.withColumn("change_type", kind).filter(F.col("change_type").isNotNull())
     return out.select(
         "institution_id", "change_type",
-        F.when(F.col("change_type") == "removed", F.trim(F.col("open_inn"))).otherwise(F.col("inn")).alias("inn"),
+        F.when(F.col("change_type") == "removed", trim_spaces(F.col("open_inn"))).otherwise(F.col("inn")).alias("inn"),
         F.when(F.col("change_type") == "removed", F.col("open_category")).otherwise(F.col("category"))
         .cast("int").alias("category"),
         F.when(F.col("change_type") == "added", added_start)
@@ -168,7 +169,7 @@ def inn_quality(institutions: DataFrame, register_inns: DataFrame) -> DataFrame:
     """State of each client's INN. `register_inns` is a one-column frame (inn) of every INN
     in the register over all releases."""
     raw = F.col("inn")
-    t = F.trim(raw)
+    t = trim_spaces(raw)
     holders = client_keys(institutions).groupBy("inn").agg(F.count(F.lit(1)).alias("_holders"))
     known = register_inns.select(F.col("inn").alias("_t")).distinct().withColumn("_known", F.lit(True))
     base = institutions.select("institution_id", "inn", t.alias("_t"))
@@ -217,7 +218,7 @@ def enrich_clients(accepted_records: DataFrame, institutions: DataFrame) -> Data
                     F.col("_b.region_code").alias("region_code"),
                     F.trim(F.col("_b.category_raw")).try_cast("int").alias("category"),
                     F.when(org_name.isNotNull(),
-                           F.upper(F.trim(org_name)) == F.upper(F.trim(F.col("name")))).alias("name_matches"))
+                           F.upper(trim_spaces(org_name)) == F.upper(trim_spaces(F.col("name")))).alias("name_matches"))
 
 
 def client_register_status(matches: DataFrame, institutions: DataFrame, release_dates: list) -> DataFrame:

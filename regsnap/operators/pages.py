@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from regsnap.functions.dates import expected_release_date, format_dmy, parse_dmy
 from regsnap.functions.text import node_text
+from regsnap.functions.text import trim_spaces
 
 TABLE_CLASS = "border_table"
 LINK_ROW = "8"
@@ -70,7 +71,7 @@ def page_status_timeline(pages: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def ledger_dates(ledger: DataFrame) -> DataFrame:
     """Readable ledger dates (trimmed release_text as d.M.yyyy), distinct."""
-    return (ledger.select(parse_dmy(F.trim("release_text")).alias("release_date"))
+    return (ledger.select(parse_dmy(trim_spaces(F.col("release_text"))).alias("release_date"))
             .filter(F.col("release_date").isNotNull()).distinct())
 
 
@@ -81,7 +82,7 @@ def due_check(metadata: DataFrame, ledger: DataFrame, today) -> DataFrame:
     end_of_today = F.to_timestamp(F.date_add(t, 1))
     ok = metadata.filter(F.col("error").isNull() & (F.col("fetched_at") < end_of_today))
     announced = ok.agg(F.max_by("date_last_change", F.struct("fetched_at", "page_id")).alias("announced"))
-    in_ledger = (ledger.agg(F.max((F.trim("release_text") == format_dmy(expected)).cast("int")).alias("_in")))
+    in_ledger = (ledger.agg(F.max((trim_spaces(F.col("release_text")) == format_dmy(expected)).cast("int")).alias("_in")))
     # Both sides are single-row aggregates.
     j = announced.withColumn("_k", F.lit(1)).join(in_ledger.withColumn("_k", F.lit(1)), "_k")
     in_l = F.coalesce(F.col("_in") == 1, F.lit(False))

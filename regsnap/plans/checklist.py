@@ -9,6 +9,7 @@ from regsnap import session, tables
 from regsnap.operators import checklist as K
 from regsnap.plans.clients import replayed_store
 from regsnap.plans.common import latest_upload_id, table
+from regsnap.functions.text import trim_spaces
 
 
 def _sheets(spark, data_dir, upload_id=None):
@@ -102,7 +103,7 @@ def checklist_vs_register(spark: SparkSession, data_dir: str) -> DataFrame:
                 .groupBy("upload_id").agg(F.max("release_date").alias("register_release")))
     lst = (cl.filter(F.col("included_on") <= F.col("period_end"))
            .filter(F.col("excluded_on").isNull() | (F.col("excluded_on") > F.col("period_end")))
-           .join(in_force, "upload_id", "left").withColumn("inn", F.trim("inn")))
+           .join(in_force, "upload_id", "left").withColumn("inn", trim_spaces(F.col("inn"))))
     st = states.select(F.col("release_date").alias("register_release"), "inn",
                        F.col("category").alias("register_category"))
     j = lst.join(st, ["register_release", "inn"], "left")
@@ -111,3 +112,66 @@ def checklist_vs_register(spark: SparkSession, data_dir: str) -> DataFrame:
               .otherwise("category_mismatch"))
     return j.select("upload_id", "row_no", "inn", F.col("category").alias("list_category"), "register_release",
                     "register_category", status.alias("status"))
+
+
+# DuckDB statements of the checklist jobs, used to test them. The loaded checklist is the
+# latest upload's.
+_CHECKLIST_CTE = """
+WITH rows AS (SELECT DISTINCT ON (upload_id, row_no) upload_id, row_no, cells FROM sheet_rows WHERE sheet = 'Лист1'),
+good AS (SELECT upload_id, row_no FROM rows WHERE row_no >= 4 AND coalesce(cells[1], '') <> ''),
+cand AS (SELECT upload_id, 4 AS s FROM checklist_uploads UNION ALL SELECT upload_id, row_no + 1 FROM good),
+stops AS (SELECT c.upload_id, min(c.s) AS s FROM cand c
+          WHERE NOT EXISTS (SELECT 1 FROM good g WHERE g.upload_id = c.upload_id AND g.row_no = c.s)
+          GROUP BY 1),
+pe AS (SELECT upload_id, period_end_text, try_strptime(substr(period_end_text, 1, 10), '%d.%m.%Y')::DATE AS period_end
+       FROM checklist_uploads),
+cl AS (
+  SELECT r.upload_id, r.row_no, r.cells[6] AS inn, TRY_CAST(trim(r.cells[4]) AS INTEGER) AS category,
+         CASE WHEN regexp_full_match(r.cells[13], '\\s*[0-9]+(\\.[0-9]+)?\\s*')
+              THEN DATE '1899-12-30' + CAST(floor(CAST(trim(r.cells[13]) AS DOUBLE)) AS INTEGER)
+              ELSE try_strptime(r.cells[13], '%d.%m.%Y')::DATE END AS included_on,
+         CASE WHEN regexp_full_match(r.cells[14], '\\s*[0-9]+(\\.[0-9]+)?\\s*')
+              THEN DATE '1899-12-30' + CAST(floor(CAST(trim(r.cells[14]) AS DOUBLE)) AS INTEGER)
+              ELSE try_strptime(r.cells[14], '%d.%m.%Y')::DATE END AS excluded_on,
+         pe.period_end, r.cells
+  FROM rows r JOIN stops s USING (upload_id) JOIN pe USING (upload_id)
+  WHERE r.row_no >= 4 AND r.row_no < s.s
+),
+latest AS (SELECT upload_id FROM checklist_uploads ORDER BY uploaded_at DESC, upload_id DESC LIMIT 1)
+"""
+
+UPLOAD_CHECKLIST_SQL = _CHECKLIST_CTE + """
+SELECT upload_id, row_no, inn, category, included_on, excluded_on, period_end FROM cl
+WHERE upload_id = (SELECT upload_id FROM latest)
+"""
+
+CHECKLIST_DUPLICATE_INNS_SQL = _CHECKLIST_CTE + """
+SELECT upload_id, trim(inn) AS inn, count(*) AS n_rows, list_sort(list(row_no)) AS row_nos FROM cl
+WHERE inn IS NOT NULL AND trim(inn) <> '' GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+DEFAULT_REPORT_DATE_SQL = _CHECKLIST_CTE + """
+SELECT coalesce(min(substr(pe.period_end_text, 1, 10)),
+                (SELECT strftime(max(uploaded_at)::DATE, '%d.%m.%Y') FROM checklist_uploads
+                 WHERE upload_id = (SELECT upload_id FROM latest))) AS default_date
+FROM cl JOIN pe USING (upload_id) WHERE cl.upload_id = (SELECT upload_id FROM latest)
+"""
+
+CHECKLIST_UPLOAD_SUMMARY_SQL = _CHECKLIST_CTE + """,
+last AS (SELECT upload_id, max(row_no) AS last_row FROM rows GROUP BY 1),
+stop AS (SELECT s.upload_id, CASE WHEN s.s <= l.last_row THEN s.s END AS stop_row
+         FROM stops s LEFT JOIN last l USING (upload_id)),
+agg AS (SELECT upload_id, count(*) AS data_rows,
+               count(*) FILTER (WHERE coalesce(cells[4], '') <> '' AND category IS NULL) AS bad_category,
+               count(*) FILTER (WHERE (coalesce(cells[13], '') <> '' AND included_on IS NULL)
+                                   OR (coalesce(cells[14], '') <> '' AND excluded_on IS NULL)) AS bad_dates
+        FROM cl GROUP BY 1),
+ign AS (SELECT r.upload_id, count(*) AS ignored_rows FROM rows r JOIN stop s USING (upload_id)
+        WHERE r.row_no > s.stop_row GROUP BY 1),
+oth AS (SELECT upload_id, count(DISTINCT sheet) AS other_sheets FROM sheet_rows WHERE sheet <> 'Лист1' GROUP BY 1)
+SELECT pe.upload_id, coalesce(agg.data_rows, 0) AS data_rows, stop.stop_row, coalesce(ign.ignored_rows, 0) AS ignored_rows,
+       coalesce(agg.bad_category, 0) AS bad_category, coalesce(agg.bad_dates, 0) AS bad_dates, pe.period_end,
+       coalesce(oth.other_sheets, 0) AS other_sheets
+FROM pe LEFT JOIN stop USING (upload_id) LEFT JOIN agg USING (upload_id) LEFT JOIN ign USING (upload_id)
+LEFT JOIN oth USING (upload_id)
+"""

@@ -140,3 +140,41 @@ def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return (_institutions(spark, data_dir).select("institution_id").join(labels, "institution_id")
             .join(sizes, "group_id").join(inns, "group_id", "left")
             .select("institution_id", "group_id", "group_size", F.coalesce("n_inns", F.lit(0)).alias("n_inns")))
+
+
+# DuckDB statements of the history and client-list jobs, used to test them.
+HISTORY_AS_OF_SQL = """
+WITH d AS (SELECT min(release_date) AS d FROM register_files),
+v AS (SELECT DISTINCT institution_id, inn, category, date_start, date_end FROM category_history),
+ok AS (SELECT v.* FROM v, d WHERE date_start <= d.d AND (date_end IS NULL OR date_end > d.d))
+SELECT institution_id, arg_max(inn, (date_start, category)) AS inn,
+       arg_max(category, (date_start, category)) AS category, count(*) AS n_valid
+FROM ok GROUP BY institution_id
+"""
+
+HISTORY_INTEGRITY_SQL = """
+WITH h AS (SELECT institution_id, inn, category, date_start, date_end FROM category_history),
+d AS (SELECT DISTINCT * FROM h),
+n AS (SELECT institution_id, count(*) AS n_rows FROM h GROUP BY 1),
+p AS (SELECT *, row_number() OVER () AS rid FROM d WHERE NOT (date_end IS NOT NULL AND date_end <= date_start)),
+o AS (SELECT a.institution_id, count(*) AS n_overlaps FROM p a JOIN p b
+        ON a.institution_id = b.institution_id AND a.rid < b.rid
+       AND a.date_start < coalesce(b.date_end, DATE '9999-12-31')
+       AND b.date_start < coalesce(a.date_end, DATE '9999-12-31')
+      GROUP BY 1),
+s AS (SELECT institution_id, count(*) AS n_distinct,
+             count(*) FILTER (WHERE date_end IS NULL) AS n_open,
+             count(*) FILTER (WHERE date_end IS NOT NULL AND date_end <= date_start) AS n_inverted,
+             count(DISTINCT nullif(trim(inn), '')) AS inn_variants
+      FROM d GROUP BY 1)
+SELECT s.institution_id, n.n_rows, n.n_rows - s.n_distinct AS n_duplicate_rows, s.n_open, s.n_inverted,
+       coalesce(o.n_overlaps, 0) AS n_overlaps, s.inn_variants
+FROM s JOIN n USING (institution_id) LEFT JOIN o USING (institution_id)
+WHERE n.n_rows - s.n_distinct > 0 OR s.n_open > 1 OR coalesce(o.n_overlaps, 0) > 0 OR s.n_inverted > 0
+   OR s.inn_variants > 1
+"""
+
+SHARED_INN_CLIENTS_SQL = """
+SELECT trim(inn) AS inn, count(*) AS n_clients, list_sort(list(institution_id)) AS institution_ids
+FROM institutions WHERE inn IS NOT NULL AND trim(inn) <> '' GROUP BY 1 HAVING count(*) >= 2
+"""

@@ -152,3 +152,31 @@ def pending_releases(spark: SparkSession, data_dir: str) -> DataFrame:
            .agg(F.count_if(M.is_xml_member("member")).alias("n_members"), F.min("landed_at").alias("first_landed_at"),
                 F.max("landed_at").alias("last_landed_at")))
     return per.join(F.broadcast(loaded), "release_date", "left_anti")
+
+
+# DuckDB statements of the jobs that need no XML parsing, used to test them.
+LIST_XML_MEMBERS_SQL = """
+SELECT file_key, release_date, member, octet_length(content) AS n_bytes
+FROM register_files WHERE suffix(member, '.xml')
+"""
+
+RELANDED_MEMBERS_SQL = """
+SELECT archive, member, count(*) AS n_landings, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       count(DISTINCT md5(content)) = 1 AS same_bytes
+FROM register_files GROUP BY archive, member HAVING count(*) > 1
+"""
+
+LATE_LANDED_MEMBERS_SQL = """
+WITH s AS (SELECT release_date, min(landed_at) AS start FROM register_files GROUP BY 1),
+n AS (SELECT release_date, lead(start) OVER (ORDER BY release_date) AS next_start FROM s)
+SELECT f.file_key, f.release_date, f.member, f.landed_at,
+       CAST(floor(epoch_us(f.landed_at - n.next_start) / 3600000000.0) AS BIGINT) AS hours_late
+FROM register_files f JOIN n USING (release_date) WHERE f.landed_at >= n.next_start
+"""
+
+PENDING_RELEASES_SQL = """
+WITH l AS (SELECT DISTINCT try_strptime(trim(release_text), '%d.%m.%Y')::DATE AS r FROM load_ledger)
+SELECT release_date, count(*) FILTER (WHERE suffix(member, '.xml')) AS n_members,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM register_files WHERE release_date NOT IN (SELECT r FROM l WHERE r IS NOT NULL) GROUP BY release_date
+"""
