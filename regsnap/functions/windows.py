@@ -40,3 +40,24 @@ def running_sum(df: DataFrame, group: list[str], order: str, value: str, out: st
     # One row per slice and group: bounded by the slice count, safe to broadcast.
     joined = local.join(F.broadcast(offsets), keys, "inner")
     return joined.withColumn(out, (F.col("_offset") + F.col("_local"))).drop("_slice", "_local", "_offset")
+
+
+def previous_value(df: DataFrame, order: list[str], value: str, out: str, n_slices: int | None = None) -> DataFrame:
+    """Add `out` = `value` of the previous row in the global order `order` (NULL for the first).
+
+    Rows are range-partitioned into ordered slices (checkpointed, so slice ids are stable);
+    inside a slice `lag` gives the previous row, and the first row of a slice takes the last
+    value of the slice before it, found from one row per slice.
+    """
+    spark = df.sparkSession
+    n = n_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = checkpoint_df(df.repartitionByRange(n, *[F.col(c) for c in order]).withColumn(
+        "_slice", F.spark_partition_id()))
+    w_in = Window.partitionBy("_slice").orderBy(*order)
+    local = sliced.withColumn("_lag", F.lag(value).over(w_in)).withColumn("_first", F.row_number().over(w_in) == 1)
+    lasts = sliced.groupBy("_slice").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    # One row per slice: the ordered pass over slices is bounded by the slice count.
+    carry = lasts.withColumn("_carry", F.lag("_last").over(Window.orderBy("_slice"))).select("_slice", "_carry")
+    joined = local.join(F.broadcast(carry), "_slice", "left")
+    return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))).drop(
+        "_slice", "_lag", "_first", "_carry")

@@ -69,8 +69,20 @@ def _history_rows_for(spark, data_dir, periods: DataFrame) -> DataFrame:
     return fanned.join(F.broadcast(p), "period_end").select("upload_id", "institution_id", "inn", "category")
 
 
+def reconcile_for_uploads(spark: SparkSession, data_dir: str, upload_ids: list) -> DataFrame:
+    """Reconcile the given uploads (each against the history as of its own period end)."""
+    rows, ups = _sheets(spark, data_dir)
+    ids = [F.lit(u) for u in upload_ids]
+    return _reconcile_rows(spark, data_dir, rows.filter(F.col("upload_id").isin(*ids)),
+                           ups.filter(F.col("upload_id").isin(*ids)))
+
+
 def _reconcile(spark, data_dir, upload_id=None):
     rows, ups = _sheets(spark, data_dir, upload_id)
+    return _reconcile_rows(spark, data_dir, rows, ups)
+
+
+def _reconcile_rows(spark, data_dir, rows, ups):
     cl = K.upload_checklist(rows, ups)
     periods = K.period_end(ups)
     lst = cl.filter(F.col("included_on") <= F.col("period_end")).filter(

@@ -195,10 +195,11 @@ def records(validated: DataFrame, accepted_only: bool = False) -> DataFrame:
     )
 
 
-def snapshot_rows(accepted_records: DataFrame) -> DataFrame:
+def snapshot_rows(accepted_records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Register rows from records of accepted files: a missing child gives '' for its INN,
-    the date stays text and the category becomes an integer."""
+    the date stays text and the category becomes an integer. `extra` columns ride along."""
     return accepted_records.select(
+        *extra,
         "release_date",
         F.when(F.col("n_ip") > 0, F.col("inn_ip")).otherwise(F.lit("")).alias("inn_ip"),
         F.when(F.col("n_org") > 0, F.col("inn_ul")).otherwise(F.lit("")).alias("inn_ul"),
