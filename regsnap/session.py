@@ -20,14 +20,17 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "regsnap",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the settings above; on a cluster pass master=None."""
+                  extra: dict[str, str] | None = None, driver_memory: str = "8g") -> SparkSession:
+    """Return a session with the settings above; on a cluster pass master=None (the cluster's
+    own memory settings then apply)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    if master and master.startswith("local"):
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

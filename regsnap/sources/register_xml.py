@@ -173,13 +173,17 @@ def validate_members(parsed_members: DataFrame) -> DataFrame:
 
 def records(validated: DataFrame, accepted_only: bool = False) -> DataFrame:
     """One row per record directly under the root of each readable file (posexplode keeps
-    document order as a 1-based `position`). Carries the member columns alongside."""
-    src = validated.filter(F.col("readable"))
+    document order as a 1-based `position`). Carries the member columns alongside.
+
+    Files are selected inside the generator (NULL arrays yield no rows) rather than with a
+    filter: a filter would be pushed below the parse and re-run `from_xml` once per predicate.
+    """
+    keep = [c for c in validated.columns if c not in ("parsed",)]
+    take = F.col("readable")
     if accepted_only:
-        src = src.filter(F.col("reason").isNull())
-    keep = [c for c in src.columns if c not in ("parsed",)]
-    exploded = src.select(*keep, F.col(f"parsed.{FILE_ID_ATTR}").alias("file_id"),
-                          F.posexplode(f"parsed.{RECORD}").alias("_pos", "_d"))
+        take = take & F.col("reason").isNull()
+    exploded = validated.select(*keep, F.col(f"parsed.{FILE_ID_ATTR}").alias("file_id"),
+                                F.posexplode(F.when(take, F.col(f"parsed.{RECORD}"))).alias("_pos", "_d"))
     d = F.col("_d")
     return exploded.select(
         *keep, "file_id",
