@@ -126,6 +126,28 @@ class HistoryStore:
         ch = self._read("changes")
         return ch if upto is None else ch.filter(F.col("release_date") <= F.lit(_as_date(upto)))
 
+    def apply_run(self, changes: DataFrame, releases: list) -> None:
+        """Store the change rows of several consecutive releases at once (computed by
+        `replay.replay_changes` from the history after the newest step), then mark the steps."""
+        rs = sorted(_as_date(r) for r in releases)
+        if not rs:
+            return
+        newest = self.newest_step()
+        if newest is not None and rs[0] <= newest:
+            raise ReleaseRefused(f"release {rs[0]} is not newer than the newest applied release {newest}")
+        write_partitions(changes.withColumn("ret_val", F.lit(0)).select(*CHANGE_SCHEMA.fieldNames()),
+                         self._path("changes"), "release_date")
+        stored = self._read("changes").filter(F.col("release_date").isin(*[F.lit(r) for r in rs]))
+        opened = (stored.filter(F.col("change_type").isin("added", "changed"))
+                  .select("institution_id", "inn", "category", "date_start", F.lit(None).cast("date").alias("date_end"),
+                          F.col("release_date").alias("opened_in")))
+        write_partitions(opened, self._path("intervals"), "opened_in")
+        closed = (stored.filter(F.col("change_type").isin("removed", "changed"))
+                  .select("institution_id", F.col("release_date").alias("closed_in")).distinct())
+        write_partitions(closed, self._path("closures"), "closed_in")
+        write_partitions(self.spark.createDataFrame([(True, r) for r in rs], STEP_SCHEMA), self._path("steps"),
+                         "release_date")
+
     def apply(self, matched: DataFrame, release_date) -> DataFrame:
         """One step: detect the release's changes against the history before it, store them,
         upsert the history and mark the step done. Returns the stored change rows."""

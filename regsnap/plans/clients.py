@@ -14,6 +14,7 @@ from regsnap.operators import clients as C
 from regsnap.operators import snapshot as S
 from regsnap.operators.graph import connected_components
 from regsnap.operators.history_store import HistoryStore
+from regsnap.operators.replay import replay_changes
 from regsnap.plans.common import first_release, release_list, snapshot_store, snapshots, table, validated
 
 
@@ -48,18 +49,30 @@ def apply_release_changes(spark: SparkSession, data_dir: str, release_date=None)
     return store.current()
 
 
-def replayed_store(spark: SparkSession, data_dir: str) -> HistoryStore:
+def replayed_store(spark: SparkSession, data_dir: str, stepwise: bool = False) -> HistoryStore:
     """Advance the stored history through every non-empty release in date order, resuming
-    after the last completed step. Each step reads the stored history, so lineage stays short."""
+    after the last completed step.
+
+    By default all pending releases are replayed in one pass (`replay.replay_changes`) and
+    stored per release; `stepwise=True` runs one match-detect-apply step per release, each
+    reading the history the previous step stored. Both store the same tables.
+    """
     snaps = snapshot_store(spark, data_dir)
-    store = HistoryStore(spark, session.state_root(spark, data_dir, "replay-history"))
+    store = HistoryStore(spark, session.state_root(spark, data_dir,
+                                                   "replay-stepwise" if stepwise else "replay-history"))
     store.seed(_history(spark, data_dir))
-    done = set(store.completed_steps())
+    newest = store.newest_step()
     inst = _institutions(spark, data_dir)
-    for r in release_list(snaps.snapshot()):
-        if r in done:
-            continue
-        store.apply(C.match_clients(snaps.snapshot(r), inst), r)
+    pending = [r for r in release_list(snaps.snapshot()) if newest is None or r > newest]
+    if not pending:
+        return store
+    if stepwise:
+        for r in pending:
+            store.apply(C.match_clients(snaps.snapshot(r), inst), r)
+        return store
+    snap = snaps.snapshot().filter(F.col("release_date").isin(*[F.lit(r) for r in pending]))
+    changes = replay_changes(C.match_clients(snap, inst), store.current(), pending)
+    store.apply_run(changes, pending)
     return store
 
 

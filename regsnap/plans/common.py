@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from regsnap import session, tables
 from regsnap.operators import entities as E
 from regsnap.operators import snapshot as S
+from regsnap.functions.windows import checkpoint_df
 from regsnap.operators.history_store import write_partitions
 
 
@@ -22,8 +23,9 @@ def validated(spark: SparkSession, data_dir: str, release_date=None) -> DataFram
 
 
 def snapshots(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
-    """load_release_snapshot for one release, or for every release when None."""
-    return S.snapshot(validated(spark, data_dir, release_date))
+    """load_release_snapshot for one release, or for every release when None, read from the
+    stored snapshot table (every member is parsed once, by the first job that needs it)."""
+    return snapshot_store(spark, data_dir).snapshot(release_date)
 
 
 def first_release(spark: SparkSession, data_dir: str) -> _dt.date:
@@ -56,8 +58,10 @@ class SnapshotStore:
     def publish(self, validated_members: DataFrame) -> None:
         """Write the snapshot and quarantine partitions of the releases in `validated_members`.
         Each partition is swapped in when its job commits, so a snapshot is replaced only whole."""
-        write_partitions(S.snapshot(validated_members), f"{self.root}/snapshot", "release_date")
-        write_partitions(S.rejected_files(validated_members), f"{self.root}/quarantine", "release_date")
+        # Parsed once: the per-file results are checkpointed and both tables are cut from them.
+        v = checkpoint_df(validated_members)
+        write_partitions(S.snapshot(v), f"{self.root}/snapshot", "release_date")
+        write_partitions(S.rejected_files(v), f"{self.root}/quarantine", "release_date")
 
     def ensure_all(self, data_dir: str) -> None:
         """Parse every release once (one job over all members) unless already stored."""

@@ -139,7 +139,8 @@ def tax_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inclusion_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     from regsnap.functions.dates import date_text_form
-    snap = S.snapshot(validated(spark, data_dir))
+    from regsnap.plans.common import snapshots
+    snap = snapshots(spark, data_dir)
     return snap.groupBy("release_date", date_text_form(F.col("included_raw")).alias("form")).agg(
         F.count(F.lit(1)).alias("n_rows"))
 
