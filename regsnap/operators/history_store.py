@@ -152,9 +152,12 @@ class HistoryStore:
         """One step: detect the release's changes against the history before it, store them,
         upsert the history and mark the step done. Returns the stored change rows."""
         r = _as_date(release_date)
-        newest = self.newest_step()
-        if newest is not None and r < newest:
-            raise ReleaseRefused(f"release {r} is older than the newest applied release {newest}")
+        steps = self.completed_steps()
+        if r in steps:
+            # Already applied: the stored step is the result; nothing is rewritten.
+            return self._read("changes").filter(F.col("release_date") == F.lit(r))
+        if steps and r < steps[-1]:
+            raise ReleaseRefused(f"release {r} is older than the newest applied release {steps[-1]}")
         before = self.current(before=r)
         changes = C.detect_changes(matched, before, r).withColumn("ret_val", F.lit(0)).withColumn(
             "release_date", F.lit(r))
