@@ -212,3 +212,30 @@ def snapshot_rows(accepted_records: DataFrame, extra: tuple[str, ...] = ()) -> D
         F.col("member").alias("source_file"),
         "file_id",
     )
+
+
+# Attribute mapping of the register record: output column -> (path inside a record, type).
+# Paths name a record attribute, or a child and its attribute ("child/attr": first child).
+REGISTER_MAPPING = {
+    "inn_ip": (f"{IP_CHILD}/{IP_INN}", "string"),
+    "inn_ul": (f"{ORG_CHILD}/{ORG_INN}", "string"),
+    "included_raw": (DATE_ATTR, "string"),
+    "category": (CATEGORY_ATTR, "int"),
+}
+
+
+def shred(validated: DataFrame, mapping: dict[str, tuple[str, str]], accepted_only: bool = True) -> DataFrame:
+    """Flatten records with a declarative map of output column -> (path, type), copying the
+    root's file id and the member name to every row. Types are applied with try_cast, so a
+    value that does not convert becomes NULL instead of failing the job."""
+    take = F.col("readable") & (F.col("reason").isNull() if accepted_only else F.lit(True))
+    ex = validated.select("release_date", F.col("member").alias("source_file"),
+                          F.col(f"parsed.{FILE_ID_ATTR}").alias("file_id"),
+                          F.posexplode(F.when(take, F.col(f"parsed.{RECORD}"))).alias("_pos", "_d"))
+    cols = []
+    for name, (path, typ) in mapping.items():
+        parts = path.split("/")
+        value = F.col("_d")[parts[0]] if len(parts) == 1 else _first(F.col("_d")[parts[0]], parts[1])
+        cols.append(F.trim(value).try_cast(typ).alias(name) if typ != "string" else value.alias(name))
+    return ex.select("release_date", "source_file", "file_id", (F.col("_pos") + 1).cast("int").alias("position"),
+                     *cols)
