@@ -191,3 +191,14 @@ SHARED_INN_CLIENTS_SQL = """
 SELECT trim(inn) AS inn, count(*) AS n_clients, list_sort(list(institution_id)) AS institution_ids
 FROM institutions WHERE inn IS NOT NULL AND trim(inn) <> '' GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+def release_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release and change type of the replayed history: change rows and the categories
+    the affected clients move into, a monitoring view of what each monthly load changed."""
+    ch = replayed_store(spark, data_dir).changes()
+    return (ch.groupBy("release_date", "change_type")
+            .agg(F.count(F.lit(1)).alias("n_clients"),
+                 F.count_if(F.col("category") == 1).alias("n_micro"),
+                 F.count_if(F.col("category") == 2).alias("n_small"),
+                 F.count_if(F.col("category") == 3).alias("n_medium")))

@@ -181,3 +181,13 @@ SELECT release_date, count(*) FILTER (WHERE suffix(member, '.xml')) AS n_members
        min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
 FROM register_files WHERE release_date NOT IN (SELECT r FROM l WHERE r IS NOT NULL) GROUP BY release_date
 """
+
+
+def rejection_reasons_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release and rejection reason: rejected candidate files, the records they held and
+    their bytes, over every release at once."""
+    v = validated(spark, data_dir)
+    rej = v.filter(F.col("reason").isNotNull())
+    return (rej.groupBy("release_date", "reason")
+            .agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_records").cast("bigint").alias("n_records"),
+                 F.sum("n_bytes").cast("bigint").alias("n_bytes")))

@@ -117,3 +117,20 @@ def test_stream_release_refresh_loads_each_release_once(spark, d):
     assert statuses and set(statuses.values()) <= {"loaded", "empty", "already_loaded", "refused"}
     again = jobs.stream_release_refresh(spark, d, root)
     assert_same(again, out)
+
+
+def test_release_change_counts_sum_to_feed(spark, d):
+    feed = clients.change_feed_all_releases(spark, d).count()
+    counts = clients.release_change_counts(spark, d).agg(F.sum("n_clients")).first()[0]
+    assert counts == feed
+
+
+def test_rejection_reasons_match_quarantine(spark, d):
+    from regsnap.plans import register
+    r = first_release(spark, d)
+    per = {x["reason"]: x["n_files"] for x in register.rejection_reasons_by_release(spark, d)
+           .filter(F.col("release_date") == F.lit(r)).collect()}
+    q = {}
+    for x in register.quarantine_rejected_files(spark, d, r).collect():
+        q[x["reason"]] = q.get(x["reason"], 0) + 1
+    assert per == q
