@@ -15,6 +15,8 @@ def _norm(v):
         return round(float(v), 6)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if hasattr(v, "to_pydatetime"):
+        return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, _dt.datetime):

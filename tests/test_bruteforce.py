@@ -216,7 +216,7 @@ def test_identity_groups_union_find(spark, d):
             x = parent[x]
         return x
 
-    strip = lambda s: s.strip("  ") if isinstance(s, str) else None
+    strip = lambda s: s.strip(" \u00a0") if isinstance(s, str) else None
     for df in (inst, hist):
         for i, inn in zip(df["institution_id"], df["inn"]):
             find(("id", i))
@@ -241,7 +241,7 @@ def test_reconcile_all_uploads(spark, d):
     store = clients.replayed_store(spark, d)
     h = store.history().toPandas()
     exp = []
-    strip = lambda s: s.strip("  ") if isinstance(s, str) else None
+    strip = lambda s: s.strip(" \u00a0") if isinstance(s, str) else None
     for uid, part in cl.groupby("upload_id"):
         p = part["period_end"].iloc[0]
         lst = part[(part["included_on"] <= p) & (part["excluded_on"].isna() | (part["excluded_on"] > p))]
