@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsnap.functions.dates import parse_dmy
+from regsnap.functions.windows import running_sum
 from regsnap.functions.text import trim_spaces
 
 HISTORY_COLUMNS = ["institution_id", "inn", "category", "date_start", "date_end"]
@@ -142,10 +143,13 @@ def history_integrity(history: DataFrame) -> DataFrame:
     ends = proper.filter(F.col("date_end").isNotNull()).select("institution_id", F.col("date_end").alias("t"),
                                                                F.lit(0).alias("is_start"))
     starts = proper.select("institution_id", F.col("date_start").alias("t"), F.lit(1).alias("is_start"))
-    ev = ends.unionByName(starts)
-    w = Window.partitionBy("institution_id").orderBy("t", "is_start").rowsBetween(Window.unboundedPreceding, 0)
-    ended_before = (ev.withColumn("_ended", F.sum(1 - F.col("is_start")).over(w))
-                    .filter(F.col("is_start") == 1)
+    # Events sort by (date, end-before-start); the running count of ends is a sliced prefix
+    # sum, so a client with very many rows is still spread over several tasks.
+    ev = (ends.unionByName(starts)
+          .withColumn("_ord", F.struct(F.col("t"), F.col("is_start")))
+          .withColumn("_is_end", 1 - F.col("is_start")))
+    summed = running_sum(ev, ["institution_id"], "_ord", "_is_end", "_ended")
+    ended_before = (summed.filter(F.col("is_start") == 1)
                     .groupBy("institution_id").agg(F.sum("_ended").alias("_disjoint")))
     out = (per.join(counts, "institution_id").join(ended_before, "institution_id", "left")
            .withColumn("n_duplicate_rows", F.col("n_rows") - F.col("n_distinct"))

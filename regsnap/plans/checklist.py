@@ -66,7 +66,8 @@ def _history_rows_for(spark, data_dir, periods: DataFrame) -> DataFrame:
     fanned = (h.withColumn("period_end", F.explode(F.array(*[F.lit(e) for e in ends])))
               .filter((F.col("opened_in") <= F.col("period_end")) & (F.col("date_start") <= F.col("period_end"))
                       & (F.col("date_end").isNull() | (F.col("date_end") > F.col("period_end")))))
-    return fanned.join(F.broadcast(p), "period_end").select("upload_id", "institution_id", "inn", "category")
+    # Uploads grow with the data, so their side is left to the planner (no forced broadcast).
+    return fanned.join(p, "period_end").select("upload_id", "institution_id", "inn", "category")
 
 
 def reconcile_for_uploads(spark: SparkSession, data_dir: str, upload_ids: list) -> DataFrame:

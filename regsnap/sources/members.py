@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regsnap.functions.joins import join_checked
@@ -35,19 +35,25 @@ def list_xml_members(register_files: DataFrame) -> DataFrame:
                     F.octet_length("content").cast("bigint").alias("n_bytes")))
 
 
+def _losing_copies(register_files: DataFrame, latest: bool) -> DataFrame:
+    # The winner per (release, member) is an aggregate, combined map-side, so a member landed
+    # very many times never sorts in one task; losers are every other key (file_key is unique).
+    keys = register_files.filter(is_xml_member("member")).select("file_key", "release_date", "member", "landed_at")
+    order = F.struct("landed_at", "file_key") if latest else F.struct(
+        (-F.unix_micros(F.col("landed_at").cast("timestamp"))).alias("t"), (-F.col("file_key")).alias("k"))
+    winners = keys.groupBy("release_date", "member").agg(F.max_by("file_key", order).alias("file_key"))
+    return keys.select("file_key").join(winners.select("file_key"), "file_key", "left_anti")
+
+
 def superseded_copies(register_files: DataFrame) -> DataFrame:
     """file_keys of '.xml' copies that lose to a later landing of the same (release, member):
     the latest landed_at wins, then the greatest file_key. Key-only, so the shuffle is small."""
-    keys = register_files.filter(is_xml_member("member")).select("file_key", "release_date", "member", "landed_at")
-    w = Window.partitionBy("release_date", "member").orderBy(F.col("landed_at").desc(), F.col("file_key").desc())
-    return keys.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") > 1).select("file_key")
+    return _losing_copies(register_files, latest=True)
 
 
 def earliest_copy_losers(register_files: DataFrame) -> DataFrame:
     """file_keys of '.xml' copies that are not the earliest landing (then smallest file_key)."""
-    keys = register_files.filter(is_xml_member("member")).select("file_key", "release_date", "member", "landed_at")
-    w = Window.partitionBy("release_date", "member").orderBy(F.col("landed_at").asc(), F.col("file_key").asc())
-    return keys.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") > 1).select("file_key")
+    return _losing_copies(register_files, latest=False)
 
 
 def candidate_members(register_files: DataFrame, release_date=None, keep: str = "latest") -> DataFrame:
