@@ -69,7 +69,7 @@ def load_summary(validated: DataFrame) -> DataFrame:
 
 
 def files_before_failure(validated: DataFrame) -> DataFrame:
-    """The original stop-at-first-failure load: per release, files in binary name order up to
+    """The stop-at-first-failure load: per release, files in binary name order up to
     (not including) the first rejected one, with running row totals.
 
     The first rejected name per release is an aggregate (map-side combined); the running

@@ -13,7 +13,7 @@ XML_SUFFIX = ".xml"
 
 
 def is_xml_member(member) -> F.Column:
-    """Register input files end in exactly '.xml' (case-sensitive, like the original loader)."""
+    """Register input files end in exactly '.xml' (case-sensitive: '.XML' is not input)."""
     c = F.col(member) if isinstance(member, str) else member
     return c.endswith(XML_SUFFIX)
 

@@ -113,7 +113,7 @@ def decode_xml(content: Column) -> Column:
 
 
 def _tail_closes_root(text: Column) -> Column:
-    # The XML reader stops after the root element; the original loader rejects anything but
+    # The XML reader stops after the root element; a well-formed file allows nothing but
     # white space after it, so require the text to end with the root's end tag (or be one
     # self-closing root).
     root = F.regexp_extract(text, r"^\s*(?:<\?xml[^>]*\?>)?(?:\s|<!--.*?-->|<!DOCTYPE[^>]*>)*<([^\s/>!?]+)", 1)
