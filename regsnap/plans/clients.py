@@ -135,8 +135,7 @@ def lookup_register_by_inn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_clients_from_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regsnap.sources import register_xml as X
-    recs = X.records(validated(spark, data_dir), accepted_only=True).withColumnRenamed("member", "source_file")
+    recs = snapshot_store(spark, data_dir).records().filter(F.col("accepted"))
     return C.enrich_clients(recs, _institutions(spark, data_dir))
 
 

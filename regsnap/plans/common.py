@@ -47,8 +47,8 @@ def release_list(df: DataFrame) -> list[_dt.date]:
 class SnapshotStore:
     """Parsed register rows and rejected files, written per release under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, keep_records: bool = False):
+        self.spark, self.root, self.keep_records = spark, root.rstrip("/"), keep_records
 
     def _exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -62,6 +62,8 @@ class SnapshotStore:
         v = checkpoint_df(validated_members)
         write_partitions(S.snapshot(v), f"{self.root}/snapshot", "release_date")
         write_partitions(S.rejected_files(v), f"{self.root}/quarantine", "release_date")
+        if self.keep_records:
+            write_partitions(S.register_records(v, with_accepted=True), f"{self.root}/records", "release_date")
 
     def ensure_all(self, data_dir: str) -> None:
         """Parse every release once (one job over all members) unless already stored."""
@@ -75,6 +77,11 @@ class SnapshotStore:
             df = df.filter(F.col("release_date") == F.lit(release_date))
         return df.select(*S.SNAPSHOT_COLUMNS)
 
+    def records(self) -> DataFrame:
+        """Every record of every readable candidate, with `accepted` (kept only when the store
+        was built with keep_records=True)."""
+        return self.spark.read.schema(RECORDS_SCHEMA).parquet(f"{self.root}/records")
+
     def quarantine(self, release_date=None) -> DataFrame:
         df = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self.root}/quarantine")
         if release_date is not None:
@@ -85,10 +92,13 @@ class SnapshotStore:
 SNAPSHOT_SCHEMA = ("inn_ip string, inn_ul string, included_raw string, category int, source_file string, "
                    "file_id string, release_date date")
 QUARANTINE_SCHEMA = "source_file string, reason string, n_records int, release_date date"
+RECORDS_SCHEMA = ("source_file string, file_id string, position int, included_raw string, category_raw string, "
+                  "n_ip int, n_org int, inn_ip string, inn_ul string, org_name string, region_code string, "
+                  "accepted boolean, release_date date")
 
 
 def snapshot_store(spark: SparkSession, data_dir: str, name: str = "snapshots") -> SnapshotStore:
-    store = SnapshotStore(spark, session.state_root(spark, data_dir, name))
+    store = SnapshotStore(spark, session.state_root(spark, data_dir, name), keep_records=True)
     store.ensure_all(data_dir)
     return store
 

@@ -22,7 +22,8 @@ def list_xml_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every readable candidate file, all releases, before validation."""
-    return S.register_records(validated(spark, data_dir))
+    from regsnap.plans.common import snapshot_store
+    return snapshot_store(spark, data_dir).records().drop("accepted")
 
 
 def load_release_snapshot(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
@@ -129,7 +130,8 @@ def landing_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 
 
 def tax_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = S.register_records(validated(spark, data_dir))
+    from regsnap.plans.common import snapshot_store
+    recs = snapshot_store(spark, data_dir).records()
     anomaly = (F.when((F.col("n_ip") >= 1) & (F.col("n_org") >= 1), "both")
                .when((F.col("n_ip") == 0) & (F.col("n_org") == 0), "neither")
                .when((F.col("n_ip") > 1) | (F.col("n_org") > 1), "repeated_child"))
