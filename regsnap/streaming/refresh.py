@@ -80,5 +80,48 @@ class ReleaseLoader:
                          f"{self.root}/ledger", "release_date")
         return self._result(r, "loaded", n_rows, accepted, rejected)
 
+    def refresh_many(self, register_files: DataFrame, releases: list) -> DataFrame:
+        """Load several complete releases in date order, as `refresh` would one after another,
+        with one parse of all their members and one history pass over the loaded ones.
+        `register_files` holds the rows to use for each release (already cut at its moment)."""
+        from regsnap.functions.windows import checkpoint_df
+        from regsnap.operators.replay import replay_changes
+        rels = sorted(r if isinstance(r, _dt.date) else _dt.date.fromisoformat(str(r)) for r in releases)
+        if not rels:
+            return self.spark.createDataFrame([], RESULT_SCHEMA)
+        v = checkpoint_df(S.validated_members(
+            register_files.filter(F.col("release_date").isin(*[F.lit(r) for r in rels]))))
+        counts = {row["release_date"]: row for row in v.groupBy("release_date").agg(
+            F.count_if(F.col("reason").isNull()).alias("a"), F.count_if(F.col("reason").isNotNull()).alias("j"),
+            F.sum(F.when(F.col("reason").isNull(), F.col("n_records")).otherwise(0)).alias("n")).collect()}
+        ledger = self._ledger_list()
+        newest = ledger[-1] if ledger else None
+        out, to_load = [], []
+        for r in rels:
+            c = counts.get(r)
+            a, j, n = (int(c["a"] or 0), int(c["j"] or 0), int(c["n"] or 0)) if c else (0, 0, 0)
+            if r in ledger:
+                out.append((r, "already_loaded", 0, 0, 0))
+            elif newest is not None and r < newest:
+                out.append((r, "refused", 0, 0, 0))
+            elif n == 0:
+                out.append((r, "empty", 0, a, j))
+            else:
+                out.append((r, "loaded", n, a, j))
+                to_load.append(r)
+                newest = r
+        if to_load:
+            self.snapshots.publish(v.filter(F.col("release_date").isin(*[F.lit(r) for r in to_load])))
+            snap = self.snapshots.snapshot().filter(F.col("release_date").isin(*[F.lit(r) for r in to_load]))
+            self.history.seed(self.seed_history)
+            pending = [r for r in to_load if r not in set(self.history.completed_steps())]
+            if pending:
+                matched = C.match_clients(snap.filter(F.col("release_date").isin(*[F.lit(r) for r in pending])),
+                                          self.institutions)
+                self.history.apply_run(replay_changes(matched, self.history.current(), pending), pending)
+            write_partitions(self.spark.createDataFrame([(True, r) for r in to_load], "loaded boolean, release_date date"),
+                             f"{self.root}/ledger", "release_date")
+        return self.spark.createDataFrame(out, RESULT_SCHEMA)
+
     def _result(self, r, status, rows, accepted, rejected) -> DataFrame:
         return self.spark.createDataFrame([(r, status, rows, accepted, rejected)], RESULT_SCHEMA)

@@ -134,3 +134,15 @@ def test_rejection_reasons_match_quarantine(spark, d):
     for x in register.quarantine_rejected_files(spark, d, r).collect():
         q[x["reason"]] = q.get(x["reason"], 0) + 1
     assert per == q
+
+
+def test_refresh_many_equals_refresh_in_order(spark, d):
+    from regsnap import tables
+    files = tables.read_table(spark, d, "register_files")
+    rels = sorted(r[0] for r in files.select("release_date").distinct().collect())
+    one = release_loader(spark, d, "refresh-one-by-one")
+    singles = [one.refresh(r).first().asDict() for r in rels]
+    many = release_loader(spark, d, "refresh-many")
+    assert_same(many.refresh_many(files, rels), singles)
+    assert_same(many.history.current(), rows(one.history.current()))
+    assert_same(many.history.changes(), rows(one.history.changes()))
