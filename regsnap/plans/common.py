@@ -65,11 +65,24 @@ class SnapshotStore:
         if self.keep_records:
             write_partitions(S.register_records(v, with_accepted=True), f"{self.root}/records", "release_date")
 
+    def published(self) -> set:
+        """Releases whose partitions are complete (a marker is written after them)."""
+        if not self._exists("published"):
+            return set()
+        return {r[0] for r in self.spark.read.schema("done boolean, release_date date")
+                .parquet(f"{self.root}/published").select("release_date").collect()}
+
     def ensure_all(self, data_dir: str) -> None:
-        """Parse every release once (one job over all members) unless already stored."""
-        if not self._exists("_complete"):
-            self.publish(validated(self.spark, data_dir))
-            self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{self.root}/_complete")
+        """Parse every release not yet stored (one job over all their members); releases that
+        land later are added by the next call."""
+        files = table(self.spark, data_dir, tables.REGISTER_FILES)
+        landed = {r[0] for r in files.select("release_date").distinct().collect()}
+        pending = sorted(landed - self.published())
+        if not pending:
+            return
+        self.publish(validated(self.spark, data_dir).filter(F.col("release_date").isin(*[F.lit(r) for r in pending])))
+        marks = self.spark.createDataFrame([(True, r) for r in pending], "done boolean, release_date date")
+        write_partitions(marks, f"{self.root}/published", "release_date")
 
     def snapshot(self, release_date=None) -> DataFrame:
         df = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.root}/snapshot")
