@@ -18,10 +18,19 @@ LINK_ROW = "8"
 DATE_ROW = "12"
 
 
+def _table_re(css_class: str) -> str:
+    return (r"(?is)<table\b[^>]*\bclass\s*=\s*(?:\"[^\"]*\b" + css_class + r"\b[^\"]*\"|'[^']*\b" + css_class
+            + r"\b[^']*'|" + css_class + r"\b)[^>]*>(.*?)</table\s*>")
+
+
+def has_table(html, css_class: str = TABLE_CLASS):
+    """The page holds a table whose class names `css_class`."""
+    return F.coalesce(html.rlike(_table_re(css_class)), F.lit(False))
+
+
 def table_rows(pages: DataFrame, css_class: str = TABLE_CLASS) -> DataFrame:
     """One row per table row with at least one td: page_id, row_pos, n_cells, cells (texts)."""
-    table_re = (r"(?is)<table\b[^>]*\bclass\s*=\s*(?:\"[^\"]*\b" + css_class + r"\b[^\"]*\"|'[^']*\b" + css_class
-                + r"\b[^']*'|" + css_class + r"\b)[^>]*>(.*?)</table\s*>")
+    table_re = _table_re(css_class)
     with_table = pages.select("page_id", F.regexp_extract("html", table_re, 1).alias("_t"),
                               F.col("html").rlike(table_re).alias("has_table"))
     rows = F.slice(F.split(F.col("_t"), r"(?i)<tr\b"), 2, 1_000_000)
@@ -51,9 +60,10 @@ def release_metadata(pages: DataFrame) -> DataFrame:
                      F.max_by("value", F.when(F.col("number") == DATE_ROW, F.col("row_pos"))).alias("_date"),
                      F.count_if(F.col("number") == LINK_ROW).alias("_n8"),
                      F.count_if(F.col("number") == DATE_ROW).alias("_n12")))
-    j = pages.select("page_id", "fetched_at").join(per_page, "page_id", "left")
-    error = (F.when(F.col("_bad").isNull(), "no_table").when(F.col("_bad") > 0, "cell_count")
-             .when((F.col("_n8") == 0) | (F.col("_n12") == 0), "missing_key"))
+    j = pages.select("page_id", "fetched_at", has_table(F.col("html")).alias("_has")).join(per_page, "page_id", "left")
+    error = (F.when(~F.col("_has"), "no_table").when(F.coalesce(F.col("_bad"), F.lit(0)) > 0, "cell_count")
+             .when(F.coalesce(F.col("_n8"), F.lit(0)) == 0, "missing_key")
+             .when(F.coalesce(F.col("_n12"), F.lit(0)) == 0, "missing_key"))
     return j.withColumn("error", error).select(
         "page_id", "fetched_at", F.when(F.col("error").isNull(), F.col("_link")).alias("link"),
         F.when(F.col("error").isNull(), F.col("_date")).alias("date_last_change"), "error")
