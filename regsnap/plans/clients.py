@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsnap import session, tables
-from regsnap.functions.dates import parse_dmy
 from regsnap.functions.inn import inn_state
 from regsnap.operators import clients as C
-from regsnap.operators import snapshot as S
 from regsnap.operators.graph import connected_components
 from regsnap.operators.history_store import HistoryStore
 from regsnap.operators.replay import replay_changes
-from regsnap.plans.common import first_release, release_list, snapshot_store, snapshots, table, validated
+from regsnap.plans.common import first_release, release_list, snapshot_store, snapshots, table
 
 
 def _institutions(spark, data_dir):

@@ -6,14 +6,16 @@ the release date, defaulting to the earliest landed release.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regsnap import session, tables
+from regsnap.functions.dates import date_text_form
 from regsnap.operators import census, snapshot as S
-from regsnap.plans.common import SnapshotStore, first_release, table, validated
+from regsnap.operators.pages import ledger_dates
+from regsnap.plans.common import SnapshotStore, first_release, snapshot_store, snapshots, table, validated
 from regsnap.sources import members as M
-
+from regsnap.sources import register_xml as X
 
 def list_xml_members(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "content")
@@ -22,7 +24,6 @@ def list_xml_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every readable candidate file, all releases, before validation."""
-    from regsnap.plans.common import snapshot_store
     return snapshot_store(spark, data_dir).records().drop("accepted")
 
 
@@ -58,7 +59,6 @@ def register_category_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_encoding_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regsnap.sources import register_xml as X
     files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "landed_at",
                                                                  "content")
     cands = M.candidate_members(files)
@@ -83,7 +83,6 @@ def relanded_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def _late_rows(files: DataFrame) -> DataFrame:
     """Rows landed at or after the first landing of the next release."""
     starts = files.groupBy("release_date").agg(F.min("landed_at").alias("_start"))
-    from pyspark.sql import Window
     w = Window.orderBy("release_date")
     # One row per release: the ordered pass over releases is bounded by their number.
     nxt = starts.withColumn("next_start", F.lead("_start").over(w)).select("release_date", "next_start")
@@ -130,7 +129,6 @@ def landing_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 
 
 def tax_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regsnap.plans.common import snapshot_store
     recs = snapshot_store(spark, data_dir).records()
     anomaly = (F.when((F.col("n_ip") >= 1) & (F.col("n_org") >= 1), "both")
                .when((F.col("n_ip") == 0) & (F.col("n_org") == 0), "neither")
@@ -140,15 +138,12 @@ def tax_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inclusion_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regsnap.functions.dates import date_text_form
-    from regsnap.plans.common import snapshots
     snap = snapshots(spark, data_dir)
     return snap.groupBy("release_date", date_text_form(F.col("included_raw")).alias("form")).agg(
         F.count(F.lit(1)).alias("n_rows"))
 
 
 def pending_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regsnap.operators.pages import ledger_dates
     files = table(spark, data_dir, tables.REGISTER_FILES).select("release_date", "member", "landed_at")
     loaded = ledger_dates(table(spark, data_dir, tables.LOAD_LEDGER))
     per = (files.groupBy("release_date")

@@ -8,8 +8,6 @@ All checks are array expressions on that row: validation needs no shuffle.
 
 from __future__ import annotations
 
-import codecs
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

@@ -9,7 +9,6 @@ from html.parser import HTMLParser
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from compare import assert_same
 from conftest import data_root
