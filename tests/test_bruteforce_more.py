@@ -179,3 +179,21 @@ def test_checklist_vs_register(spark, d):
         exp.append({"upload_id": r.upload_id, "row_no": r.row_no, "inn": inn, "list_category": lc,
                     "register_release": rr, "register_category": cat, "status": status})
     assert_same(checklist.checklist_vs_register(spark, d), exp)
+
+
+def test_release_due_check_each_day(spark, d):
+    from regsnap.operators import pages as PG
+    m = pd.DataFrame(meta_rows(spark, d))
+    ledger = tables.read_table(spark, d, "load_ledger")
+    texts = {t.strip(STRIP) for t in ledger.toPandas()["release_text"]}
+    meta = pages.release_page_metadata(spark, d)
+    ok = m[m["error"].isna()].sort_values(["fetched_at", "page_id"])
+    for day in sorted({t.date() for t in m["fetched_at"]})[::25]:
+        expected = day.replace(day=10)
+        seen = ok[ok["fetched_at"] < pd.Timestamp(day) + pd.Timedelta(days=1)]
+        announced = seen["date_last_change"].iloc[-1] if len(seen) else None
+        in_ledger = expected.strftime("%d.%m.%Y") in texts
+        action = ("already_loaded" if in_ledger else "load" if announced == expected.strftime("%d.%m.%Y")
+                  else "not_published")
+        got = PG.due_check(meta, ledger, day).first().asDict()
+        assert got == {"expected": expected, "announced": announced, "in_ledger": in_ledger, "action": action}
