@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,15 @@ from regsnap.functions.windows import checkpoint_df
 from regsnap.operators.history_store import write_partitions
 
 
+def job(fn):
+    """Mark a job: the session gets the settings the jobs rely on before it runs."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs):
+        session.prepare(spark)
+        return fn(spark, data_dir, *args, **kwargs)
+    return run
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tables.read_table(spark, data_dir, name)
 

@@ -13,20 +13,28 @@ from regsnap import session, tables
 from regsnap.functions.dates import date_text_form
 from regsnap.operators import census, snapshot as S
 from regsnap.operators.pages import ledger_dates
-from regsnap.plans.common import SnapshotStore, first_release, snapshot_store, snapshots, table, validated
+from regsnap.plans.common import SnapshotStore, first_release, job, snapshot_store, snapshots, table, validated
 from regsnap.sources import members as M
 from regsnap.sources import register_xml as X
 
+@job
+
 def list_xml_members(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "content")
     return M.list_xml_members(files)
 
 
+@job
+
+
 def register_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every readable candidate file, all releases, before validation."""
     return snapshot_store(spark, data_dir).records().drop("accepted")
 
 
+@job
+
+
 def load_release_snapshot(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     """Flatten one release, write its snapshot and rejected files per release, return the rows."""
     r = release_date or first_release(spark, data_dir)
@@ -35,6 +43,9 @@ def load_release_snapshot(spark: SparkSession, data_dir: str, release_date=None)
     return store.snapshot(r)
 
 
+@job
+
+
 def quarantine_rejected_files(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     """Rejected members of one release with their first failing rule, stored per release."""
     r = release_date or first_release(spark, data_dir)
@@ -43,21 +54,33 @@ def quarantine_rejected_files(spark: SparkSession, data_dir: str, release_date=N
     return store.quarantine(r)
 
 
+@job
+
+
 def load_summary(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     r = release_date or first_release(spark, data_dir)
     return S.load_summary(validated(spark, data_dir, r))
 
 
+@job
+
+
 def files_before_failure(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     r = release_date or first_release(spark, data_dir)
     return S.files_before_failure(validated(spark, data_dir, r))
 
 
+@job
+
+
 def register_category_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per release, kind and category: the minimal end-to-end job."""
     return census.register_category_census(S.snapshot(validated(spark, data_dir)))
 
 
+@job
+
+
 def member_encoding_census(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "landed_at",
                                                                  "content")
@@ -67,6 +90,9 @@ def member_encoding_census(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum(F.octet_length("content")).cast("bigint").alias("n_bytes")))
 
 
+@job
+
+
 def relanded_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """(archive, member) pairs landed more than once; copies compared by content hash and
     length, so contents never shuffle."""
@@ -89,6 +115,9 @@ def _late_rows(files: DataFrame) -> DataFrame:
     return files.join(F.broadcast(nxt), "release_date").filter(F.col("landed_at") >= F.col("next_start"))
 
 
+@job
+
+
 def late_landed_members(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "landed_at")
     late = _late_rows(files)
@@ -96,6 +125,9 @@ def late_landed_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select("file_key", "release_date", "member", "landed_at", hours.alias("hours_late"))
 
 
+@job
+
+
 def release_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "landed_at",
                                                                  "content")
@@ -117,6 +149,9 @@ def release_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
                       "last_landed_at")
 
 
+@job
+
+
 def landing_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("release_date", "member", "landed_at")
     first = (files.filter(M.is_xml_member("member")).groupBy("release_date", "member")
@@ -128,6 +163,9 @@ def landing_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int
                     F.col("_q")[2].alias("p99")))
 
 
+@job
+
+
 def tax_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = snapshot_store(spark, data_dir).records()
     anomaly = (F.when((F.col("n_ip") >= 1) & (F.col("n_org") >= 1), "both")
@@ -137,12 +175,18 @@ def tax_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("release_date", "source_file", "position", "anomaly", "n_ip", "n_org"))
 
 
+@job
+
+
 def inclusion_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = snapshots(spark, data_dir)
     return snap.groupBy("release_date", date_text_form(F.col("included_raw")).alias("form")).agg(
         F.count(F.lit(1)).alias("n_rows"))
 
 
+@job
+
+
 def pending_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("release_date", "member", "landed_at")
     loaded = ledger_dates(table(spark, data_dir, tables.LOAD_LEDGER))
@@ -180,6 +224,9 @@ FROM register_files WHERE release_date NOT IN (SELECT r FROM l WHERE r IS NOT NU
 """
 
 
+@job
+
+
 def rejection_reasons_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release and rejection reason: rejected candidate files, the records they held and
     their bytes, over every release at once."""

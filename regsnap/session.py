@@ -50,6 +50,21 @@ def apply_job_conf(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
+def prepare(spark: SparkSession) -> None:
+    """Settings every job needs on whatever session it is given: UTC calendar days, dynamic
+    partition overwrite, and a checkpoint folder. spark.checkpoint.dir is read from the
+    session; only when it is unset is one named under the warehouse folder, the session's
+    shared table location."""
+    apply_job_conf(spark)
+    if not _conf(spark, "spark.checkpoint.dir"):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.conf.set("spark.checkpoint.dir", f"{warehouse}/regsnap-checkpoints")
+
+
+def _conf(spark: SparkSession, key: str):
+    return spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir; jobs write their state under it."""
     value = spark.conf.get("spark.checkpoint.dir", None)
@@ -60,8 +75,36 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def _code_version() -> str:
+    """Digest of this package's source, so state written by one version of the jobs is never
+    read by another."""
+    h = hashlib.sha1()
+    root = os.path.dirname(os.path.abspath(__file__))
+    for dirpath, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(dirpath, f), "rb") as fh:
+                    h.update(f.encode("utf-8") + fh.read())
+    return h.hexdigest()
+
+
+_CODE_VERSION = _code_version()
+
+
+def _input_fingerprint(spark: SparkSession, input_dir: str) -> str:
+    """Names, sizes and modification times of the entries of the input folder."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(input_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return ""
+    entries = sorted(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}" for st in fs.listStatus(path))
+    return "|".join(entries)
+
+
 def state_root(spark: SparkSession, input_dir: str, name: str = "store") -> str:
-    """A state folder under the checkpoint dir, one per input folder, so runs over
-    different inputs never share tables."""
-    tag = hashlib.sha1(os.path.abspath(input_dir).encode("utf-8")).hexdigest()[:12]
+    """A state folder under the checkpoint dir for one input folder, its current files and
+    this version of the jobs, so runs over different inputs or code never share tables."""
+    key = "\n".join([input_dir.rstrip("/"), _input_fingerprint(spark, input_dir), _CODE_VERSION])
+    tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/{name}-{tag}"

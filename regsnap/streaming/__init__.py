@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regsnap import session, tables
 from regsnap.operators.clients import HISTORY_COLUMNS
-from regsnap.plans.common import first_release
+from regsnap.plans.common import first_release, job
 from regsnap.streaming.refresh import ReleaseLoader
 
 
@@ -17,6 +17,9 @@ def release_loader(spark: SparkSession, data_dir: str, name: str = "refresh") ->
                          t(tables.CATEGORY_HISTORY).select(*HISTORY_COLUMNS))
 
 
+@job
+
+
 def refresh_release_job(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     """Load one release once (default: the earliest landed release)."""
     r = release_date or first_release(spark, data_dir)
