@@ -189,3 +189,14 @@ def test_table_without_data_rows_is_missing_key(spark):
     pages = spark.createDataFrame([(1, page("<tr><th>№</th><th>a</th></tr>"))], "page_id bigint, html string") \
         .withColumn("fetched_at", F.current_timestamp())
     assert PG.release_metadata(pages).first()["error"] == "missing_key"
+
+
+def test_components_of_a_long_chain(spark):
+    from regsnap.operators.graph import connected_components
+    # Made-up ids 100..159 linked in a chain: id i and id i+1 share INN "c<i>"; 200 and 201 apart.
+    edges = [(100 + i, f"c{i}") for i in range(59)] + [(101 + i, f"c{i}") for i in range(59)] + [(200, "x"), (201, "x")]
+    e = spark.createDataFrame(edges, "institution_id bigint, inn string")
+    nodes = spark.createDataFrame([(i,) for i in list(range(100, 160)) + [200, 201, 300]], "institution_id bigint")
+    got = {r.institution_id: r.group_id for r in connected_components(nodes, e).collect()}
+    assert all(got[i] == 100 for i in range(100, 160))
+    assert got[200] == got[201] == 200 and got[300] == 300
