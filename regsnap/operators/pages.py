@@ -33,7 +33,8 @@ def table_rows(pages: DataFrame, css_class: str = TABLE_CLASS) -> DataFrame:
     table_re = _table_re(css_class)
     with_table = pages.select("page_id", F.regexp_extract("html", table_re, 1).alias("_t"),
                               F.col("html").rlike(table_re).alias("has_table"))
-    rows = F.slice(F.split(F.col("_t"), r"(?i)<tr\b"), 2, 1_000_000)
+    pieces = F.split(F.col("_t"), r"(?i)<tr\b")
+    rows = F.slice(pieces, F.lit(2), F.greatest(F.size(pieces) - 1, F.lit(0)))
     exploded = with_table.filter("has_table").select("page_id", F.posexplode(rows).alias("_p", "_row"))
     cells = F.regexp_extract_all(F.col("_row"), F.lit(r"(?is)<td\b[^>]*>(.*?)(?:</td\s*>|(?=<td\b)|$)"), 1)
     with_cells = exploded.select("page_id", "_p", F.transform(cells, node_text).alias("cells")).filter(
