@@ -146,3 +146,48 @@ def test_refresh_many_equals_refresh_in_order(spark, d):
     assert_same(many.refresh_many(files, rels), singles)
     assert_same(many.history.current(), rows(one.history.current()))
     assert_same(many.history.changes(), rows(one.history.changes()))
+
+
+def test_stream_release_refresh_matches_plain_simulation(spark, d):
+    import duckdb
+    import re
+    from xml_oracle import parse
+    rows_ = duckdb.sql(f"SELECT file_key, release_date, member, landed_at, content FROM '{d}/register_files.parquet'").fetchall()
+    ledger = {t for (t,) in duckdb.sql(f"SELECT trim(release_text) FROM '{d}/load_ledger.parquet'").fetchall()}
+    loaded = set()
+    for t in ledger:
+        m = re.fullmatch(r"(\d{1,2})\.(\d{1,2})\.(\d{4})", t)
+        if m:
+            import datetime as dt
+            try:
+                loaded.add(dt.date(int(m.group(3)), int(m.group(2)), int(m.group(1))))
+            except ValueError:
+                pass
+    rels = sorted({r[1] for r in rows_})
+    start = {r: min(x[3] for x in rows_ if x[1] == r) for r in rels}
+    exp = []
+    for i, r in enumerate(rels):
+        done_at = min((start[x] for x in rels[i + 1:]), default=None)
+        mine = [x for x in rows_ if x[1] == r]
+        used = [x for x in mine if done_at is None or x[3] < done_at]
+        late = len(mine) - len(used)
+        best = {}
+        for fk, _, m, la, c in used:
+            if m.endswith(".xml") and (m not in best or (la, fk) > best[m][:2]):
+                best[m] = (la, fk, c)
+        res = [parse(bytes(c)) for _, _, c in best.values()]
+        acc = sum(1 for x in res if x[0] is None)
+        n = sum(x[1] for x in res if x[0] is None)
+        if r in loaded:
+            status, n, a, j = "already_loaded", 0, 0, 0
+        elif loaded and r < max(loaded):
+            status, n, a, j = "refused", 0, 0, 0
+        elif n == 0:
+            status, a, j = "empty", acc, len(res) - acc
+        else:
+            status, a, j = "loaded", acc, len(res) - acc
+            loaded.add(r)
+        exp.append({"release_date": r, "status": status, "rows_loaded": n, "files_accepted": a,
+                    "files_rejected": j, "late_rows": late})
+    root = tempfile.mkdtemp(prefix="refresh-sim-", dir="/tmp")
+    assert_same(jobs.stream_release_refresh(spark, d, root), exp)
