@@ -43,10 +43,12 @@ def load_release_snapshot(register_files: DataFrame, release_date=None) -> DataF
     return snapshot(validated_members(register_files, release_date))
 
 
-def rejected_files(validated: DataFrame) -> DataFrame:
-    """Members the load rejects, with the first reason each fails and its record count."""
+def rejected_files(validated: DataFrame, with_bytes: bool = False) -> DataFrame:
+    """Members the load rejects, with the first reason each fails and its record count (and
+    byte length, when asked)."""
+    extra = ["n_bytes"] if with_bytes else []
     return (validated.filter(F.col("reason").isNotNull())
-            .select("release_date", F.col("member").alias("source_file"), "reason", "n_records"))
+            .select("release_date", F.col("member").alias("source_file"), "reason", "n_records", *extra))
 
 
 def file_row_counts(validated: DataFrame) -> DataFrame:

@@ -29,8 +29,6 @@ def checklist_rows_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-
-
 def upload_checklist(spark: SparkSession, data_dir: str, upload_id=None) -> DataFrame:
     """Replace the stored checklist with one upload's rows (an empty result empties it)."""
     u = upload_id if upload_id is not None else latest_upload_id(spark, data_dir)
@@ -43,23 +41,17 @@ def upload_checklist(spark: SparkSession, data_dir: str, upload_id=None) -> Data
 
 
 @job
-
-
 def checklist_upload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, ups = _sheets(spark, data_dir)
     return K.upload_summary(rows, ups)
 
 
 @job
-
-
 def checklist_duplicate_inns(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.duplicate_inns(checklist_rows_all(spark, data_dir))
 
 
 @job
-
-
 def default_report_date(spark: SparkSession, data_dir: str, today=None) -> DataFrame:
     u = latest_upload_id(spark, data_dir)
     rows, ups = _sheets(spark, data_dir, u)
@@ -106,23 +98,17 @@ def _reconcile_rows(spark, data_dir, rows, ups):
 
 
 @job
-
-
 def reconcile_checklist(spark: SparkSession, data_dir: str, upload_id=None) -> DataFrame:
     u = upload_id if upload_id is not None else latest_upload_id(spark, data_dir)
     return _reconcile(spark, data_dir, u)
 
 
 @job
-
-
 def reconcile_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reconcile(spark, data_dir)
 
 
 @job
-
-
 def checklist_vs_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each in-force checklist row against the entity state of the release in force at its
     upload's period end (the greatest non-empty release on or before it)."""

@@ -25,8 +25,6 @@ def _history(spark, data_dir):
 
 
 @job
-
-
 def match_clients(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     r = release_date or first_release(spark, data_dir)
     m = C.match_clients(snapshots(spark, data_dir, r), _institutions(spark, data_dir))
@@ -34,8 +32,6 @@ def match_clients(spark: SparkSession, data_dir: str, release_date=None) -> Data
 
 
 @job
-
-
 def detect_category_changes(spark: SparkSession, data_dir: str, release_date=None, history: DataFrame = None):
     r = release_date or first_release(spark, data_dir)
     m = C.match_clients(snapshots(spark, data_dir, r), _institutions(spark, data_dir))
@@ -44,8 +40,6 @@ def detect_category_changes(spark: SparkSession, data_dir: str, release_date=Non
 
 
 @job
-
-
 def apply_release_changes(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     """Upsert one release's changes into a stored history seeded from category_history."""
     r = release_date or first_release(spark, data_dir)
@@ -57,8 +51,6 @@ def apply_release_changes(spark: SparkSession, data_dir: str, release_date=None)
 
 
 @job
-
-
 def replayed_store(spark: SparkSession, data_dir: str, stepwise: bool = False) -> HistoryStore:
     """Advance the stored history through every non-empty release in date order, resuming
     after the last completed step.
@@ -87,15 +79,11 @@ def replayed_store(spark: SparkSession, data_dir: str, stepwise: bool = False) -
 
 
 @job
-
-
 def replay_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed_store(spark, data_dir).current()
 
 
 @job
-
-
 def change_feed_all_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     ch = replayed_store(spark, data_dir).changes()
     return ch.select("release_date", "institution_id", "inn", "category", "date_start", "date_end", "change_type",
@@ -103,8 +91,6 @@ def change_feed_all_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-
-
 def monthly_client_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     store = replayed_store(spark, data_dir)
     h = store.current()
@@ -118,23 +104,17 @@ def monthly_client_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-
-
 def history_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     d = as_of or first_release(spark, data_dir)
     return C.history_as_of(table(spark, data_dir, tables.CATEGORY_HISTORY).select(*C.HISTORY_COLUMNS), d)
 
 
 @job
-
-
 def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.history_integrity(table(spark, data_dir, tables.CATEGORY_HISTORY).select(*C.HISTORY_COLUMNS))
 
 
 @job
-
-
 def client_register_status(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = snapshots(spark, data_dir)
     m = C.match_clients(snaps, _institutions(spark, data_dir))
@@ -143,22 +123,16 @@ def client_register_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-
-
 def shared_inn_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.shared_inns(_institutions(spark, data_dir))
 
 
 @job
-
-
 def client_inn_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.inn_quality(_institutions(spark, data_dir), C.register_inns(snapshots(spark, data_dir)))
 
 
 @job
-
-
 def inn_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = C.register_inns(snapshots(spark, data_dir)).select(F.lit("register").alias("source"), "inn")
     cli = (_institutions(spark, data_dir).select(F.lit("clients").alias("source"), C.trimmed_inn(F.col("inn")).alias("inn"))
@@ -168,23 +142,17 @@ def inn_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-
-
 def lookup_register_by_inn(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.lookup_by_inn(snapshots(spark, data_dir), _institutions(spark, data_dir))
 
 
 @job
-
-
 def enrich_clients_from_register(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = snapshot_store(spark, data_dir).records().filter(F.col("accepted"))
     return C.enrich_clients(recs, _institutions(spark, data_dir))
 
 
 @job
-
-
 def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     inst = _institutions(spark, data_dir).select("institution_id", "inn")
     hist = table(spark, data_dir, tables.CATEGORY_HISTORY).select("institution_id", "inn")
@@ -239,8 +207,6 @@ FROM institutions WHERE inn IS NOT NULL AND trim(inn) <> '' GROUP BY 1 HAVING co
 
 
 @job
-
-
 def release_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release and change type of the replayed history: change rows and the categories
     the affected clients move into, a monitoring view of what each monthly load changed."""

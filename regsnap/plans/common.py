@@ -71,7 +71,7 @@ class SnapshotStore:
         # Parsed once: the per-file results are checkpointed and both tables are cut from them.
         v = checkpoint_df(validated_members)
         write_partitions(S.snapshot(v), f"{self.root}/snapshot", "release_date")
-        write_partitions(S.rejected_files(v), f"{self.root}/quarantine", "release_date")
+        write_partitions(S.rejected_files(v, with_bytes=True), f"{self.root}/quarantine", "release_date")
         if self.keep_records:
             write_partitions(S.register_records(v, with_accepted=True), f"{self.root}/records", "release_date")
 
@@ -105,16 +105,16 @@ class SnapshotStore:
         was built with keep_records=True)."""
         return self.spark.read.schema(RECORDS_SCHEMA).parquet(f"{self.root}/records")
 
-    def quarantine(self, release_date=None) -> DataFrame:
+    def quarantine(self, release_date=None, with_bytes: bool = False) -> DataFrame:
         df = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self.root}/quarantine")
         if release_date is not None:
             df = df.filter(F.col("release_date") == F.lit(release_date))
-        return df.select("release_date", "source_file", "reason", "n_records")
+        return df.select("release_date", "source_file", "reason", "n_records", *(["n_bytes"] if with_bytes else []))
 
 
 SNAPSHOT_SCHEMA = ("inn_ip string, inn_ul string, included_raw string, category int, source_file string, "
                    "file_id string, release_date date")
-QUARANTINE_SCHEMA = "source_file string, reason string, n_records int, release_date date"
+QUARANTINE_SCHEMA = "source_file string, reason string, n_records int, n_bytes bigint, release_date date"
 RECORDS_SCHEMA = ("source_file string, file_id string, position int, included_raw string, category_raw string, "
                   "n_ip int, n_org int, inn_ip string, inn_ul string, org_name string, region_code string, "
                   "accepted boolean, release_date date")

@@ -17,24 +17,20 @@ from regsnap.plans.common import SnapshotStore, first_release, job, snapshot_sto
 from regsnap.sources import members as M
 from regsnap.sources import register_xml as X
 
-@job
 
+@job
 def list_xml_members(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "content")
     return M.list_xml_members(files)
 
 
 @job
-
-
 def register_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every readable candidate file, all releases, before validation."""
     return snapshot_store(spark, data_dir).records().drop("accepted")
 
 
 @job
-
-
 def load_release_snapshot(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     """Flatten one release, write its snapshot and rejected files per release, return the rows."""
     r = release_date or first_release(spark, data_dir)
@@ -44,8 +40,6 @@ def load_release_snapshot(spark: SparkSession, data_dir: str, release_date=None)
 
 
 @job
-
-
 def quarantine_rejected_files(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     """Rejected members of one release with their first failing rule, stored per release."""
     r = release_date or first_release(spark, data_dir)
@@ -55,32 +49,24 @@ def quarantine_rejected_files(spark: SparkSession, data_dir: str, release_date=N
 
 
 @job
-
-
 def load_summary(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     r = release_date or first_release(spark, data_dir)
     return S.load_summary(validated(spark, data_dir, r))
 
 
 @job
-
-
 def files_before_failure(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     r = release_date or first_release(spark, data_dir)
     return S.files_before_failure(validated(spark, data_dir, r))
 
 
 @job
-
-
 def register_category_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per release, kind and category: the minimal end-to-end job."""
     return census.register_category_census(S.snapshot(validated(spark, data_dir)))
 
 
 @job
-
-
 def member_encoding_census(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "landed_at",
                                                                  "content")
@@ -91,8 +77,6 @@ def member_encoding_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-
-
 def relanded_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """(archive, member) pairs landed more than once; copies compared by content hash and
     length, so contents never shuffle."""
@@ -116,8 +100,6 @@ def _late_rows(files: DataFrame) -> DataFrame:
 
 
 @job
-
-
 def late_landed_members(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "landed_at")
     late = _late_rows(files)
@@ -126,8 +108,6 @@ def late_landed_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-
-
 def release_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "landed_at",
                                                                  "content")
@@ -150,8 +130,6 @@ def release_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-
-
 def landing_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("release_date", "member", "landed_at")
     first = (files.filter(M.is_xml_member("member")).groupBy("release_date", "member")
@@ -164,8 +142,6 @@ def landing_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 
 
 @job
-
-
 def tax_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = snapshot_store(spark, data_dir).records()
     anomaly = (F.when((F.col("n_ip") >= 1) & (F.col("n_org") >= 1), "both")
@@ -176,8 +152,6 @@ def tax_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-
-
 def inclusion_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = snapshots(spark, data_dir)
     return snap.groupBy("release_date", date_text_form(F.col("included_raw")).alias("form")).agg(
@@ -185,8 +159,6 @@ def inclusion_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-
-
 def pending_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("release_date", "member", "landed_at")
     loaded = ledger_dates(table(spark, data_dir, tables.LOAD_LEDGER))
@@ -225,13 +197,10 @@ FROM register_files WHERE release_date NOT IN (SELECT r FROM l WHERE r IS NOT NU
 
 
 @job
-
-
 def rejection_reasons_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release and rejection reason: rejected candidate files, the records they held and
     their bytes, over every release at once."""
-    v = validated(spark, data_dir)
-    rej = v.filter(F.col("reason").isNotNull())
+    rej = snapshot_store(spark, data_dir).quarantine(with_bytes=True)
     return (rej.groupBy("release_date", "reason")
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_records").cast("bigint").alias("n_records"),
                  F.sum("n_bytes").cast("bigint").alias("n_bytes")))

@@ -18,8 +18,6 @@ def release_loader(spark: SparkSession, data_dir: str, name: str = "refresh") ->
 
 
 @job
-
-
 def refresh_release_job(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     """Load one release once (default: the earliest landed release)."""
     r = release_date or first_release(spark, data_dir)
