@@ -1,0 +1 @@
+"""DataFrame operators: validation, states, matching, history, checklists, pages and models."""

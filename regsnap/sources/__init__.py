@@ -1,0 +1 @@
+"""Inputs: landed members, XML, folders, ZIP archives, workbooks and JDBC."""
