@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsnap.functions.text import trim_spaces
+from regsnap.functions.windows import checkpoint_df
 from regsnap.operators.clients import open_rows
 
 
@@ -34,6 +35,9 @@ def replay_changes(matches: DataFrame, history: DataFrame, releases: list[_dt.da
          .select("institution_id", "idx", F.col("category").alias("m_cat"), F.col("inn").alias("m_inn"),
                  F.col("included_on").alias("m_inc"), F.col("source_file").alias("m_src"), F.lit(True).alias("m")))
     o = open_rows(history).withColumn("o", F.col("open_category").isNotNull() | F.col("open_start").isNotNull())
+    # Both are read several times below (keys, neighbours, joins); checkpointing them computes
+    # the match and the open rows once.
+    m, o = checkpoint_df(m), checkpoint_df(o)
     keys = (m.select("institution_id", "idx")
             .unionByName(m.filter(F.col("idx") < k).select("institution_id", (F.col("idx") + 1).alias("idx")))
             .unionByName(o.filter("o").select("institution_id", F.lit(1).alias("idx")))
