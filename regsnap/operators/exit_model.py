@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regsnap.functions.windows import checkpoint_df
 from regsnap.operators.entities import indexed_states
 
 # Pseudo-count pulling a bucket's rate towards the overall rate.
@@ -45,6 +46,8 @@ FEATURES = ["f_kind", "f_category", "f_region", "f_age", "f_seen", "f_history"]
 
 def exit_risk_scores(states: DataFrame) -> DataFrame:
     feats, n = _features(states)
+    # Every feature's rate table and the scored set read the features: compute them once.
+    feats, n = checkpoint_df(feats), checkpoint_df(n)
     nn = F.broadcast(n)
     # Training: releases 1..n-2, label = absent from the next release.
     train = (feats.join(nn, how="inner", on=F.col("idx") <= F.col("n") - 2)

@@ -127,4 +127,6 @@ def snapshot_store(spark: SparkSession, data_dir: str, name: str = "snapshots")
 
 
 def entity_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.entity_states(snapshots(spark, data_dir))
+    """Entity states of every release, computed once and checkpointed: the jobs over them read
+    the states several times (current and previous release, release index)."""
+    return checkpoint_df(E.entity_states(snapshots(spark, data_dir)))
