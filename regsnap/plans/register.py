@@ -62,8 +62,9 @@ def files_before_failure(spark: SparkSession, data_dir: str, release_date=None)
 
 @job
 def register_category_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per release, kind and category: the minimal end-to-end job."""
-    return census.register_category_census(S.snapshot(validated(spark, data_dir)))
+    """Rows per release, kind and category: the minimal end-to-end job (parse, validate, publish
+    the snapshot of every release, count)."""
+    return census.register_category_census(snapshots(spark, data_dir))
 
 
 @job
