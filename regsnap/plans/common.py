@@ -65,11 +65,11 @@ class SnapshotStore:
         path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
-    def publish(self, validated_members: DataFrame) -> None:
+    def publish(self, validated_members: DataFrame, materialized: bool = False) -> None:
         """Write the snapshot and quarantine partitions of the releases in `validated_members`.
         Each partition is swapped in when its job commits, so a snapshot is replaced only whole."""
         # Parsed once: the per-file results are checkpointed and both tables are cut from them.
-        v = checkpoint_df(validated_members)
+        v = validated_members if materialized else checkpoint_df(validated_members)
         write_partitions(S.snapshot(v), f"{self.root}/snapshot", "release_date")
         write_partitions(S.rejected_files(v, with_bytes=True), f"{self.root}/quarantine", "release_date")
         if self.keep_records:

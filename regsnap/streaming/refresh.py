@@ -112,7 +112,8 @@ class ReleaseLoader:
                 to_load.append(r)
                 newest = r
         if to_load:
-            self.snapshots.publish(v.filter(F.col("release_date").isin(*[F.lit(r) for r in to_load])))
+            self.snapshots.publish(v.filter(F.col("release_date").isin(*[F.lit(r) for r in to_load])),
+                                   materialized=True)
             snap = self.snapshots.snapshot().filter(F.col("release_date").isin(*[F.lit(r) for r in to_load]))
             self.history.seed(self.seed_history)
             pending = [r for r in to_load if r not in set(self.history.completed_steps())]
