@@ -132,3 +132,16 @@ def test_inclusion_date_quality_and_load_summary(spark, d):
     exp.append({"release_date": r0, "level": "total", "source_file": None, "n_rows": sum(e["n_rows"] for e in exp),
                 "accepted": None, "files_attempted": len(files)})
     assert_same(register.load_summary(spark, d), exp)
+
+
+def test_files_before_failure(spark, d):
+    r0 = first_release(spark, d)
+    files = sorted(((m, parse(bytes(c))) for (r, m), (la, fk, c) in _candidates(d).items() if r == r0),
+                   key=lambda x: x[0].encode("utf-8"))
+    exp, total = [], 0
+    for m, (reason, n, _, _) in files:
+        if reason is not None:
+            break
+        total += n
+        exp.append({"release_date": r0, "source_file": m, "n_rows": n, "running_rows": total})
+    assert_same(register.files_before_failure(spark, d), exp)
