@@ -193,20 +193,35 @@ def test_stream_release_refresh_matches_plain_simulation(spark, d):
     assert_same(jobs.stream_release_refresh(spark, d, root), exp)
 
 
-def test_stream_release_refresh_batch_by_batch(spark, d):
-    """Landings arriving as several files in landing order give the same outcome as one batch."""
+@pytest.fixture(scope="module")
+def landing_in_parts(spark, d):
+    """The same tables, with register_files as four part files written in landing order."""
     from regsnap import tables
     from pyspark.sql import Window
     src = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     for name in ("load_ledger", "institutions", "category_history"):
         tables.read_table(spark, d, name).write.parquet(f"{src}/{name}.parquet")
     files = tables.read_table(spark, d, "register_files")
-    rels = sorted(r[0] for r in files.select("release_date").distinct().collect())
-    # One file per quarter of the landing period, written one after another.
     ranked = files.withColumn("_q", F.ntile(4).over(Window.orderBy("landed_at", "file_key")))
     for q in range(1, 5):
         ranked.filter(F.col("_q") == q).drop("_q").coalesce(1).write.mode("append").parquet(
             f"{src}/register_files.parquet")
+    return src
+
+
+def test_stream_members_batch_by_batch(spark, d, landing_in_parts):
+    one = rows(jobs.stream_register_members(spark, d, tempfile.mkdtemp(prefix="m1-", dir="/tmp")))
+    many = jobs.stream_register_members(spark, landing_in_parts, tempfile.mkdtemp(prefix="m4-", dir="/tmp"),
+                                        max_files_per_batch=1)
+    assert_same(many, one)
+
+
+def test_stream_release_refresh_batch_by_batch(spark, d, landing_in_parts):
+    """Landings arriving as several files in landing order give the same outcome as one batch."""
+    from regsnap import tables
+    src = landing_in_parts
+    rels = sorted(r[0] for r in tables.read_table(spark, d, "register_files").select("release_date")
+                  .distinct().collect())
     one = rows(jobs.stream_release_refresh(spark, d, tempfile.mkdtemp(prefix="r1-", dir="/tmp")))
     many = jobs.stream_release_refresh(spark, src, tempfile.mkdtemp(prefix="r4-", dir="/tmp"), max_files_per_batch=1)
     assert_same(many, one)
