@@ -226,3 +226,18 @@ def test_stream_release_refresh_batch_by_batch(spark, d, landing_in_parts):
     many = jobs.stream_release_refresh(spark, src, tempfile.mkdtemp(prefix="r4-", dir="/tmp"), max_files_per_batch=1)
     assert_same(many, one)
     assert len(one) == len(rels)
+
+
+def test_stream_page_changes_batch_by_batch(spark, d):
+    """Fetches arriving in four files keep the last announced value between batches."""
+    from regsnap import tables
+    from pyspark.sql import Window
+    src = tempfile.mkdtemp(prefix="pages-", dir="/tmp")
+    pages_ = tables.read_table(spark, d, "release_pages")
+    ranked = pages_.withColumn("_q", F.ntile(4).over(Window.orderBy("fetched_at", "page_id")))
+    for q in range(1, 5):
+        ranked.filter(F.col("_q") == q).drop("_q").coalesce(1).write.mode("append").parquet(
+            f"{src}/release_pages.parquet")
+    one = rows(jobs.stream_page_changes(spark, d, tempfile.mkdtemp(prefix="p1-", dir="/tmp")))
+    many = jobs.stream_page_changes(spark, src, tempfile.mkdtemp(prefix="p4-", dir="/tmp"), max_files_per_batch=1)
+    assert_same(many, one)
