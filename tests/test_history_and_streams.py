@@ -241,3 +241,16 @@ def test_stream_page_changes_batch_by_batch(spark, d):
     one = rows(jobs.stream_page_changes(spark, d, tempfile.mkdtemp(prefix="p1-", dir="/tmp")))
     many = jobs.stream_page_changes(spark, src, tempfile.mkdtemp(prefix="p4-", dir="/tmp"), max_files_per_batch=1)
     assert_same(many, one)
+
+
+def test_stream_uploads_one_per_batch(spark, d):
+    """Each upload arriving in its own file is reconciled once, like the batch job."""
+    from regsnap import tables
+    src = tempfile.mkdtemp(prefix="uploads-", dir="/tmp")
+    for name in ("sheet_rows", "register_files", "institutions", "category_history", "load_ledger"):
+        tables.read_table(spark, d, name).write.parquet(f"{src}/{name}.parquet")
+    ups = tables.read_table(spark, d, "checklist_uploads")
+    for (u,) in sorted(ups.select("upload_id").collect()):
+        ups.filter(F.col("upload_id") == u).coalesce(1).write.mode("append").parquet(f"{src}/checklist_uploads.parquet")
+    got = jobs.stream_checklist_reconcile(spark, src, tempfile.mkdtemp(prefix="u1-", dir="/tmp"), max_files_per_batch=1)
+    assert_same(got, rows(checklist.reconcile_all_uploads(spark, d)))
