@@ -254,3 +254,10 @@ def test_stream_uploads_one_per_batch(spark, d):
         ups.filter(F.col("upload_id") == u).coalesce(1).write.mode("append").parquet(f"{src}/checklist_uploads.parquet")
     got = jobs.stream_checklist_reconcile(spark, src, tempfile.mkdtemp(prefix="u1-", dir="/tmp"), max_files_per_batch=1)
     assert_same(got, rows(checklist.reconcile_all_uploads(spark, d)))
+
+
+def test_stream_landing_volume_batch_by_batch(spark, d, landing_in_parts):
+    one = rows(jobs.stream_daily_landing_volume(spark, d, tempfile.mkdtemp(prefix="v1-", dir="/tmp")))
+    many = jobs.stream_daily_landing_volume(spark, landing_in_parts, tempfile.mkdtemp(prefix="v4-", dir="/tmp"),
+                                            max_files_per_batch=1)
+    assert_same(many, one)
