@@ -7,10 +7,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (and odd), from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
+from datadirs import data_root
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from compare import assert_same
-from conftest import data_root
+from datadirs import data_root
 from regsnap import tables
 from regsnap.plans import analytics, checklist, clients, pages, register
 from regsnap.plans.common import snapshots

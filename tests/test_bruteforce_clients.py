@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from compare import assert_same
-from conftest import data_root
+from datadirs import data_root
 from test_bruteforce import dmy
 from test_loader import _candidates
 from xml_oracle import parse

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from compare import assert_same
-from conftest import data_root
+from datadirs import data_root
 from test_bruteforce import _Table, dmy
 from xml_oracle import declared, parse
 from regsnap import tables

@@ -6,7 +6,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from datadirs import data_root
 from regsnap.operators.exit_model import exit_risk_scores
 from regsnap.plans.common import entity_states
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from conftest import data_root
+from datadirs import data_root
 from regsnap.operators import clients as C
 from regsnap.plans import checklist, clients, pages
 from regsnap.plans.common import first_release, snapshots

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from compare import assert_same
-from conftest import data_root
+from datadirs import data_root
 from xml_oracle import parse
 from regsnap.plans import analytics, clients, register
 from regsnap.plans.common import snapshots, validated
