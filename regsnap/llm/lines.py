@@ -23,9 +23,10 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
     them. Shorter documents and null texts stay as they are. Repeated rows are documents of their
     own, of which the first stays. Columns other than text are passed on unchanged.
     """
+    # The text itself is not stored again beside its lines.
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     lines = stored(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-        .withColumn("lines", F.split("doc.text", "\n"))
+        docs.select(F.monotonically_increasing_id().alias("row"), rest.alias("doc"), F.split("text", "\n").alias("lines"))
         .withColumn("marks", F.expr("""filter(transform(lines, (x, i) -> struct(i AS line, xxhash64(trim(x)) AS mark,
                                               trim(x) = '' AS blank)), m -> NOT m.blank)""")), "lines")
     runs = (lines.filter(F.size("marks") >= run)
@@ -43,8 +44,8 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
     gone = (matches.join(original, "marks").filter(here > F.col("original"))
             .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("gone")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.col("lines")[i]), "\n"))
+    text = F.array_join(F.when(F.col("gone").isNull(), F.col("lines")).otherwise(
+        F.transform(kept, lambda i: F.col("lines")[i])), "\n")
     return lines.join(gone, "row", "left").select(
         *[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns],
         F.greatest(F.size("lines"), F.lit(0)).alias("lines_before"), F.greatest(F.size("gone"), F.lit(0)).alias("lines_removed"))
