@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,12 +11,8 @@ from pyspark.sql import functions as F
 # page parser strips these (no-break space included) from every text fragment.
 WHITESPACE_CLASS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
-# Named HTML entities decoded in page text: name and character.
-NAMED_ENTITIES = [
-    ("nbsp", " "), ("laquo", "«"), ("raquo", "»"), ("quot", '"'), ("apos", "'"),
-    ("lt", "<"), ("gt", ">"), ("mdash", "—"), ("ndash", "–"), ("hellip", "…"),
-    ("copy", "©"), ("reg", "®"), ("numero", "№"), ("shy", "­"),
-]
+# One entity at the start of a piece: decimal, hexadecimal or named.
+_ENTITY = r"^&(?:#([0-9]{1,7})|#[xX]([0-9a-fA-F]{1,6})|([A-Za-z][A-Za-z0-9]*));"
 
 
 def strip_ws(c: Column) -> Column:
@@ -28,27 +26,21 @@ def trim_spaces(c: Column) -> Column:
     return strip_ws(c)
 
 
-def _numeric_entities(c: Column) -> Column:
-    # Split before every '&#', decode a leading decimal or hex reference in each piece.
-    def piece(p: Column) -> Column:
-        dec = F.regexp_extract(p, r"^&#([0-9]{1,5});", 1)
-        hexa = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]{1,4});", 1)
-        code_hex = (F.when(dec != "", F.lpad(F.hex(dec.cast("int")), 4, "0"))
-                    .when(hexa != "", F.lpad(F.upper(hexa), 4, "0")))
-        char = F.decode(F.unhex(code_hex), "UTF-16BE")
-        rest = F.regexp_replace(p, r"^&#([0-9]{1,5}|[xX][0-9a-fA-F]{1,4});", "")
-        ok = code_hex.isNotNull() & (F.length(code_hex) == 4)
-        return F.when(ok, F.concat(char, rest)).otherwise(p)
-
-    return F.array_join(F.transform(F.split(c, r"(?=&#)"), piece), "")
-
-
 def html_unescape(c: Column) -> Column:
-    """Decode numeric and common named HTML entities; '&amp;' last so nothing decodes twice."""
-    out = F.when(c.contains("&#"), _numeric_entities(c)).otherwise(c)
-    for name, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Decode numeric and named HTML entities in one pass, so nothing is decoded twice. Unknown
+    names and numbers that are no character stay as they are."""
+    names = F.create_map(*[F.lit(x) for name, code in sorted(name2codepoint.items()) + [("apos", 39), ("numero", 8470)]
+                           for x in (name, code)])
+
+    def piece(p: Column) -> Column:
+        dec, hexa, name = (F.regexp_extract(p, _ENTITY, i) for i in (1, 2, 3))
+        code = F.when(dec != "", dec.cast("int")).when(hexa != "", F.conv(hexa, 16, 10).cast("int")).when(
+            name != "", F.try_element_at(names, name))
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        return F.when(valid, F.concat(char, F.regexp_replace(p, _ENTITY, ""))).otherwise(p)
+
+    return F.when(c.contains("&"), F.array_join(F.transform(F.split(c, "(?=&)"), piece), "")).otherwise(c)
 
 
 def node_text(html: Column) -> Column:

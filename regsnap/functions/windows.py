@@ -37,8 +37,9 @@ def running_sum(df: DataFrame, group: list[str], order: str, value: str, out: st
     w_off = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_slice_total").over(w_off), F.lit(0))).drop(
         "_slice_total")
-    # One row per slice and group: bounded by the slice count, safe to broadcast.
-    joined = local.join(F.broadcast(offsets), keys, "inner")
+    # Without groups there is one row per slice; with them the rows grow with the groups, and the
+    # planner chooses the join.
+    joined = local.join(offsets if group else F.broadcast(offsets), keys, "inner")
     return joined.withColumn(out, (F.col("_offset") + F.col("_local"))).drop("_slice", "_local", "_offset")
 
 

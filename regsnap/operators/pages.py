@@ -19,8 +19,10 @@ DATE_ROW = "12"
 
 
 def _table_re(css_class: str) -> str:
-    return (r"(?is)<table\b[^>]*\bclass\s*=\s*(?:\"[^\"]*\b" + css_class + r"\b[^\"]*\"|'[^']*\b" + css_class
-            + r"\b[^']*'|" + css_class + r"\b)[^>]*>(.*?)</table\s*>")
+    """A table whose class attribute holds `css_class` as one of its names."""
+    name = rf"(?:[^\"'>]*\s)?{css_class}(?:\s[^\"'>]*)?"
+    attributes = r"""(?:\s+[^\s=>"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+))?)*?"""
+    return (rf"""(?is)<table{attributes}\s+class\s*=\s*(?:"{name}"|'{name}'|{css_class}(?=[\s>]))[^>]*>(.*?)</table\s*>""")
 
 
 def has_table(html, css_class: str = TABLE_CLASS):

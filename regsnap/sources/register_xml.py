@@ -91,7 +91,7 @@ def has_bom(content: Column) -> Column:
 
 def declared_encoding(content: Column) -> Column:
     """Encoding named in the XML declaration, lower-cased; NULL without one."""
-    head = F.decode(F.substring(content, 1, 256), "ISO-8859-1")
+    head = F.substring_index(F.decode(content, "ISO-8859-1"), "?>", 1)
     enc = F.regexp_extract(head, _DECL_RE, 1)
     return F.when(enc != "", F.lower(enc))
 
@@ -110,15 +110,22 @@ def decode_xml(content: Column) -> Column:
             .when(enc.isin(*ASCII_NAMES) & ~latin.rlike(r"[^\x{00}-\x{7F}]"), latin))
 
 
-def _tail_closes_root(text: Column) -> Column:
-    # The XML reader stops after the root element; a well-formed file allows nothing but
-    # white space after it, so require the text to end with the root's end tag (or be one
-    # self-closing root).
-    root = F.regexp_extract(text, r"^\s*(?:<\?xml[^>]*\?>)?(?:\s|<!--.*?-->|<!DOCTYPE[^>]*>)*<([^\s/>!?]+)", 1)
-    trimmed = F.regexp_replace(text, r"\s+$", "")
-    closes = trimmed.endswith(F.concat(F.lit("</"), root, F.lit(">")))
-    self_closing = trimmed.rlike(r"^\s*(?:<\?xml[^>]*\?>)?(?:\s|<!--.*?-->)*<[^<>]*/>$")
-    return (root != "") & (closes | self_closing)
+# What may stand before and after the root element: white space, comments and processing
+# instructions; before it also one document type declaration.
+_MISC = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
+_PROLOG = rf"(?s)^{_MISC}(?:<!DOCTYPE[^\[>]*(?:\[[^\]]*\]\s*)?>)?{_MISC}"
+
+
+def _one_root(text: Column) -> Column:
+    """The text holds one root element and nothing but comments, processing instructions and
+    white space after it: the XML reader stops after the first root and does not look further."""
+    body = F.regexp_replace(text, _PROLOG, "")
+    root = F.regexp_extract(body, r"^<([^\s/>!?]+)", 1)
+    # Register files never nest the root's name, so its first end tag ends the document.
+    parts = F.split(body, F.concat(F.lit(r"</\Q"), root, F.lit(r"\E\s*>")))
+    after = F.try_element_at(parts, F.lit(2))
+    empty = body.rlike(rf"(?s)^<[^<>]*/>{_MISC}$")
+    return (root != "") & (((F.size(parts) == 2) & after.rlike(rf"(?s)^{_MISC}$")) | empty)
 
 
 def parse_members(members: DataFrame) -> DataFrame:
@@ -129,7 +136,7 @@ def parse_members(members: DataFrame) -> DataFrame:
     parsed = F.from_xml(F.col("_text"), FILE_SCHEMA, XML_OPTIONS)
     out = with_text.withColumn("_parsed", F.when(F.col("n_bytes") > 0, parsed))
     readable = ((F.col("n_bytes") > 0) & F.col("_text").isNotNull() & F.col(f"_parsed.{CORRUPT}").isNull()
-                & _tail_closes_root(F.col("_text")))
+                & _one_root(F.col("_text")))
     return (out.withColumn("readable", F.coalesce(readable, F.lit(False)))
             .withColumn("parsed", F.when(F.col("readable"), F.col("_parsed")))
             .drop("_text", "_parsed", "content"))
