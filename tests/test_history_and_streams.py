@@ -228,6 +228,25 @@ def test_stream_release_refresh_batch_by_batch(spark, d, landing_in_parts):
     assert len(one) == len(rels)
 
 
+def test_stream_release_refresh_over_two_runs(spark, d, landing_in_parts):
+    """The newest release stays open between runs, so no row of it is lost."""
+    import glob
+    import shutil
+    src = landing_in_parts
+    later = tempfile.mkdtemp(prefix="two-runs-", dir="/tmp")
+    parts = sorted(glob.glob(f"{src}/register_files.parquet/*.parquet"), key=os.path.getmtime)  # landing order
+    for f in glob.glob(f"{d}/*.parquet"):
+        if not f.endswith("/register_files.parquet"):
+            os.symlink(f, f"{later}/{os.path.basename(f)}")
+    os.mkdir(f"{later}/register_files.parquet")
+    root = tempfile.mkdtemp(prefix="r2-", dir="/tmp")
+    for some, ended in ((parts[:len(parts) // 2], False), (parts[len(parts) // 2:], True)):
+        for f in some:
+            shutil.copy(f, f"{later}/register_files.parquet/")
+        out = jobs.stream_release_refresh(spark, later, root, ended=ended)
+    assert_same(out, rows(jobs.stream_release_refresh(spark, d, tempfile.mkdtemp(prefix="r1-", dir="/tmp"))))
+
+
 def test_stream_page_changes_batch_by_batch(spark, d):
     """Fetches arriving in four files keep the last announced value between batches."""
     from regsnap import tables
