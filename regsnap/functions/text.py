@@ -21,9 +21,9 @@ def strip_ws(c: Column) -> Column:
 
 
 def trim_spaces(c: Column) -> Column:
-    """Trim white space, no-break space included, from both ends (how padded INNs and ledger
-    texts are compared)."""
-    return strip_ws(c)
+    """Trim spaces and no-break spaces from both ends (how padded INNs and ledger texts are
+    compared)."""
+    return F.btrim(c, F.lit(" \u00a0"))
 
 
 def html_unescape(c: Column) -> Column:

@@ -233,3 +233,24 @@ def client_register_status(matches: DataFrame, institutions: DataFrame, release_
     return (grid.join(m, ["institution_id", "release_date"], "left")
             .select("institution_id", "release_date", F.coalesce("in_register", F.lit(False)).alias("in_register"),
                     "category"))
+
+
+def _name_key(name: Column) -> Column:
+    """A name as compared: upper case, Ё as Е, only letters and digits; NULL when nothing is left."""
+    key = F.regexp_replace(F.translate(F.upper(name), "Ё", "Е"), r"[^\p{L}\p{Nd}]", "")
+    return F.when(key != "", key)
+
+
+def suggest_inns(institutions: DataFrame, accepted_records: DataFrame) -> DataFrame:
+    """For clients without an INN that the register knows: the INNs of businesses with the same
+    name, the latest release that names them so, and how many there are for the client."""
+    business = lambda inn, name: F.struct(F.col(inn).alias("inn"), _name_key(F.col(name)).alias("name"))
+    named = (accepted_records.select("release_date", F.explode(F.array(
+        business("inn_ip", "ip_name"), business("inn_ul", "org_name"))).alias("b"))
+        .filter("b.inn <> ''").groupBy("b.inn", "b.name").agg(F.max("release_date").alias("last_release")))
+    clients = institutions.select("institution_id", trimmed_inn(F.col("inn")).alias("inn"), _name_key(F.col("name")).alias("name"))
+    unknown = clients.join(named.select("inn").distinct(), "inn", "left_anti").select("institution_id", "name")
+    found = unknown.join(named, "name").select("institution_id", "inn", "last_release")
+    # Counted apart, so that no client's candidates have to meet in one task.
+    n = found.groupBy("institution_id").agg(F.count(F.lit(1)).alias("n_candidates"))
+    return found.join(n, "institution_id")

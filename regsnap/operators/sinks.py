@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regsnap.operators.history_store import write_partitions
+from regsnap.operators.release_tables import write_partitions
 
 # Column widths of the register and change tables, kept as VARCHAR limits on table creation.
 REGISTRY_DDL = ("inn_ip VARCHAR(20), inn_ul VARCHAR(20), included_raw VARCHAR(10), category INT, "

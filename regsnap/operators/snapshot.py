@@ -26,9 +26,9 @@ def validated_members(register_files: DataFrame, release_date=None, keep: str =
 
 def register_records(validated: DataFrame, with_accepted: bool = False) -> DataFrame:
     """Every record directly under the root of every readable candidate, before validation
-    (with `accepted` = its file passed validation, when asked)."""
+    (with the person's name and `accepted` = its file passed validation, when asked)."""
     recs = X.records(validated)
-    extra = [F.col("reason").isNull().alias("accepted")] if with_accepted else []
+    extra = ["ip_name", F.col("reason").isNull().alias("accepted")] if with_accepted else []
     return recs.select("release_date", F.col("member").alias("source_file"), "file_id", "position",
                        "included_raw", "category_raw", "n_ip", "n_org", "inn_ip", "inn_ul", "org_name",
                        "region_code", *extra)

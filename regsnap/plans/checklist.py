@@ -76,12 +76,10 @@ def _history_rows_for(spark, data_dir, periods: DataFrame) -> DataFrame:
     return fanned.join(p, "period_end").select("upload_id", "institution_id", "inn", "category")
 
 
-def reconcile_for_uploads(spark: SparkSession, data_dir: str, upload_ids: list) -> DataFrame:
-    """Reconcile the given uploads (each against the history as of its own period end)."""
-    rows, ups = _sheets(spark, data_dir)
-    ids = [F.lit(u) for u in upload_ids]
-    return _reconcile_rows(spark, data_dir, rows.filter(F.col("upload_id").isin(*ids)),
-                           ups.filter(F.col("upload_id").isin(*ids)))
+def reconcile_for_uploads(spark: SparkSession, data_dir: str, uploads: DataFrame) -> DataFrame:
+    """Reconcile the given rows of the upload table (each against the history as of its own period end)."""
+    rows = table(spark, data_dir, tables.SHEET_ROWS).join(uploads.select("upload_id").distinct(), "upload_id", "left_semi")
+    return _reconcile_rows(spark, data_dir, rows, uploads)
 
 
 def _reconcile(spark, data_dir, upload_id=None):

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from regsnap import session, tables
 from regsnap.functions.inn import inn_state
+from regsnap.functions.joins import join_checked
+from regsnap.functions.windows import checkpoint_df
 from regsnap.operators import clients as C
 from regsnap.operators.graph import connected_components
-from regsnap.operators.history_store import HistoryStore
+from regsnap.operators.history_repair import repaired_history
+from regsnap.operators.history_store import SEED_STEP, HistoryStore
 from regsnap.operators.replay import replay_changes
-from regsnap.plans.common import first_release, job, release_list, snapshot_store, snapshots, table
+from regsnap.plans.common import (SnapshotStore, first_release, job, kept, release_list, snapshot_store, snapshots,
+                                  table)
+from regsnap.plans.register import late_rows
 
 
 def _institutions(spark, data_dir):
@@ -50,32 +55,91 @@ def apply_release_changes(spark: SparkSession, data_dir: str, release_date=None)
     return store.current()
 
 
+def _digest(df: DataFrame) -> str:
+    """Changes when the rows do, whatever their order."""
+    row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
+def _replay(spark: SparkSession, data_dir: str, name: str, snapshot: DataFrame, loads: dict,
+            stepwise: bool = False) -> HistoryStore:
+    """Advance the history stored under `name` through the releases in `snapshot`, in date order.
+    `loads` names what each release's rows come from: the replay resumes after the last step that
+    is still valid."""
+    start, inst = _history(spark, data_dir), _institutions(spark, data_dir).select("institution_id", "inn")
+    source = f"{_digest(start)}/{_digest(inst)}"
+    sources = {r: loads[r] for r in release_list(snapshot)}
+    store = HistoryStore(spark, session.state_root(spark, data_dir, name))
+    store.rewind({SEED_STEP: source} | sources)
+    store.seed(start, source)
+    done = store.completed_steps()
+    pending = [r for r in sources if r not in done]
+    if stepwise:
+        for r in pending:
+            store.apply(C.match_clients(snapshot.filter(F.col("release_date") == F.lit(r)), inst), r, sources[r])
+    elif pending:
+        matched = C.match_clients(snapshot.filter(F.col("release_date").isin(pending)), inst)
+        store.apply_run(replay_changes(matched, store.current(), pending), pending, sources)
+    return store
+
+
 @job
 def replayed_store(spark: SparkSession, data_dir: str, stepwise: bool = False) -> HistoryStore:
-    """Advance the stored history through every non-empty release in date order, resuming
-    after the last completed step.
+    """Advance the stored history through every non-empty release in date order, resuming before
+    the first release that is new or has changed.
 
     By default all pending releases are replayed in one pass (`replay.replay_changes`) and
     stored per release; `stepwise=True` runs one match-detect-apply step per release, each
     reading the history the previous step stored. Both store the same tables.
     """
     snaps = snapshot_store(spark, data_dir)
-    store = HistoryStore(spark, session.state_root(spark, data_dir,
-                                                   "replay-stepwise" if stepwise else "replay-history"))
-    store.seed(_history(spark, data_dir))
-    newest = store.newest_step()
-    inst = _institutions(spark, data_dir)
-    pending = [r for r in release_list(snaps.snapshot()) if newest is None or r > newest]
-    if not pending:
-        return store
-    if stepwise:
-        for r in pending:
-            store.apply(C.match_clients(snaps.snapshot(r), inst), r)
-        return store
-    snap = snaps.snapshot().filter(F.col("release_date").isin(*[F.lit(r) for r in pending]))
-    changes = replay_changes(C.match_clients(snap, inst), store.current(), pending)
-    store.apply_run(changes, pending)
-    return store
+    return _replay(spark, data_dir, "replay-stepwise" if stepwise else "replay-history", snaps.snapshot(), snaps.loads(),
+                   stepwise)
+
+
+@job
+def history_after_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients' whole history as it stood after each release, from the stored steps."""
+    store = replayed_store(spark, data_dir)
+    return store.after_each(store.completed_steps())
+
+
+@job
+def correct_history_for_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows that were wrong because files landed after the next release had started
+    ('withdraw'), and the rows that replace them ('add').
+
+    The history without late files is replayed and stored on its own; only the releases that have
+    such files are parsed again. The corrections and the corrected history are kept as tables.
+    """
+    files, snaps = table(spark, data_dir, tables.REGISTER_FILES), snapshot_store(spark, data_dir)
+    late = checkpoint_df(late_rows(files.select("file_key", "release_date", "landed_at")).select("file_key", "release_date"))
+    affected = release_list(late)
+    in_time = SnapshotStore(spark, session.state_root(spark, data_dir, "snapshots-in-time"))
+    in_time.ensure(join_checked(files.filter(F.col("release_date").isin(affected)), late.select("file_key"), "file_key",
+                                "left_anti"))
+    snapshot = snaps.snapshot().filter(~F.col("release_date").isin(affected)).unionByName(in_time.snapshot())
+    before = checkpoint_df(_replay(spark, data_dir, "replay-in-time", snapshot, snaps.loads() | in_time.loads())
+                           .current().distinct())
+    after = checkpoint_df(replayed_store(spark, data_dir).current().distinct())
+    fixes = kept(before.subtract(after).select(F.lit("withdraw").alias("action"), "*").unionByName(
+        after.subtract(before).select(F.lit("add").alias("action"), "*")), data_dir, "history-corrections")
+    kept(before.subtract(fixes.filter("action = 'withdraw'").drop("action")).unionByName(
+        fixes.filter("action = 'add'").drop("action")), data_dir, "corrected-history")
+    return fixes
+
+
+@job
+def repair_client_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated history without repeated, inverted or overlapping intervals, kept as a table."""
+    return kept(repaired_history(table(spark, data_dir, tables.CATEGORY_HISTORY)), data_dir, "repaired-history")
+
+
+@job
+def suggest_client_inns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxpayer numbers of registered businesses named like a client whose own is missing or unknown."""
+    recs = snapshot_store(spark, data_dir).records().filter("accepted")
+    return C.suggest_inns(_institutions(spark, data_dir), recs)
 
 
 @job
@@ -160,11 +224,11 @@ def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
              .filter(F.col("inn").isNotNull()).distinct())
     nodes = inst.select("institution_id").unionByName(hist.select("institution_id")).distinct()
     labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    inns = (edges.join(labels, "institution_id").groupBy("group_id")
-            .agg(F.count_distinct("inn").alias("n_inns")))
+    inns = edges.join(labels, "institution_id").select("group_id", "inn").distinct().groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("n_inns"))
+    groups = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).join(inns, "group_id", "left")
     return (_institutions(spark, data_dir).select("institution_id").join(labels, "institution_id")
-            .join(sizes, "group_id").join(inns, "group_id", "left")
+            .join(groups, "group_id")
             .select("institution_id", "group_id", "group_size", F.coalesce("n_inns", F.lit(0)).alias("n_inns")))
 
 

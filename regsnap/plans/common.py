@@ -12,7 +12,9 @@ from regsnap import session, tables
 from regsnap.operators import entities as E
 from regsnap.operators import snapshot as S
 from regsnap.functions.windows import checkpoint_df
-from regsnap.operators.history_store import write_partitions
+from regsnap.operators.history_store import as_date
+from regsnap.sources import members as M
+from regsnap.operators.release_tables import ReleaseTables, new_load
 
 
 def job(fn):
@@ -35,7 +37,7 @@ def validated(spark: SparkSession, data_dir: str, release_date=None) -> DataFram
 def snapshots(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     """load_release_snapshot for one release, or for every release when None, read from the
     stored snapshot table (every member is parsed once, by the first job that needs it)."""
-    return snapshot_store(spark, data_dir).snapshot(release_date)
+    return snapshot_store(spark, data_dir, release_date).snapshot(release_date)
 
 
 def first_release(spark: SparkSession, data_dir: str) -> _dt.date:
@@ -54,78 +56,85 @@ def release_list(df: DataFrame) -> list[_dt.date]:
     return sorted(r[0] for r in df.select("release_date").distinct().collect())
 
 
-class SnapshotStore:
-    """Parsed register rows and rejected files, written per release under `root`."""
+# Part of what a stored release is compared with: raise it when the parse gives other rows.
+PARSE_VERSION = 2
 
-    def __init__(self, spark: SparkSession, root: str, keep_records: bool = False):
-        self.spark, self.root, self.keep_records = spark, root.rstrip("/"), keep_records
+SNAPSHOT_SCHEMA = ("inn_ip string, inn_ul string, included_raw string, category int, source_file string, "
+                   "file_id string, release_date date")
+QUARANTINE_SCHEMA = "source_file string, reason string, n_records int, n_bytes bigint, release_date date"
+RECORDS_SCHEMA = ("source_file string, file_id string, position int, included_raw string, category_raw string, "
+                  "n_ip int, n_org int, inn_ip string, inn_ul string, org_name string, region_code string, "
+                  "ip_name string, accepted boolean, release_date date")
 
-    def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
-    def publish(self, validated_members: DataFrame, materialized: bool = False) -> None:
-        """Write the snapshot and quarantine partitions of the releases in `validated_members`.
-        Each partition is swapped in when its job commits, so a snapshot is replaced only whole."""
-        # Parsed once: the per-file results are checkpointed and both tables are cut from them.
+class SnapshotStore:
+    """Parsed register rows, records and rejected files, stored per release under `root`."""
+
+    def __init__(self, spark: SparkSession, root: str, keep_records: bool = False):
+        self.spark, self.keep_records = spark, keep_records
+        self.tables = ReleaseTables(spark, root, {"snapshot": SNAPSHOT_SCHEMA, "quarantine": QUARANTINE_SCHEMA,
+                                                  "records": RECORDS_SCHEMA})
+
+    def publish(self, validated_members: DataFrame, releases: list, materialized: bool = False,
+                sources: dict | None = None) -> None:
+        """Replace the rows of `releases` by those of `validated_members`, all at one moment."""
+        # Parsed once: the per-file results are checkpointed and the tables are cut from them.
         v = validated_members if materialized else checkpoint_df(validated_members)
-        write_partitions(S.snapshot(v), f"{self.root}/snapshot", "release_date")
-        write_partitions(S.rejected_files(v, with_bytes=True), f"{self.root}/quarantine", "release_date")
+        load = new_load()
+        self.tables.write("snapshot", S.snapshot(v), load)
+        self.tables.write("quarantine", S.rejected_files(v, with_bytes=True), load)
         if self.keep_records:
-            write_partitions(S.register_records(v, with_accepted=True), f"{self.root}/records", "release_date")
-
-    def published(self) -> set:
-        """Releases whose partitions are complete (a marker is written after them)."""
-        if not self._exists("published"):
-            return set()
-        return {r[0] for r in self.spark.read.schema("done boolean, release_date date")
-                .parquet(f"{self.root}/published").select("release_date").collect()}
-
-    def ensure_all(self, data_dir: str) -> None:
-        """Parse every release not yet stored (one job over all their members); releases that
-        land later are added by the next call."""
-        files = table(self.spark, data_dir, tables.REGISTER_FILES)
-        landed = {r[0] for r in files.select("release_date").distinct().collect()}
-        pending = sorted(landed - self.published())
-        if not pending:
-            return
-        self.publish(validated(self.spark, data_dir).filter(F.col("release_date").isin(*[F.lit(r) for r in pending])))
-        marks = self.spark.createDataFrame([(True, r) for r in pending], "done boolean, release_date date")
-        write_partitions(marks, f"{self.root}/published", "release_date")
+            self.tables.write("records", S.register_records(v, with_accepted=True), load)
+        self.tables.mark(releases, load, sources)
+
+    def loads(self) -> dict:
+        """Release -> name of the load its rows come from, which changes when they do."""
+        return {r: load for r, (load, _) in self.tables.marks().items()}
+
+    def ensure(self, register_files: DataFrame, release_date=None) -> None:
+        """Parse the releases (or the one given) that are new or whose landed files changed since
+        they were stored, in one job over all their members."""
+        files = M.for_releases(register_files, release_date)
+        keys = F.xxhash64("file_key", "member", F.col("landed_at").cast("string")).cast("decimal(38,0)")
+        landed = {r["release_date"]: f"{PARSE_VERSION}:{r['n']}:{r['keys']}" for r in files.groupBy("release_date").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(keys).alias("keys")).collect()}
+        stored = {r: source for r, (_, source) in self.tables.marks().items()}
+        if release_date is None:
+            self.tables.mark(sorted(stored.keys() - landed.keys()), "", valid=False)
+        pending = sorted(r for r in landed if landed[r] != stored.get(r))
+        if pending:
+            self.publish(S.validated_members(files.filter(F.col("release_date").isin(pending))), pending, sources=landed)
 
     def snapshot(self, release_date=None) -> DataFrame:
-        df = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.root}/snapshot")
-        if release_date is not None:
-            df = df.filter(F.col("release_date") == F.lit(release_date))
-        return df.select(*S.SNAPSHOT_COLUMNS)
+        return self._of("snapshot", release_date).select(*S.SNAPSHOT_COLUMNS)
 
     def records(self) -> DataFrame:
         """Every record of every readable candidate, with `accepted` (kept only when the store
         was built with keep_records=True)."""
-        return self.spark.read.schema(RECORDS_SCHEMA).parquet(f"{self.root}/records")
+        return self.tables.read("records")
 
     def quarantine(self, release_date=None, with_bytes: bool = False) -> DataFrame:
-        df = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self.root}/quarantine")
-        if release_date is not None:
-            df = df.filter(F.col("release_date") == F.lit(release_date))
-        return df.select("release_date", "source_file", "reason", "n_records", *(["n_bytes"] if with_bytes else []))
+        return self._of("quarantine", release_date).select(
+            "release_date", "source_file", "reason", "n_records", *(["n_bytes"] if with_bytes else []))
 
-
-SNAPSHOT_SCHEMA = ("inn_ip string, inn_ul string, included_raw string, category int, source_file string, "
-                   "file_id string, release_date date")
-QUARANTINE_SCHEMA = "source_file string, reason string, n_records int, n_bytes bigint, release_date date"
-RECORDS_SCHEMA = ("source_file string, file_id string, position int, included_raw string, category_raw string, "
-                  "n_ip int, n_org int, inn_ip string, inn_ul string, org_name string, region_code string, "
-                  "accepted boolean, release_date date")
+    def _of(self, name: str, release_date) -> DataFrame:
+        return self.tables.read(name, None if release_date is None else [as_date(release_date)])
 
 
-def snapshot_store(spark: SparkSession, data_dir: str, name: str = "snapshots") -> SnapshotStore:
-    store = SnapshotStore(spark, session.state_root(spark, data_dir, name), keep_records=True)
-    store.ensure_all(data_dir)
+def snapshot_store(spark: SparkSession, data_dir: str, release_date=None) -> SnapshotStore:
+    """The stored parse of all releases, or of at least the one given, brought up to date."""
+    store = SnapshotStore(spark, session.state_root(spark, data_dir, "snapshots"), keep_records=True)
+    store.ensure(table(spark, data_dir, tables.REGISTER_FILES), release_date)
     return store
 
 
+def kept(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """`df` written as a table of its own, in a new folder for each run, and read back."""
+    path = f"{session.state_root(df.sparkSession, data_dir, name)}/{new_load()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def entity_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entity states of every release, computed once and checkpointed: the jobs over them read
     the states several times (current and previous release, release index)."""

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regsnap import session, tables
+from regsnap import tables
 from regsnap.functions.dates import date_text_form
+from regsnap.functions.windows import checkpoint_df
 from regsnap.operators import census, snapshot as S
 from regsnap.operators.pages import ledger_dates
-from regsnap.plans.common import SnapshotStore, first_release, job, snapshot_store, snapshots, table, validated
+from regsnap.plans.common import first_release, job, snapshot_store, snapshots, table, validated
 from regsnap.sources import members as M
 from regsnap.sources import register_xml as X
 
@@ -27,37 +28,38 @@ def list_xml_members(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def register_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every readable candidate file, all releases, before validation."""
-    return snapshot_store(spark, data_dir).records().drop("accepted")
+    return snapshot_store(spark, data_dir).records().drop("accepted", "ip_name")
 
 
 @job
 def load_release_snapshot(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     """Flatten one release, write its snapshot and rejected files per release, return the rows."""
     r = release_date or first_release(spark, data_dir)
-    store = SnapshotStore(spark, session.state_root(spark, data_dir, "load"))
-    store.publish(validated(spark, data_dir, r))
-    return store.snapshot(r)
+    return snapshots(spark, data_dir, r)
 
 
 @job
 def quarantine_rejected_files(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     """Rejected members of one release with their first failing rule, stored per release."""
     r = release_date or first_release(spark, data_dir)
-    store = SnapshotStore(spark, session.state_root(spark, data_dir, "load"))
-    store.publish(validated(spark, data_dir, r))
-    return store.quarantine(r)
+    return snapshot_store(spark, data_dir, r).quarantine(r)
+
+
+def _file_results(spark: SparkSession, data_dir: str, release_date) -> DataFrame:
+    """What became of each file: a short row each, kept so that no file is parsed again."""
+    return checkpoint_df(validated(spark, data_dir, release_date).select("release_date", "member", "n_records", "reason"))
 
 
 @job
 def load_summary(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     r = release_date or first_release(spark, data_dir)
-    return S.load_summary(validated(spark, data_dir, r))
+    return S.load_summary(_file_results(spark, data_dir, r))
 
 
 @job
 def files_before_failure(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     r = release_date or first_release(spark, data_dir)
-    return S.files_before_failure(validated(spark, data_dir, r))
+    return S.files_before_failure(_file_results(spark, data_dir, r))
 
 
 @job
@@ -91,7 +93,7 @@ def relanded_members(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("_lo") == F.col("_hi")).alias("same_bytes")))
 
 
-def _late_rows(files: DataFrame) -> DataFrame:
+def late_rows(files: DataFrame) -> DataFrame:
     """Rows landed at or after the first landing of the next release."""
     starts = files.groupBy("release_date").agg(F.min("landed_at").alias("_start"))
     w = Window.orderBy("release_date")
@@ -103,7 +105,7 @@ def _late_rows(files: DataFrame) -> DataFrame:
 @job
 def late_landed_members(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, tables.REGISTER_FILES).select("file_key", "release_date", "member", "landed_at")
-    late = _late_rows(files)
+    late = late_rows(files)
     hours = F.floor((F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(F.col("next_start").cast("timestamp"))) / F.lit(3_600_000_000)).cast("bigint")
     return late.select("file_key", "release_date", "member", "landed_at", hours.alias("hours_late"))
 
@@ -119,7 +121,7 @@ def release_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
                         F.sum(F.when(F.col("reason").isNull(), F.col("n_records")).otherwise(0)).cast("bigint")
                         .alias("n_rows")))
-    late_flag = _late_rows(keys).select("file_key", F.lit(True).alias("_late"))
+    late_flag = late_rows(keys).select("file_key", F.lit(True).alias("_late"))
     xml = keys.filter(M.is_xml_member("member")).join(late_flag, "file_key", "left")
     n_late = (xml.groupBy("release_date", "member").agg(F.bool_and(F.col("_late").isNotNull()).alias("_all_late"))
               .groupBy("release_date").agg(F.count_if("_all_late").alias("n_late")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -75,36 +74,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def _code_version() -> str:
-    """Digest of this package's source, so state written by one version of the jobs is never
-    read by another."""
-    h = hashlib.sha1()
-    root = os.path.dirname(os.path.abspath(__file__))
-    for dirpath, _, files in sorted(os.walk(root)):
-        for f in sorted(files):
-            if f.endswith(".py"):
-                with open(os.path.join(dirpath, f), "rb") as fh:
-                    h.update(f.encode("utf-8") + fh.read())
-    return h.hexdigest()
-
-
-_CODE_VERSION = _code_version()
-
-
-def _input_fingerprint(spark: SparkSession, input_dir: str) -> str:
-    """Names, sizes and modification times of the entries of the input folder."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(input_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return ""
-    entries = sorted(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}" for st in fs.listStatus(path))
-    return "|".join(entries)
-
-
 def state_root(spark: SparkSession, input_dir: str, name: str = "store") -> str:
-    """A state folder under the checkpoint dir for one input folder, its current files and
-    this version of the jobs, so runs over different inputs or code never share tables."""
-    key = "\n".join([input_dir.rstrip("/"), _input_fingerprint(spark, input_dir), _CODE_VERSION])
-    tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
+    """The state folder of one job over one input folder. It depends on the path alone, so
+    ledgers, histories and stream progress go on when files are added or the jobs change."""
+    tag = hashlib.sha1(input_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/{name}-{tag}"

@@ -20,6 +20,8 @@ IP_INN = "_ИННФЛ"
 ORG_INN = "_ИННЮЛ"
 ORG_NAME = "_НаимОрг"
 REGION_CODE = "_КодРегион"
+PERSON_CHILD = "ФИОИП"
+PERSON_NAMES = ["_Фамилия", "_Имя", "_Отчество"]
 DATE_ATTR = "_ДатаВклМСП"
 CATEGORY_ATTR = "_КатСубМСП"
 FILE_ID_ATTR = "_ИдФайл"
@@ -43,7 +45,8 @@ def _children(attrs: list[str]) -> T.ArrayType:
 RECORD_SCHEMA = T.StructType([
     T.StructField(DATE_ATTR, T.StringType()),
     T.StructField(CATEGORY_ATTR, T.StringType()),
-    T.StructField(IP_CHILD, _children([IP_INN])),
+    T.StructField(IP_CHILD, T.ArrayType(T.StructType([
+        T.StructField(IP_INN, T.StringType()), T.StructField(PERSON_CHILD, _children(PERSON_NAMES))]))),
     T.StructField(ORG_CHILD, _children([ORG_INN, ORG_NAME])),
     T.StructField(REGION_CHILD, _children([REGION_CODE])),
 ])
@@ -74,14 +77,26 @@ def _single_byte_table(codec: str) -> tuple[str, str, str]:
     return "".join(src), "".join(dst), "".join(undefined)
 
 
-_CP1251_FROM, _CP1251_TO, _CP1251_UNDEFINED = _single_byte_table("cp1251")
-
 UTF8_NAMES = ["utf-8", "utf8"]
-CP1251_NAMES = ["windows-1251", "cp1251", "cp-1251", "win-1251"]
+UTF16_NAMES = ["utf-16", "utf16", "utf-16le", "utf-16be"]
+# Single-byte code pages and the names that declarations use for them.
+CODE_PAGES = {
+    "cp1251": ["windows-1251", "cp1251", "cp-1251", "win-1251"],
+    "koi8-r": ["koi8-r", "koi8r"],
+    "iso8859-5": ["iso-8859-5", "iso8859-5"],
+    "cp866": ["cp866", "ibm866", "cp-866", "866"],
+}
 LATIN1_NAMES = ["iso-8859-1", "latin-1", "latin1", "iso8859-1"]
 ASCII_NAMES = ["us-ascii", "ascii"]
 
-_DECL_RE = r"""^(?:\x{EF}\x{BB}\x{BF})?<\?xml[^>]*?encoding\s*=\s*["']([^"']*)["']"""
+_DECL_RE = r"""^(?:\x{EF}\x{BB}\x{BF}|\x{FF}\x{FE}|\x{FE}\x{FF})?<\?xml[^>]*?encoding\s*=\s*["']([^"']*)["']"""
+
+
+# Latin-1 views of UTF-16 bytes without a lone surrogate, which would stop the decoder.
+_UTF16_RE = {
+    "LE": r"(?s)^(?:.[^\x{D8}-\x{DF}]|.[\x{D8}-\x{DB}].[\x{DC}-\x{DF}])*+$",
+    "BE": r"(?s)^(?:[^\x{D8}-\x{DF}].|[\x{D8}-\x{DB}].[\x{DC}-\x{DF}].)*+$",
+}
 
 
 def has_bom(content: Column) -> Column:
@@ -89,9 +104,17 @@ def has_bom(content: Column) -> Column:
     return F.substring(content, 1, 3) == F.unhex(F.lit("EFBBBF"))
 
 
+def _utf16_order(content: Column) -> Column:
+    """'LE' or 'BE' if the content begins like UTF-16, with a byte-order mark or a '<'; else NULL."""
+    start = F.hex(F.substring(content, 1, 2))
+    return F.when(start.isin("FFFE", "3C00"), "LE").when(start.isin("FEFF", "003C"), "BE")
+
+
 def declared_encoding(content: Column) -> Column:
     """Encoding named in the XML declaration, lower-cased; NULL without one."""
-    head = F.substring_index(F.decode(content, "ISO-8859-1"), "?>", 1)
+    latin = F.decode(content, "ISO-8859-1")
+    bytes_of_ascii = F.when(_utf16_order(content).isNull(), latin).otherwise(F.translate(latin, "\0", ""))
+    head = F.substring_index(bytes_of_ascii, "?>", 1)
     enc = F.regexp_extract(head, _DECL_RE, 1)
     return F.when(enc != "", F.lower(enc))
 
@@ -99,14 +122,18 @@ def declared_encoding(content: Column) -> Column:
 def decode_xml(content: Column) -> Column:
     """File bytes as text, by the declared encoding (UTF-8 without one); a UTF-8 byte-order
     mark is dropped. NULL when the bytes do not decode or the encoding is unsupported."""
-    enc = F.coalesce(declared_encoding(content), F.lit("utf-8"))
+    order = _utf16_order(content)
+    enc = F.coalesce(declared_encoding(content), F.when(order.isNotNull(), "utf-16"), F.lit("utf-8"))
     latin = F.decode(content, "ISO-8859-1")
-    cp1251 = F.translate(latin, _CP1251_FROM, _CP1251_TO)
-    cp1251_ok = ~latin.rlike("[" + _CP1251_UNDEFINED + "]") if _CP1251_UNDEFINED else F.lit(True)
-    utf8 = F.regexp_replace(content.cast("string"), "^\ufeff", "")
-    return (F.when(enc.isin(*UTF8_NAMES) & F.is_valid_utf8(content), utf8)
-            .when(enc.isin(*CP1251_NAMES) & cp1251_ok, cp1251)
-            .when(enc.isin(*LATIN1_NAMES), latin)
+    text = F.when(enc.isin(*UTF8_NAMES) & F.is_valid_utf8(content), F.regexp_replace(content.cast("string"), "^\ufeff", ""))
+    for codec, names in CODE_PAGES.items():
+        given, meant, undefined = _single_byte_table(codec)
+        defined = ~latin.rlike(f"[{undefined}]") if undefined else F.lit(True)
+        text = text.when(enc.isin(*names) & defined, F.translate(latin, given, meant))
+    for name, pairs in _UTF16_RE.items():
+        text = text.when(enc.isin(*UTF16_NAMES) & (order == name) & latin.rlike(pairs),
+                         F.regexp_replace(F.decode(content, f"UTF-16{name}"), "^\ufeff", ""))
+    return (text.when(enc.isin(*LATIN1_NAMES), latin)
             .when(enc.isin(*ASCII_NAMES) & ~latin.rlike(r"[^\x{00}-\x{7F}]"), latin))
 
 
@@ -201,6 +228,7 @@ def records(validated: DataFrame, accepted_only: bool = False) -> DataFrame:
         _first(d[ORG_CHILD], ORG_INN).alias("inn_ul"),
         _first(d[ORG_CHILD], ORG_NAME).alias("org_name"),
         _first(d[REGION_CHILD], REGION_CODE).alias("region_code"),
+        F.concat_ws(" ", *[_first(_first(d[IP_CHILD], PERSON_CHILD), n) for n in PERSON_NAMES]).alias("ip_name"),
     )
 
 

@@ -1,10 +1,9 @@
 """Loading one release once, with the ledger as the only record of what was loaded.
 
 Order of work: check the ledger (nothing is written for a loaded or an older release), parse
-and validate the release, publish its snapshot and rejected files (each partition swapped in
-whole when its job commits), advance the client history by one step, and only then append
-the release to the ledger. A run that stops anywhere before the ledger write is redone from
-the start by the next run and overwrites the same partitions, so nothing is stored twice.
+and validate the release, publish its snapshot and rejected files at one moment, advance the client
+history by one step, and only then append the release to the ledger, together with its outcome. A
+run that stops anywhere before the ledger write is redone from the start by the next run.
 """
 
 from __future__ import annotations
@@ -17,23 +16,25 @@ from pyspark.sql import functions as F
 from regsnap.functions.windows import checkpoint_df
 from regsnap.operators import clients as C
 from regsnap.operators import snapshot as S
-from regsnap.operators.history_store import HistoryStore, write_partitions
+from regsnap.operators.history_store import HistoryStore, as_date
 from regsnap.operators.pages import ledger_dates
+from regsnap.operators.release_tables import path_exists, write_partitions
 from regsnap.operators.replay import replay_changes
 from regsnap.plans.common import SnapshotStore
 
 
+RESULT_COLUMNS = ["release_date", "status", "rows_loaded", "files_accepted", "files_rejected"]
 RESULT_SCHEMA = ("release_date date, status string, rows_loaded bigint, files_accepted bigint, "
                  "files_rejected bigint")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class ReleaseLoader:
-    """State of a refresh target under `root`: snapshot/, quarantine/, history/, ledger/."""
+    """State of a refresh target under `root`: snapshots/, history/ and ledger/.
+
+    The ledger is the given one plus a row for each release that this target loaded, with the
+    outcome of its load. Whatever the other folders hold of a release that is not in the ledger is
+    left over from a stopped run and is replaced.
+    """
 
     def __init__(self, spark: SparkSession, root: str, register_files: DataFrame, ledger: DataFrame,
                  institutions: DataFrame, history: DataFrame):
@@ -43,87 +44,59 @@ class ReleaseLoader:
         self.snapshots = SnapshotStore(spark, f"{self.root}/snapshots")
         self.history = HistoryStore(spark, f"{self.root}/history")
 
-    def ledger(self) -> DataFrame:
-        """Readable ledger dates: the given ledger plus the releases this target loaded."""
+    def outcomes(self) -> DataFrame:
+        """The outcome of every release this target loaded."""
         path = f"{self.root}/ledger"
-        own = (self.spark.read.schema("loaded boolean, release_date date").parquet(path).select("release_date")
-               if _exists(self.spark, path) else self.spark.createDataFrame([], "release_date date"))
-        return ledger_dates(self.seed_ledger).unionByName(own).distinct()
-
-    def _ledger_list(self) -> list[_dt.date]:
-        return sorted(r[0] for r in self.ledger().collect())
-
-    def refresh(self, release_date, on_loaded=None, fail_after: str | None = None) -> DataFrame:
-        """Load `release_date` once. `on_loaded(snapshot_df, release_date)` runs after the history
-        step and before the ledger write; `fail_after` ('snapshot', 'history') stops there, to
-        check that a rerun repairs a stopped load."""
-        r = release_date if isinstance(release_date, _dt.date) else _dt.date.fromisoformat(str(release_date))
-        loaded = self._ledger_list()
-        if r in loaded:
-            return self._result(r, "already_loaded", 0, 0, 0)
-        if loaded and r < loaded[-1]:
-            return self._result(r, "refused", 0, 0, 0)
-        v = S.validated_members(self.register_files, r)
-        counts = v.agg(F.count_if(F.col("reason").isNull()).alias("a"), F.count_if(F.col("reason").isNotNull()).alias("j"),
-                       F.sum(F.when(F.col("reason").isNull(), F.col("n_records")).otherwise(0)).alias("n")).first()
-        accepted, rejected, n_rows = int(counts["a"] or 0), int(counts["j"] or 0), int(counts["n"] or 0)
-        if n_rows == 0:
-            return self._result(r, "empty", 0, accepted, rejected)
-        self.snapshots.publish(v)
-        if fail_after == "snapshot":
-            raise RuntimeError("stopped after the snapshot write")
-        snap = self.snapshots.snapshot(r)
-        self.history.seed(self.seed_history)
-        self.history.apply(C.match_clients(snap, self.institutions), r)
-        if fail_after == "history":
-            raise RuntimeError("stopped after the history write")
-        if on_loaded is not None:
-            on_loaded(snap, r)
-        write_partitions(self.spark.createDataFrame([(True, r)], "loaded boolean, release_date date"),
-                         f"{self.root}/ledger", "release_date")
-        return self._result(r, "loaded", n_rows, accepted, rejected)
-
-    def refresh_many(self, register_files: DataFrame, releases: list) -> DataFrame:
-        """Load several complete releases in date order, as `refresh` would one after another,
-        with one parse of all their members and one history pass over the loaded ones.
-        `register_files` holds the rows to use for each release (already cut at its moment)."""
-        rels = sorted(r if isinstance(r, _dt.date) else _dt.date.fromisoformat(str(r)) for r in releases)
-        if not rels:
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], RESULT_SCHEMA)
-        v = checkpoint_df(S.validated_members(
-            register_files.filter(F.col("release_date").isin(*[F.lit(r) for r in rels]))))
-        counts = {row["release_date"]: row for row in v.groupBy("release_date").agg(
-            F.count_if(F.col("reason").isNull()).alias("a"), F.count_if(F.col("reason").isNotNull()).alias("j"),
-            F.sum(F.when(F.col("reason").isNull(), F.col("n_records")).otherwise(0)).alias("n")).collect()}
-        ledger = self._ledger_list()
-        newest = ledger[-1] if ledger else None
-        out, to_load = [], []
-        for r in rels:
-            c = counts.get(r)
-            a, j, n = (int(c["a"] or 0), int(c["j"] or 0), int(c["n"] or 0)) if c else (0, 0, 0)
+        return self.spark.read.schema(RESULT_SCHEMA).parquet(path).select(*RESULT_COLUMNS)
+
+    def ledger(self) -> DataFrame:
+        """Readable ledger dates: the given ledger plus the releases this target loaded."""
+        return ledger_dates(self.seed_ledger).unionByName(self.outcomes().select("release_date")).distinct()
+
+    def current_snapshot(self) -> DataFrame:
+        """Register rows of the release loaded last."""
+        return self.snapshots.snapshot(self.outcomes().agg(F.max("release_date")).first()[0] or _dt.date.min)
+
+    def refresh(self, release_date, on_loaded=None) -> DataFrame:
+        """Load `release_date` once and return its outcome."""
+        return self.refresh_many(self.register_files, [release_date], on_loaded)
+
+    def refresh_many(self, register_files: DataFrame, releases: list, on_loaded=None) -> DataFrame:
+        """Load several complete releases in date order, as if one after another, with one parse
+        of all their members and one history pass over the loaded ones. `register_files` holds the
+        rows to use for each release. `on_loaded(snapshot, release_date)` runs for each loaded
+        release after the history and before the ledger; if it fails, nothing counts as loaded."""
+        ledger = {r[0] for r in self.ledger().collect()}
+        out, wanted, newest = {}, [], max(ledger, default=_dt.date.min)
+        for r in sorted(as_date(r) for r in releases):
             if r in ledger:
-                out.append((r, "already_loaded", 0, 0, 0))
-            elif newest is not None and r < newest:
-                out.append((r, "refused", 0, 0, 0))
-            elif n == 0:
-                out.append((r, "empty", 0, a, j))
+                out[r] = (r, "already_loaded", 0, 0, 0)
+            elif r < newest:
+                out[r] = (r, "refused", 0, 0, 0)
             else:
-                out.append((r, "loaded", n, a, j))
-                to_load.append(r)
-                newest = r
-        if to_load:
-            self.snapshots.publish(v.filter(F.col("release_date").isin(*[F.lit(r) for r in to_load])),
-                                   materialized=True)
-            snap = self.snapshots.snapshot().filter(F.col("release_date").isin(*[F.lit(r) for r in to_load]))
+                wanted.append(r)
+        if wanted:
+            out |= self._load(register_files.filter(F.col("release_date").isin(wanted)), wanted, on_loaded)
+        return self.spark.createDataFrame([out[r] for r in sorted(out)], RESULT_SCHEMA)
+
+    def _load(self, register_files: DataFrame, releases: list, on_loaded) -> dict:
+        v = checkpoint_df(S.validated_members(register_files))
+        accepted = F.col("reason").isNull()
+        counts = {row["release_date"]: (row["n"], row["a"], row["j"]) for row in v.groupBy("release_date").agg(
+            F.sum(F.when(accepted, F.col("n_records")).otherwise(0)).alias("n"), F.count_if(accepted).alias("a"),
+            F.count_if(~accepted).alias("j")).collect()}
+        out = {r: (r, "loaded" if counts.get(r, (0,))[0] else "empty", *counts.get(r, (0, 0, 0))) for r in releases}
+        loaded = [r for r in releases if out[r][1] == "loaded"]
+        if loaded:
+            self.snapshots.publish(v.filter(F.col("release_date").isin(loaded)), loaded, materialized=True)
             self.history.seed(self.seed_history)
-            pending = [r for r in to_load if r not in set(self.history.completed_steps())]
-            if pending:
-                matched = C.match_clients(snap.filter(F.col("release_date").isin(*[F.lit(r) for r in pending])),
-                                          self.institutions)
-                self.history.apply_run(replay_changes(matched, self.history.current(), pending), pending)
-            write_partitions(self.spark.createDataFrame([(True, r) for r in to_load], "loaded boolean, release_date date"),
-                             f"{self.root}/ledger", "release_date")
-        return self.spark.createDataFrame(out, RESULT_SCHEMA)
-
-    def _result(self, r, status, rows, accepted, rejected) -> DataFrame:
-        return self.spark.createDataFrame([(r, status, rows, accepted, rejected)], RESULT_SCHEMA)
+            self.history.forget(loaded[0])
+            matched = C.match_clients(self.snapshots.tables.read("snapshot", loaded), self.institutions)
+            self.history.apply_run(replay_changes(matched, self.history.current(), loaded), loaded)
+            for r in loaded if on_loaded else []:
+                on_loaded(self.snapshots.snapshot(r), r)
+            write_partitions(self.spark.createDataFrame([out[r] for r in loaded], RESULT_SCHEMA), f"{self.root}/ledger",
+                             "release_date")
+        return out

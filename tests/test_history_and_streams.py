@@ -55,16 +55,21 @@ def test_replay_one_pass_equals_stepwise(spark, d):
     assert C.detect_changes(m, a.current(), last).count() == 0
 
 
-def test_refresh_once_and_after_a_stop(spark, d):
+def test_refresh_once_and_after_a_stop(spark, d, monkeypatch):
     r = first_release(spark, d)
     clean = release_loader(spark, d, "refresh-clean")
     first = clean.refresh(r).first()
     assert first["status"] == "loaded"
     assert clean.refresh(r).first()["status"] == "already_loaded"
     stopped = release_loader(spark, d, "refresh-stopped")
-    for stage in ("snapshot", "history"):
-        with pytest.raises(RuntimeError):
-            stopped.refresh(r, fail_after=stage)
+    def stop(*_):
+        raise RuntimeError("made up for the test: the run stops here")
+    monkeypatch.setattr(stopped.history, "apply_run", stop)
+    with pytest.raises(RuntimeError):
+        stopped.refresh(r)
+    monkeypatch.undo()
+    with pytest.raises(RuntimeError):
+        stopped.refresh(r, on_loaded=stop)
     again = stopped.refresh(r).first()
     assert again.asDict() == first.asDict()
     assert_same(stopped.history.current(), rows(clean.history.current()))
