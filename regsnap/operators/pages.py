@@ -120,8 +120,9 @@ def poll_outcomes(metadata: DataFrame, ledger: DataFrame) -> DataFrame:
     per_day = (days.join(last_ok_of_day, "day", "left")
                .withColumn("announced", F.last("_a", ignorenulls=True).over(w))
                .withColumn("expected", expected_release_date(F.col("day"))))
-    base = ledger_dates(ledger).select(F.col("release_date").alias("expected"), F.lit(True).alias("_in_base"))
-    d = per_day.join(F.broadcast(base), "expected", "left")
+    # Compared as text, as `due_check` does. One entry per release: a short list.
+    base = ledger.select(trim_spaces(F.col("release_text")).alias("_text"), F.lit(True).alias("_in_base")).distinct()
+    d = per_day.withColumn("_text", format_dmy(F.col("expected"))).join(F.broadcast(base), "_text", "left").drop("_text")
     would_load = F.col("_in_base").isNull() & (F.col("announced") == format_dmy(F.col("expected")))
     first_load = (d.filter(would_load).groupBy("expected").agg(F.min("day").alias("_load_day")))
     j = d.join(first_load, "expected", "left")

@@ -114,7 +114,7 @@ def checklist_vs_register(spark: SparkSession, data_dir: str) -> DataFrame:
     cl = K.upload_checklist(rows, ups)
     store = snapshot_store(spark, data_dir)
     states = E.entity_states(store.snapshot())
-    rels = states.select("release_date").distinct()
+    rels = store.snapshot().select("release_date").distinct()
     periods = K.period_end(ups)
     # Releases and uploads are both short lists; pick the release in force per upload.
     in_force = (periods.join(F.broadcast(rels), F.col("release_date") <= F.col("period_end"), "left")

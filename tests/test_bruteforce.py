@@ -184,8 +184,7 @@ def test_html_table_rows(spark, d):
 def test_poll_outcomes_sequential(spark, d):
     meta = pages.release_page_metadata(spark, d).toPandas()
     ledger = tables.read_table(spark, d, "load_ledger").toPandas()
-    loaded = {dmy(t.strip()) for t in ledger["release_text"]} - {None}
-    texts = {t.strip() for t in ledger["release_text"]}
+    texts = {t.strip(" \u00a0") for t in ledger["release_text"]}
     days = sorted({ts.date() for ts in meta["fetched_at"]})
     ok = meta[meta["error"].isna()].sort_values(["fetched_at", "page_id"])
     exp = []
@@ -193,11 +192,11 @@ def test_poll_outcomes_sequential(spark, d):
         expected = day.replace(day=10)
         seen = ok[ok["fetched_at"] < pd.Timestamp(day + dt.timedelta(days=1))]
         announced = seen["date_last_change"].iloc[-1] if len(seen) else None
-        if expected.strftime("%d.%m.%Y") in texts or expected in loaded:
+        if expected.strftime("%d.%m.%Y") in texts:
             action = "already_loaded"
         elif announced == expected.strftime("%d.%m.%Y"):
             action = "load"
-            loaded.add(expected)
+            texts.add(announced)
         else:
             action = "not_published"
         exp.append({"day": day, "expected": expected, "announced": announced, "action": action})

@@ -233,6 +233,14 @@ def test_stream_release_refresh_batch_by_batch(spark, d, landing_in_parts):
     assert len(one) == len(rels)
 
 
+def test_completing_rows_do_not_depend_on_batches(spark, d, landing_in_parts):
+    one = rows(jobs.stream_release_refresh_late_arrival(spark, d, tempfile.mkdtemp(prefix="l1-", dir="/tmp")))
+    assert {r["completed_by"] is None for r in one} == {True, False}
+    many = jobs.stream_release_refresh_late_arrival(spark, landing_in_parts, tempfile.mkdtemp(prefix="l4-", dir="/tmp"),
+                                                    max_files_per_batch=1)
+    assert_same(many, one)
+
+
 def test_stream_release_refresh_over_two_runs(spark, d, landing_in_parts):
     """The newest release stays open between runs, so no row of it is lost."""
     import glob
