@@ -1,51 +1,20 @@
-"""Parquet sinks of the load: append, whole replacement, per-release partitions, the ledger."""
+"""Catalog tables with typed, length-limited columns that are filled anew by every load."""
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from regsnap.operators.release_tables import write_partitions
-
-# Column widths of the register and change tables, kept as VARCHAR limits on table creation.
-REGISTRY_DDL = ("inn_ip VARCHAR(20), inn_ul VARCHAR(20), included_raw VARCHAR(10), category INT, "
-                "source_file VARCHAR(1000)")
-CHANGES_DDL = ("source_file VARCHAR(255), institution_id BIGINT, inn VARCHAR(20), category INT, date_start DATE, "
-               "date_end DATE, change_type STRING, ret_val INT")
-
-
-def append_rows(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
-def replace_whole(df: DataFrame, path: str) -> None:
-    """Replace the table with `df`; an empty `df` leaves an empty table. The new files are
-    committed when the job finishes, so readers never see a half-written table."""
-    df.write.mode("overwrite").parquet(path)
 
 
-def replace_release(df: DataFrame, path: str) -> None:
-    """Replace only the release_date partitions present in `df`."""
-    write_partitions(df, path, "release_date")
+def create_table(spark: SparkSession, name: str, columns: str, location: str) -> None:
+    """An empty Parquet table in a new folder; VARCHAR limits are checked on every insert."""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}'")
 
 
-def record_release(spark: SparkSession, ledger_path: str, release_date: _dt.date) -> int:
-    """Append the release to a ledger table unless it is there; return how many rows carry it."""
-    schema = "loaded boolean, release_date date"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(ledger_path)
-    exists = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-    if exists:
-        current = spark.read.schema(schema).parquet(ledger_path)
-        if current.filter(F.col("release_date") == F.lit(release_date)).count() > 0:
-            return 1
-    write_partitions(spark.createDataFrame([(True, release_date)], schema), ledger_path, "release_date")
-    return spark.read.schema(schema).parquet(ledger_path).filter(F.col("release_date") == F.lit(release_date)).count()
+def append_rows(rows: DataFrame, name: str) -> None:
+    """Add rows to a table, matching columns by name. All of them appear when the job ends."""
+    rows.select(*rows.sparkSession.table(name).columns).write.insertInto(name)
 
 
-def reset_table(spark: SparkSession, name: str, ddl: str, location: str) -> None:
-    """Drop and recreate an empty Parquet table with typed, length-limited columns."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
+def publish(spark: SparkSession, name: str, table: str) -> None:
+    """Let readers of `name` see `table` from now on; what they saw before stays on disk."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regsnap import tables
+from regsnap import session, tables
 from regsnap.functions.dates import date_text_form
 from regsnap.functions.windows import checkpoint_df
 from regsnap.operators import census, snapshot as S
+from regsnap.operators.backfill import backfill
 from regsnap.operators.pages import ledger_dates
 from regsnap.plans.common import first_release, job, snapshot_store, snapshots, table, validated
 from regsnap.sources import members as M
@@ -207,3 +208,11 @@ def rejection_reasons_by_release(spark: SparkSession, data_dir: str) -> DataFram
     return (rej.groupBy("release_date", "reason")
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_records").cast("bigint").alias("n_records"),
                  F.sum("n_bytes").cast("bigint").alias("n_bytes")))
+
+
+@job
+def backfill_release_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register rows of the earlier releases whose archives were kept; unreadable archives and
+    rejected files are stored beside them with their reasons."""
+    root = session.state_root(spark, data_dir, "backfill")
+    return backfill(table(spark, data_dir, tables.RELEASE_ARCHIVES), root, "register_backfill").register

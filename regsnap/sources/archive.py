@@ -1,87 +1,121 @@
-"""Release archives (ZIP) on shared storage, expanded in parallel across their members.
+"""Release archives (ZIP) expanded in parallel across their members.
 
-A release is one large archive, so parallelism comes from its members: one small task per
-archive lists the central directory (names and sizes only), the member list is spread over
-tasks, and each task opens the archive and reads just its members. No archive is ever held
-whole in one task or on the driver.
+Archives come as a binary column, from a table or from Spark's binary file reader, so any storage
+that Spark reads will do. One task cuts an archive into its packed members, which is no more than
+copying bytes; the members are then spread over all tasks and unpacked there.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
-import subprocess
+import io
+import struct
 import zipfile
 import zlib
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MEMBER_LIST_SCHEMA = "archive_path string, archive string, member string, index int, file_size bigint"
-MEMBER_SCHEMA = "archive string, member string, n_bytes bigint, crc bigint, content binary"
+from regsnap.sources.deflate64 import inflate64
 
-# ZIP compression method 9 (Deflate64) is not supported by the standard library.
 DEFLATE64 = 9
-
-
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def _list_members(batches):
-    for pdf in batches:
-        out = []
-        for p in pdf["archive_path"]:
-            with zipfile.ZipFile(_local_path(p)) as z:
-                for i, info in enumerate(z.infolist()):
-                    if info.is_dir():
-                        continue
-                    out.append((p, os.path.basename(_local_path(p)), info.filename, i, info.file_size))
-        yield pd.DataFrame(out, columns=["archive_path", "archive", "member", "index", "file_size"])
-
-
-def _read_member(z: zipfile.ZipFile, path: str, info: zipfile.ZipInfo) -> bytes:
-    if info.compress_type != DEFLATE64:
-        return z.read(info)
-    tool = shutil.which("unzip")
-    if tool is None:
-        raise RuntimeError(f"{info.filename} in {path} uses Deflate64 and no 'unzip' tool is installed")
-    return subprocess.run([tool, "-p", path, info.filename], check=True, capture_output=True).stdout
-
-
-def _read_members(batches):
-    for pdf in batches:
-        out = []
-        for path, group in pdf.groupby("archive_path", sort=False):
-            local = _local_path(path)
-            with zipfile.ZipFile(local) as z:
-                infos = z.infolist()
-                for _, r in group.iterrows():
-                    info = infos[int(r["index"])]
-                    data = _read_member(z, local, info)
-                    out.append((r["archive"], r["member"], len(data), zlib.crc32(data) & 0xFFFFFFFF, data))
-        yield pd.DataFrame(out, columns=["archive", "member", "n_bytes", "crc", "content"])
-
-
-def list_archive_members(archives: DataFrame) -> DataFrame:
-    """archives(archive_path) -> one row per member: name, index and uncompressed size."""
-    return archives.select("archive_path").mapInPandas(_list_members, MEMBER_LIST_SCHEMA)
-
-
-def expand_archives(archives: DataFrame, members_per_task: int = 64) -> DataFrame:
-    """archives(archive_path) -> (archive, member, n_bytes, crc, content) for every member.
-
-    Members are range-partitioned by (archive, index) into tasks of about `members_per_task`
-    members, so a big archive is read by many tasks at once, each seeking to its own members.
+_PACKED = "member string, index int, n_bytes bigint, crc bigint, method int, packed binary"
+_PACKED_KINDS = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+# Packed bytes sent on at a time, so that an archive is not held a second time as a whole.
+_SEND_BYTES = 16 << 20
+
+
+def _members(content: bytes | None) -> Iterator[tuple]:
+    """One entry for the archive itself, without a name and with packed bytes only if its directory
+    can be read, then one for each file in it."""
+    try:
+        infos = zipfile.ZipFile(io.BytesIO(content or b"")).infolist()
+    except (zipfile.BadZipFile, ValueError, struct.error, UnicodeDecodeError, NotImplementedError):
+        yield None, -1, 0, 0, zipfile.ZIP_STORED, None
+        return
+    yield None, -1, 0, 0, zipfile.ZIP_STORED, b""
+    for i, info in enumerate(infos):
+        if info.is_dir():
+            continue
+        header = content[info.header_offset:info.header_offset + 30]
+        packed = None
+        if len(header) == 30 and header.startswith(b"PK\x03\x04") and not info.flag_bits & 1:
+            start = info.header_offset + 30 + sum(struct.unpack("<HH", header[26:]))
+            packed = content[start:start + info.compress_size]
+        yield info.filename, i, info.file_size, info.CRC, info.compress_type, packed
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, contents = batch.drop_columns(["content"]), batch.column("content")
+
+        def sent(at: int, rows: list[tuple]) -> pa.RecordBatch:
+            own = keys.take(pa.array([at] * len(rows)))
+            parts = [pa.array(c, k) for c, k in zip(zip(*rows), _PACKED_KINDS)]
+            names = [c.split()[0] for c in _PACKED.split(", ")]
+            return pa.RecordBatch.from_arrays([*own.columns, *parts], [*own.schema.names, *names])
+
+        for at in range(len(batch)):
+            rows, held = [], 0
+            for row in _members(contents[at].as_py()):
+                rows.append(row)
+                held += len(row[-1] or b"")
+                if held >= _SEND_BYTES:
+                    yield sent(at, rows)
+                    rows, held = [], 0
+            if rows:
+                yield sent(at, rows)
+
+
+def unpack(method: int, packed: bytes | None, size: int, crc: int) -> bytes | None:
+    """The bytes of a member; None unless they have the recorded size and checksum."""
+    try:
+        if packed is None:
+            return None
+        if method == zipfile.ZIP_STORED:
+            data = packed
+        elif method == zipfile.ZIP_DEFLATED:
+            data = zlib.decompressobj(-zlib.MAX_WBITS).decompress(packed, size + 1)
+        elif method == DEFLATE64:
+            data = inflate64(packed, size)
+        else:
+            return None
+    except (ValueError, IndexError, zlib.error):
+        return None
+    return data if len(data) == size and zlib.crc32(data) == crc else None
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = batch.drop_columns(["method", "packed"])
+        for at in range(len(batch)):
+            method, packed, size, crc = (batch.column(c)[at].as_py() for c in ("method", "packed", "n_bytes", "crc"))
+            own = keys.slice(at, 1)
+            yield own.append_column("content", pa.array([unpack(method, packed, size, crc)], pa.binary()))
+
+
+def _schema(df: DataFrame, more: str) -> str:
+    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), more])
+
+
+def expand_archives(archives: DataFrame) -> DataFrame:
+    """archives(content, ...) -> the other columns with member, index, n_bytes, crc and content of
+    every file in every archive.
+
+    `content` is NULL for a member that does not unpack to its recorded size and checksum. Each
+    archive also gives one row without a member name; its `content` is NULL if the archive cannot
+    be read at all. Stored, deflated and Deflate64 members are read. One archive may hold up to
+    2 GB, the most that a binary value takes.
     """
-    listed = list_archive_members(archives)
-    n = max(1, listed.count() // members_per_task)
-    spread = listed.repartitionByRange(n, "archive_path", "index").sortWithinPartitions("archive_path", "index")
-    return spread.mapInPandas(_read_members, MEMBER_SCHEMA)
+    keys = archives.drop("content")
+    packed = archives.select(*keys.columns, "content").mapInArrow(_split, _schema(keys, _PACKED))
+    n = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = packed.repartition(n, *keys.columns, "index")
+    return spread.mapInArrow(_unpack, _schema(spread.drop("method", "packed"), "content binary"))
 
 
-def archive_paths(spark, folder: str, glob: str = "*.zip") -> DataFrame:
-    """Archive files in a folder, by path only (their bytes are not read here)."""
+def read_archives(spark: SparkSession, folder: str, glob: str = "*.zip") -> DataFrame:
+    """The archive files in a folder: archive (file name) and content."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-            .select(F.col("path").alias("archive_path")))
+            .select(F.substring_index("path", "/", -1).alias("archive"), "content"))

@@ -11,6 +11,7 @@ CHECKLIST_UPLOADS = "checklist_uploads"
 SHEET_ROWS = "sheet_rows"
 RELEASE_PAGES = "release_pages"
 LOAD_LEDGER = "load_ledger"
+RELEASE_ARCHIVES = "release_archives"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
