@@ -12,16 +12,22 @@ Equal windows have equal anchors at the same place, so only text around equal an
    logarithmic number of steps, which is all that the merge sort compares. Common extensions to
    the right and equal hashes to the left tell which single windows occurred before; the bytes of
    every such match are compared in the end.
+3. A template filled in differently many times gives one anchor many different stretches. Where
+   they are more than one task should sort, their windows are looked up one by one by digest, which
+   spreads them over all tasks and gives the same answer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from regsnap.llm.storage import stored, table
 
@@ -29,7 +35,7 @@ LENGTH, GRAM = 100, 20
 # A stretch's text: at most as many windows as places for the anchor, and the last one's bytes.
 WIDEST = 2 * LENGTH - GRAM
 BASE = 0x9E3779B97F4A7C15
-CHUNK_BYTES, SORT_ROWS, READ_ROWS = 4 << 20, 32_768, 200_000
+CHUNK_BYTES, SORT_ROWS, WINDOWS_HELD = 4 << 20, 32_768, 200_000
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -129,27 +135,89 @@ def _by_group(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(held)
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _by_group(batches, READ_ROWS):
-        done = rows.column("settled").to_numpy()
-        gone, differ = done.copy(), np.zeros(len(done), bool)
-        at = np.flatnonzero(~done)
-        if len(at):
-            gone[at], differ[at] = _repeated(rows.column("anchor").to_numpy()[at], rows.column("content").to_numpy()[at])
-        found = rows.filter(pa.array(gone | differ)).select(["anchor", "doc", "row", "start", "windows"])
-        yield from found.append_column("gone", pa.array(gone[gone | differ])).combine_chunks().to_batches()
+def _settle(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
+    """Stretches that equal an earlier one, and the first of each content where an anchor has
+    several. Of an anchor's stretches at most `crowd` are held before it counts as crowded."""
+    def found(rows: pa.RecordBatch, gone: bool, crowded: np.ndarray) -> pa.RecordBatch:
+        rows = rows.select(["anchor", "doc", "row", "start", "windows"])
+        return rows.append_column("gone", pa.array(np.full(len(rows), gone))).append_column("crowded", pa.array(crowded))
+
+    held, last, sent_of, sent = None, (0, None), None, 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            gone = batch.column("settled").to_numpy(zero_copy_only=False).copy()
+            at = np.flatnonzero(~gone)
+            if len(at):
+                anchor, content = (batch.column(c).to_numpy()[at] for c in ("anchor", "content"))
+                gone[at[1:]] = (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])
+                gone[at[0]] = (anchor[0], content[0]) == last
+                last = anchor[-1], content[-1]
+            if gone.any():
+                yield found(batch.filter(pa.array(gone)), True, np.zeros(gone.sum(), bool))
+            fresh = batch.filter(pa.array(~gone))
+            held = pa.concat_batches([held, fresh]) if held is not None else fresh
+        if held is None or not len(held):
+            continue
+        anchor = held.column("anchor").to_numpy()
+        first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+        sizes = np.diff(np.append(first, len(anchor)))
+        totals = sizes + np.where(anchor[first] == sent_of, sent, 0) if sent else sizes
+        # The last anchor may go on in the next batch.
+        ready = totals > crowd
+        ready[:len(ready) - (batch is not None)] = True
+        total = np.repeat(totals, sizes)
+        send = np.repeat(ready, sizes) & (total > 1)
+        if send.any():
+            yield found(held.filter(pa.array(send)), False, total[send] > crowd)
+        sent_of, sent = (anchor[-1], totals[-1]) if ready[-1] else (None, 0)
+        held = held.slice(len(held) if ready[-1] else first[-1])
+
+
+def _single_windows(pieces: Iterator[tuple]) -> Iterator[tuple]:
+    """(key, doc, row, start, windows, digest, True) of each window in the pieces of text. Of equal
+    ones met together only the earliest keeps its digest; the others are known to be repeated."""
+    first: dict[bytes, tuple] = {}
+    for doc, row, start, windows, text in pieces:
+        for i in range(windows):
+            place, digest = (doc, row, start + i), xxh3_128_digest(text[i:i + LENGTH])
+            earlier = first.setdefault(digest, place)
+            if earlier != place:
+                first[digest], later = min(earlier, place), max(earlier, place)
+                yield hash(later), *later, 1, None, True
+        if len(first) > WINDOWS_HELD:
+            yield from _with_digests(first)
+            first = {}
+    yield from _with_digests(first)
+
+
+def _with_digests(first: dict[bytes, tuple]) -> Iterator[tuple]:
+    for digest, place in first.items():
+        yield int.from_bytes(digest[:8], "little", signed=True), *place, 1, digest, True
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = [pa.int64()] * 4 + [pa.int16(), pa.binary(), pa.bool_()]
+    names = ["anchor", "doc", "row", "start", "windows", "text", "single"]
+
+    def sent(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
+    def pieces(batch: pa.RecordBatch, crowded: bool) -> Iterator[tuple]:
+        for text, parts in zip(_bytes(batch.column("text")), batch.column("parts").to_pylist()):
+            for p in parts:
+                if p["crowded"] == crowded:
+                    piece = p["doc"], p["row"], p["start"], p["windows"], text[p["start"]:p["start"] + p["windows"] + LENGTH - 1]
+                    yield piece if crowded else (p["anchor"], *piece, False)
+
     for batch in batches:
         out = []
-        for text, parts in zip(_bytes(batch.column("text")), batch.column("parts").to_pylist()):
-            out.extend((p["anchor"], p["doc"], p["row"], p["start"], p["windows"],
-                        text[p["start"]:p["start"] + p["windows"] + LENGTH - 1]) for p in parts)
-        kinds = [pa.int64()] * 4 + [pa.int16(), pa.binary()]
-        for i in range(0, len(out), 8192):
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out[i:i + 8192]), kinds)],
-                                  names=["anchor", "doc", "row", "start", "windows", "text"])
+        for row in chain(pieces(batch, False), _single_windows(pieces(batch, True))):
+            out.append(row)
+            if len(out) == 8192:
+                yield sent(out)
+                out = []
+        if out:
+            yield sent(out)
 
 
 class Suffixes:
@@ -257,13 +325,36 @@ def repeated_windows(anchor: np.ndarray, windows: np.ndarray, texts: list[bytes]
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _by_group(batches, SORT_ROWS):
+    """Runs of bytes in repeated windows: of stretches, which come first, then of single windows."""
+    names, singles = ["row", "start", "end"], []
+
+    def whole_stretches() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = int((~batch.column("single").to_numpy(zero_copy_only=False)).sum())
+            if n:
+                yield batch.slice(0, n)
+            if n < len(batch):
+                singles.append(batch.slice(n))
+                return
+
+    for rows in _by_group(whole_stretches(), SORT_ROWS):
         start, row = rows.column("start").to_numpy(), rows.column("row").to_numpy()
         found = repeated_windows(rows.column("anchor").to_numpy().view(np.uint64), rows.column("windows").to_numpy().astype(np.int64),
                                  rows.column("text").to_pylist())
         if found:
             k, a, b = np.array(found).T
-            yield pa.record_batch([pa.array(x) for x in (row[k], start[k] + a, start[k] + b + LENGTH)], names=["row", "start", "end"])
+            yield pa.record_batch([pa.array(x) for x in (row[k], start[k] + a, start[k] + b + LENGTH)], names=names)
+
+    key, seen = None, set()
+    for batch in chain(singles, batches):
+        again = np.zeros(len(batch), bool)
+        for i, (anchor, digest) in enumerate(zip(batch.column("anchor").to_pylist(), batch.column("text").to_pylist())):
+            if anchor != key:
+                key, seen = anchor, set()
+            again[i] = digest is None or digest in seen
+            seen.add(digest)
+        row, start = (batch.column(c).to_numpy()[again] for c in ("row", "start"))
+        yield pa.record_batch([pa.array(x) for x in (row, start, start + LENGTH)], names=names)
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -291,30 +382,31 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _in_order(rows: DataFrame, schema: str, run: Callable, *order: str) -> DataFrame:
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n, "anchor").sortWithinPartitions("anchor", *order).mapInArrow(run, schema)
+    return rows.repartition(n, "anchor").sortWithinPartitions(*order).mapInArrow(run, schema)
 
 
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, crowd: int = 4096) -> DataFrame:
     """docs(doc_id, text, ...) -> doc (the input row), kept (the remaining bytes of its UTF-8 text)
     and removed (maximal runs of removed bytes as start and end).
 
     Every byte covered by 100 bytes that also start earlier, in a smaller doc_id or before in the
     same text, is removed. A null text counts as empty. Rows with a null doc_id come first and
     rows with equal ids follow the order of `docs`, which has to be a stored table or otherwise
-    give the same rows in the same order on every read.
+    give the same rows in the same order on every read. `crowd` is how many different stretches with
+    one anchor are sorted in one task; it does not change the result.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
     earliest = F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(-(1 << 63)))
     found = texts.select("row", earliest.alias("doc"), "doc.text").mapInArrow(
         _find, "anchor long, content long, doc long, row long, start long, windows short, settled boolean")
-    known = stored(_in_order(found, "anchor long, doc long, row long, start long, windows short, gone boolean", _settle,
-                             "settled", "content", "doc", "row", "start"), "stretches")
+    known = stored(_in_order(found, "anchor long, doc long, row long, start long, windows short, gone boolean, crowded boolean",
+                             partial(_settle, crowd=crowd), "anchor", "settled", "content", "doc", "row", "start"), "stretches")
     # Lists per text are bounded by the text itself.
     differing = known.filter("NOT gone").groupBy("row").agg(
-        F.collect_list(F.struct("anchor", "doc", "row", "start", "windows")).alias("parts"))
+        F.collect_list(F.struct("anchor", "doc", "row", "start", "windows", "crowded")).alias("parts"))
     fetched = texts.select("row", "doc.text").join(differing, "row").select("text", "parts").mapInArrow(
-        _fetch, "anchor long, doc long, row long, start long, windows short, text binary")
-    parts = _in_order(fetched, "row long, start long, end long", _compare, "doc", "row", "start")
+        _fetch, "anchor long, doc long, row long, start long, windows short, text binary, single boolean")
+    parts = _in_order(fetched, "row long, start long, end long", _compare, "single", "anchor", "doc", "row", "start")
     whole = known.filter("gone").select("row", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
     spans = whole.union(parts).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     texts = texts.join(spans, "row", "left").select("doc", "spans")

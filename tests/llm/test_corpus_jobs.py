@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -54,7 +55,6 @@ def groups(ids, links):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_the_librarys(name):
-    import pyarrow as pa
     r, code = random.Random(1), fragments.encoder(tokenizer(name))
     some = ["".join(r.choice("ab '\n.!1é́ <|>S ") for _ in range(r.randint(0, 30))) for _ in range(3000)]
     some += [t or "" for t in made_up_texts()]
@@ -151,16 +151,40 @@ def test_repeated_lines(docs, texts):
     assert {r.doc_id: r.text for r in rows} == want and all(r.doc == "d" and r.row == 1 for r in rows)
 
 
-def test_repeated_strings(docs, texts):
+@pytest.mark.parametrize("crowd", [1, 5, 4096])
+def test_repeated_strings(docs, texts, crowd):
+    # One made-up letter filled in differently gives the text around its gaps many versions.
+    letters = {1000 + i: f"{i % 50} Dear {i * i}, " + "thank you for your letter about the blue door. " * 2 + f"Yours, {i}. " * (i % 4)
+               for i in range(120)}
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(list(letters.items()), "doc_id long, text string"))
     seen, want = set(), {}
-    for i, text in texts.items():
+    for i, text in (texts | letters).items():
         raw = (text or "").encode()
         gone = set()
         for s in range(len(raw) - 99):
             gone |= set(range(s, s + 100)) if raw[s:s + 100] in seen else set()
             seen.add(raw[s:s + 100])
         want[i] = bytes(b for k, b in enumerate(raw) if k not in gone)
-    assert {r.doc.doc_id: bytes(r.kept) for r in substrings.remove_repeated_strings(docs).collect()} == want
+    assert {r.doc.doc_id: bytes(r.kept) for r in substrings.remove_repeated_strings(docs, crowd).collect()} == want
+
+
+@pytest.mark.parametrize("crowd", [1, 2, 6, 100])
+def test_stretches_are_settled_alike_in_batches_of_any_size(crowd):
+    r = random.Random(3)
+    rows = sorted((r.randint(0, 12), r.random() < 0.1, r.randint(0, 8), 0, i, 0, 1) for i in range(300))
+    names = ["anchor", "settled", "content", "doc", "row", "start", "windows"]
+    contents, want = {}, {}
+    for anchor, settled, content, _, i, *_ in rows:
+        if settled or content in contents.setdefault(anchor, {}):
+            want[i] = True, False
+        else:
+            contents[anchor][content] = i
+    for firsts in contents.values():
+        want |= {i: (False, len(firsts) > crowd) for i in firsts.values() if len(firsts) > 1}
+    for size in (1, 7, 300):
+        batches = (pa.RecordBatch.from_pylist([dict(zip(names, x)) for x in rows[k:k + size]]) for k in range(0, 300, size))
+        got = {x["row"]: (x["gone"], x["crowded"]) for b in substrings._settle(batches, crowd) for x in b.to_pylist()}
+        assert got == want
 
 
 def test_severity_on_held_out_texts(spark):
