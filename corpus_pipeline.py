@@ -28,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the runs of three or more lines that occurred before; those of which
-    nothing is left go."""
+    """Documents without the runs of three or more lines, or of many words, that occurred before;
+    those of which nothing is left go."""
     cut = lines.remove_repeated_lines(docs).filter("lines_removed = 0 OR trim(text) <> ''")
     return _with_text(cut, docs.columns, F.col("text"))
 

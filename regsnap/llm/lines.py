@@ -3,7 +3,9 @@
 From every `run` consecutive lines the smallest line hash is kept as a fingerprint, so any repeated
 run of that length has a fingerprint in common with its first occurrence. Where a fingerprint
 occurs at several positions, the match is extended to the lines on both sides, and every run that
-has occurred before is deleted. Longer repeats are covered by the runs inside them.
+has occurred before is deleted. Longer repeats are covered by the runs inside them. A shorter run
+counts too if it holds many words, such as a passage in one long line; every such run has a
+fingerprint of its own.
 """
 
 from __future__ import annotations
@@ -14,26 +16,32 @@ from pyspark.sql import functions as F
 from regsnap.llm.storage import stored, table
 
 
-def remove_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
-    """docs(doc_id, text, ...) with every repeated run of at least `run` lines deleted from text,
-    and two more columns: lines_before and lines_removed.
+def remove_repeated_lines(docs: DataFrame, run: int = 3, words: int = 50) -> DataFrame:
+    """docs(doc_id, text, ...) with every repeated run of at least `run` lines or more than `words`
+    words deleted from text, and two more columns: lines_before and lines_removed.
 
     "Earlier" goes by doc_id (null first) and then by position. Lines are compared without the
     blanks around them; blank lines do not count as lines of a run, but go with the run around
-    them. Shorter documents and null texts stay as they are. Repeated rows are documents of their
-    own, of which the first stays. Columns other than text are passed on unchanged.
+    them. Words are what blanks separate, and single ideographs. Shorter documents and null texts
+    stay as they are. Repeated rows are documents of their own, of which the first stays. Columns
+    other than text are passed on unchanged.
     """
     # The text itself is not stored again beside its lines.
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     lines = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), rest.alias("doc"), F.split("text", "\n").alias("lines"))
-        .withColumn("marks", F.expr("""filter(transform(lines, (x, i) -> struct(i AS line, xxhash64(trim(x)) AS mark,
-                                              trim(x) = '' AS blank)), m -> NOT m.blank)""")), "lines")
-    runs = (lines.filter(F.size("marks") >= run)
-            .select("row", "doc.doc_id", F.explode(F.expr(
-                f"transform(sequence(1, size(marks) - {run - 1}), s -> slice(marks, s, {run}))")).alias("part"))
-            .select("row", "doc_id", F.col("part.mark").alias("marks"), F.col("part.line")[0].alias("first"),
-                    F.col("part.line")[run - 1].alias("last"), F.array_min("part.mark").alias("fingerprint"),
+        .withColumn("marks", F.expr(rf"""filter(transform(lines, (x, i) -> struct(i AS line, xxhash64(trim(x)) AS mark,
+            IF(length(x) > {words}, xxhash64('', trim(x)), NULL) AS second, trim(x) = '' AS blank,
+            regexp_count(x, r'\p{{IsIdeographic}}|[^\s\p{{IsIdeographic}}]+') AS words)), m -> NOT m.blank)""")), "lines")
+    runs = (lines.filter(F.size("marks") > 0)
+            .select("row", "doc.doc_id", F.explode(F.expr(f"""filter(
+                flatten(transform(sequence(1, size(marks)), s -> transform(
+                    sequence(1, least({run}, size(marks) - s + 1)), n -> slice(marks, s, n)))),
+                part -> size(part) = {run} OR aggregate(part.words, 0, (n, w) -> n + w) > {words})""")).alias("part"))
+            # One line alone is told by two hashes, as a single one of 64 bits could be another line's.
+            .select("row", "doc_id", F.expr("IF(size(part) = 1, array(part[0].mark, part[0].second), part.mark)").alias("marks"),
+                    F.col("part.line")[0].alias("first"), F.element_at("part.line", -1).alias("last"),
+                    F.array_min("part.mark").alias("fingerprint"),
                     F.expr("array_max(transform(filter(part, p -> p.mark = array_min(part.mark)), p -> p.line))").alias("at")))
     place = F.struct("row", "at")
     shared = runs.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b")

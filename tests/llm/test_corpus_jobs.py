@@ -151,6 +151,15 @@ def test_repeated_lines(docs, texts):
     assert {r.doc_id: r.text for r in rows} == want and all(r.doc == "d" and r.row == 1 for r in rows)
 
 
+def test_repeated_runs_of_few_lines_and_many_words(spark):
+    long, half, other = (" ".join(f"{w}{i}" for i in range(n)) for w, n in (("a", 51), ("b", 26), ("c", 25)))
+    signs = "日月山川" * 13
+    texts = [long, f"{half}\n\n{other}", signs, f"new\n {long} \nend", f"{half}\n\n{other}\nend", long, signs, f"{half}\nx", other,
+             f"{other}\n{other}", f"{long} more\n{long}"]
+    rows = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.text for r in sorted(rows)] == [*texts[:3], "new\nend", "end", "", "", *texts[7:10], f"{long} more"]
+
+
 @pytest.mark.parametrize("crowd", [1, 5, 4096])
 def test_repeated_strings(docs, texts, crowd):
     # One made-up letter filled in differently gives the text around its gaps many versions.
