@@ -203,7 +203,7 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     def pieces(batch: pa.RecordBatch, crowded: bool) -> Iterator[tuple]:
-        for text, parts in zip(_bytes(batch.column("text")), batch.column("parts").to_pylist()):
+        for text, parts in zip(_bytes(batch.column("doc").field("text")), batch.column("parts").to_pylist()):
             for p in parts:
                 if p["crowded"] == crowded:
                     piece = p["doc"], p["row"], p["start"], p["windows"], text[p["start"]:p["start"] + p["windows"] + LENGTH - 1]
@@ -391,11 +391,13 @@ def remove_repeated_strings(docs: DataFrame, crowd: int = 4096) -> DataFrame:
 
     Every byte covered by 100 bytes that also start earlier, in a smaller doc_id or before in the
     same text, is removed. A null text counts as empty. Rows with a null doc_id come first and
-    rows with equal ids follow the order of `docs`, which has to be a stored table or otherwise
-    give the same rows in the same order on every read. `crowd` is how many different stretches with
+    rows with equal ids follow the order of `docs`. `crowd` is how many different stretches with
     one anchor are sorted in one task; it does not change the result.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    # Stored with their numbers: another read of `docs` may be split, and so numbered, differently.
+    # Both joins below take the same rows and columns of it, so the texts are shuffled once.
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")),
+                   "numbered-texts").filter("row IS NOT NULL")
     earliest = F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(-(1 << 63)))
     found = texts.select("row", earliest.alias("doc"), "doc.text").mapInArrow(
         _find, "anchor long, content long, doc long, row long, start long, windows short, settled boolean")
@@ -404,7 +406,7 @@ def remove_repeated_strings(docs: DataFrame, crowd: int = 4096) -> DataFrame:
     # Lists per text are bounded by the text itself.
     differing = known.filter("NOT gone").groupBy("row").agg(
         F.collect_list(F.struct("anchor", "doc", "row", "start", "windows", "crowded")).alias("parts"))
-    fetched = texts.select("row", "doc.text").join(differing, "row").select("text", "parts").mapInArrow(
+    fetched = texts.join(differing, "row").select("doc", "parts").mapInArrow(
         _fetch, "anchor long, doc long, row long, start long, windows short, text binary, single boolean")
     parts = _in_order(fetched, "row long, start long, end long", _compare, "single", "anchor", "doc", "row", "start")
     whole = known.filter("gone").select("row", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))

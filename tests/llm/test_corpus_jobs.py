@@ -177,6 +177,21 @@ def test_repeated_strings(docs, texts, crowd):
     assert {r.doc.doc_id: bytes(r.kept) for r in substrings.remove_repeated_strings(docs, crowd).collect()} == want
 
 
+def test_repeated_strings_when_files_are_split_differently_later(spark, tmp_path):
+    r = random.Random(8)
+    texts = [" ".join(str(r.random()) for _ in range(r.randint(10, 40))) for _ in range(12)]
+    texts += texts[3:6]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8, "doc_id").write.parquet(f"{tmp_path}/docs")
+    cut = substrings.remove_repeated_strings(spark.read.parquet(f"{tmp_path}/docs"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+        kept = {row.doc.doc_id: bytes(row.kept).decode() for row in cut.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert kept == dict(enumerate(texts[:12] + [""] * 3))
+
+
 @pytest.mark.parametrize("crowd", [1, 2, 6, 100])
 def test_stretches_are_settled_alike_in_batches_of_any_size(crowd):
     r = random.Random(3)
