@@ -11,6 +11,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from regsnap.llm import (bpe, fragments, lines, packing, simhash, substrings, token_counts, token_files, toxicity,
                          vector_duplicates, vector_search)
 from regsnap.llm.storage import new_folder
@@ -131,6 +132,13 @@ def test_simhash_groups(docs, texts):
     assert {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()} == want
 
 
+def test_near_copies_go_by_text_where_ids_are_shared_or_missing(spark):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(30)) for w in "abc")
+    docs = spark.createDataFrame([(None, a), (None, c), (2, a), (1, b), (1, a), (None, c)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(a, 1), (b, 1), (c, None)]
+
+
 def test_every_pair_within_the_radius_agrees_under_a_mask():
     masks = simhash.covering_masks(2)
     assert all(any(not m & (1 << a | 1 << b) for m in masks) for a in range(64) for b in range(64))
