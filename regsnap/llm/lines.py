@@ -2,8 +2,8 @@
 
 From every `run` consecutive lines the smallest line hash is kept as a fingerprint, so any repeated
 run of that length has a fingerprint in common with its first occurrence. Where a fingerprint
-occurs at several positions, the match is extended to the lines on both sides, and every run that
-has occurred before is deleted. Longer repeats are covered by the runs inside them. A shorter run
+occurs at several positions, the runs around it are compared by the hashes of all their lines, and
+every run that has occurred before is deleted. Longer repeats are covered by the runs inside them. A shorter run
 counts too if it holds many words, such as a passage in one long line; every such run has a
 fingerprint of its own.
 """
