@@ -1,11 +1,12 @@
 """Collocations: phrases of two to four words that occur more often than their parts suggest.
 
-Counting every word run by its text would shuffle many times the corpus, and most runs are rare.
-So runs are first counted by fingerprint. Prefix polynomials over the word hashes give the
-fingerprints of all runs of a text at once; each task adds up equal ones before the shuffle. A run
-can be frequent only if all shorter runs in it are, so each pass leaves out those with a rare part.
-In the end the runs whose fingerprints are frequent are read from the text where they occur and
-counted by what they say: two phrases with one fingerprint stay apart, and every count is exact.
+Shuffling every word run by its text would take many times the corpus, and most runs are rare. So runs
+are counted by fingerprint: prefix polynomials over the word hashes give the fingerprints of all
+runs of a text at once, and each task adds up equal ones before the shuffle. A run can be frequent
+only if all shorter runs in it are, so each pass leaves out those with a rare part. With each count
+goes a pointer to one document that holds the run; only frequent runs are then read from there.
+At last every occurrence is checked against that text by a second hash. Whatever shares the
+fingerprint of a frequent phrase but reads differently is counted by its own text.
 """
 
 from __future__ import annotations
@@ -17,41 +18,43 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from regsnap.llm.key_filter import KeyFilter
 from regsnap.llm.storage import stored, table
-from regsnap.llm.words import Words, run_hashes, words
+from regsnap.llm.words import Words, mix, run_hashes, words
 
 LONGEST = 4
 BREAKS = b".,;:!?\n\v\f\r"
 HELD_RUNS, HELD_PHRASES = 4 << 20, 250_000
 
 
-def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, Words]]:
-    """The words of each language's texts."""
-    texts: dict[str, list[bytes]] = {}
-    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-        texts.setdefault(lang, []).append((text or "").encode().lower())
-    for lang, some in texts.items():
-        for part in words(some, LONGEST - 1, BREAKS):
-            yield lang, part
-
-
 class Runs:
-    """Runs of `size` words that lie within one piece of text, by the number of their first word."""
+    """The word runs of one language in a part of its texts, by the number of their first word."""
+
+    def __init__(self, lang: str, part: Words, documents: np.ndarray, bits: int):
+        self.seed, self.part, self.documents = np.uint64(xxh64_intdigest(lang)), part, documents
+        self.mask = np.uint64((1 << bits) - 1)
 
-    def __init__(self, lang: str, part: Words):
-        self.seed, self.part = np.uint64(xxh64_intdigest(lang)), part
+    def _all(self, values: np.ndarray, size: int) -> np.ndarray:
+        first = np.arange(max(len(values) - size + 1, 0))
+        return run_hashes(values, first, first + size)
 
     def marks(self, size: int) -> np.ndarray:
-        """Fingerprints of the runs from each word; those that don't fit into a piece mean nothing."""
-        first = np.arange(max(len(self.part.mark) - size + 1, 0))
-        return run_hashes(self.part.mark, first, first + size) ^ self.seed
+        """Fingerprints of the runs from each word, different for each size; those that don't fit into
+        a piece of text mean nothing."""
+        return mix((self._all(self.part.mark, size) ^ self.seed) & self.mask) & ~np.uint64(3) | np.uint64(size - 1)
+
+    def checks(self, size: int) -> np.ndarray:
+        return self._all(self.part.checks(), size)
+
+    def places(self, first: np.ndarray) -> np.ndarray:
+        """Pointers to the documents that hold these words."""
+        return self.documents[self.part.text[first]]
 
     def first(self, size: int, known: KeyFilter | None, part_size: int) -> np.ndarray:
-        """First words of the runs that were not seen in the chunk before and whose parts of
-        `part_size` words are all known."""
+        """First words of the runs within one piece of text that were not seen in the chunk before
+        and whose parts of `part_size` words are all known."""
         n = max(len(self.part.mark) - size + 1, 0)
         fits = self.part.piece[:n] == self.part.piece[size - 1:size - 1 + n]
         fits[:max(self.part.seen - size + 1, 0)] = False
@@ -62,21 +65,36 @@ class Runs:
         return np.flatnonzero(fits)
 
 
-def _fingerprints(sizes: tuple[int, ...], known, part_size: int):
-    """Counts of the fingerprints of the runs of these sizes whose parts are all known."""
-    def counted(marks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        mark, n = np.unique(np.concatenate(marks), return_counts=True)
-        for at in range(0, len(mark), 1 << 16):
-            yield pa.record_batch([pa.array(mark[at:at + (1 << 16)].view(np.int64)), pa.array(n[at:at + (1 << 16)])], names=["mark", "n"])
+def _by_language(batch: pa.RecordBatch, bits: int) -> Iterator[tuple[str, Runs]]:
+    texts: dict[str, list[bytes]] = {}
+    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+        texts.setdefault(lang, []).append((text or "").encode().lower())
+    for lang, some in texts.items():
+        documents = np.array([xxh32_intdigest(t) for t in some], np.uint64)
+        for part in words(some, LONGEST - 1, BREAKS):
+            yield lang, Runs(lang, part, documents, bits)
+
+
+def _fingerprints(sizes: tuple[int, ...], known, part_size: int, bits: int):
+    """Counts of the fingerprints of the runs of these sizes whose parts are all known, each with a
+    pointer to a document."""
+    def counted(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        mark, place = (np.concatenate(x) for x in zip(*held))
+        order = np.argsort(mark)
+        mark = mark[order]
+        first = np.flatnonzero(np.concatenate([[True], mark[1:] != mark[:-1]]))
+        columns = mark[first].view(np.int64), np.diff(np.append(first, len(mark))), place[order[first]].astype(np.int64)
+        for at in range(0, len(first), 1 << 16):
+            yield pa.record_batch([pa.array(c[at:at + (1 << 16)]) for c in columns], names=["mark", "n", "place"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
         for batch in batches:
-            for lang, part in _by_language(batch):
-                runs = Runs(lang, part)
+            for _, runs in _by_language(batch, bits):
                 for size in sizes:
-                    held.append(runs.marks(size)[runs.first(size, known and known.value, part_size)])
-                    total += len(held[-1])
+                    first = runs.first(size, known and known.value, part_size)
+                    held.append((runs.marks(size)[first], runs.places(first)))
+                    total += len(first)
                 if total > HELD_RUNS:
                     yield from counted(held)
                     held, total = [], 0
@@ -85,24 +103,38 @@ def _fingerprints(sizes: tuple[int, ...], known, part_size: int):
     return run
 
 
-def _spelled(known):
-    """Counts by text of all known runs, and of all words under an empty phrase."""
+def _spread(place: np.ndarray) -> np.ndarray:
+    return place << np.uint64(32) ^ place
+
+
+def _read(passes: list[tuple], known, wanted, bits: int, strangers: bool):
+    """Texts of the runs that `passes` counted and whose fingerprints are known: those in the documents that `wanted` points to, or else
+    the `strangers` among them, whose check `wanted` doesn't hold. The first also gives the
+    number of all words, without a fingerprint."""
+    names = {"mark": pa.int64(), "check": pa.int64(), "lang": pa.string(), "phrase": pa.binary(), "n": pa.int64()}
+
     def sent(counts: Counter) -> pa.RecordBatch:
-        langs, phrases = zip(*counts)
-        return pa.record_batch([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())],
-                               names=["lang", "phrase", "n"])
+        columns = [*zip(*counts), list(counts.values())]
+        batch = pa.record_batch([pa.array(c, k) for c, k in zip(columns, names.values())], names=list(names))
+        return batch.set_column(3, "phrase", batch.column("phrase").cast(pa.string()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for lang, part in _by_language(batch):
-                runs = Runs(lang, part)
-                counts[lang, b""] += len(part.mark) - part.seen
-                for size in range(1, LONGEST + 1):
-                    first = runs.first(size, known.value, min(size, 2))
+            for lang, runs in _by_language(batch, bits):
+                part = runs.part
+                if not strangers:
+                    counts[None, None, lang, b""] += len(part.mark) - part.seen
+                for size, parts, part_size in passes:
+                    first = runs.first(size, parts and parts.value, part_size)
                     mark = runs.marks(size)[first]
-                    keep = known.value.has(mark)
-                    _count_phrases(counts, lang, part, size, first[keep], mark[keep])
+                    at = np.flatnonzero(known.value.has(mark))
+                    first, mark = first[at], mark[at]
+                    check = runs.checks(size)[first]
+                    hit = wanted.value.has(mark ^ (check if strangers else _spread(runs.places(first)))) != strangers
+                    for a, m, c in zip(first[hit].tolist(), mark[hit].view(np.int64).tolist(), check[hit].view(np.int64).tolist()):
+                        text = b" ".join(part.data[i:j] for i, j in zip(part.start[a:a + size].tolist(), part.end[a:a + size].tolist()))
+                        counts[m, c, lang, text] += 1
                 if len(counts) > HELD_PHRASES:
                     yield sent(counts)
                     counts = Counter()
@@ -111,51 +143,37 @@ def _spelled(known):
     return run
 
 
-def _count_phrases(counts: Counter, lang: str, part: Words, size: int, first: np.ndarray, mark: np.ndarray) -> None:
-    """Add up runs with equal fingerprints. One of each is read; the others must have the same bytes."""
-    order = np.argsort(mark, kind="stable")
-    first, mark = first[order], mark[order]
-    begins = np.flatnonzero(np.concatenate([[True], mark[1:] != mark[:-1]])) if len(mark) else np.zeros(0, np.int64)
-    sizes = np.diff(np.append(begins, len(mark)))
-    model = np.repeat(first[begins], sizes)
-    same = np.ones(len(first), bool)
-    data = np.frombuffer(part.data, np.uint8)
-    for i in range(size):
-        own, of = first + i, model + i
-        length = part.end[own] - part.start[own]
-        same &= length == part.end[of] - part.start[of]
-        at = np.flatnonzero(same)
-        if len(at):
-            skip = np.cumsum(length[at]) - length[at]
-            place = np.arange(length[at].sum()) - np.repeat(skip, length[at])
-            equal = data[np.repeat(part.start[own[at]], length[at]) + place] == data[np.repeat(part.start[of[at]], length[at]) + place]
-            same[at] &= np.logical_and.reduceat(equal, skip)
-
-    def text(at: int) -> bytes:
-        return b" ".join(part.data[a:b] for a, b in zip(part.start[at:at + size].tolist(), part.end[at:at + size].tolist()))
-
-    for at, n in zip(first[begins].tolist(), np.add.reduceat(same, begins, dtype=np.int64).tolist() if len(begins) else []):
-        counts[lang, text(at)] += n
-    for at in first[~same].tolist():
-        counts[lang, text(at)] += 1
-
-
-def frequent_phrases(docs: DataFrame, least: int = 30) -> DataFrame:
-    """docs(text, lang) -> lang, phrase, f: exact counts of all runs of one to four words that occur
+def frequent_phrases(docs: DataFrame, least: int = 30, bits: int = 64) -> DataFrame:
+    """docs(text, lang) -> lang, phrase, f: counts of all runs of one to four words that occur
     `least` times or more in a language, and of all its words under the phrase ''.
 
     A-Z count as a-z. Words are what spaces and tabs separate, and no phrase goes across one of
     .,;:!? or a line end. A null language is `und`, a null text is empty. Other columns are ignored.
+    Fingerprints have `bits` bits; fewer mean more phrases to tell apart, not other counts.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    known, seen = KeyFilter(), None
+    known, seen, frequent, passes = KeyFilter(), None, [], []
     for sizes, part_size in (((1,), 1), ((2,), 1), ((3, 4), 2)):
-        found = texts.mapInArrow(_fingerprints(sizes, seen, part_size), "mark long, n long")
-        known.add(found.groupBy("mark").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("mark"))
+        passes += [(size, seen, part_size) for size in sizes]
+        found = texts.mapInArrow(_fingerprints(sizes, seen, part_size, bits), "mark long, n long, place long")
+        frequent.append(stored(found.groupBy("mark").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
+                               .filter(F.col("n") >= least), "frequent-fingerprints"))
+        known.add(frequent[-1].select("mark"))
         seen = spark.sparkContext.broadcast(known)
-    counts = texts.mapInArrow(_spelled(seen), "lang string, phrase string, n long")
-    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).filter((F.col("f") >= least) | (F.col("phrase") == ""))
+    counts = frequent[0].union(frequent[1]).union(frequent[2])
+    spread = F.col("mark").bitwiseXOR(F.shiftleft("place", 32)).bitwiseXOR(F.col("place"))
+    schema = "mark long, check long, lang string, phrase string, n long"
+    pointers = spark.sparkContext.broadcast(KeyFilter().add(counts.select(spread)))
+    read = stored(texts.mapInArrow(_read(passes, seen, pointers, bits, False), schema), "phrases-read")
+    spelled = stored(read.filter("mark IS NOT NULL").groupBy("mark").agg(F.min(F.struct("lang", "phrase", "check")).alias("of"))
+                     .join(counts.select("mark", "n"), "mark").select("mark", "of.*", "n"), "phrases-spelled")
+    checked = spark.sparkContext.broadcast(KeyFilter().add(spelled.select(F.col("mark").bitwiseXOR(F.col("check")))))
+    others = stored(texts.mapInArrow(_read(passes, seen, checked, bits, True), schema).groupBy("mark", "lang", "phrase").agg(F.sum("n").alias("n")), "other-phrases")
+    taken = others.groupBy("mark").agg(F.sum("n").alias("taken"))
+    exact = spelled.join(taken, "mark", "left").select("lang", "phrase", (F.col("n") - F.coalesce("taken", F.lit(0))).alias("f"))
+    totals = read.filter("mark IS NULL").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
+    return exact.union(others.select("lang", "phrase", "n")).filter(F.col("f") >= least).union(totals)
 
 
 def collocations(docs: DataFrame, least: int = 30, share: int = 80, top: int = 2000) -> DataFrame:

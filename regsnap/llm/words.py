@@ -42,6 +42,9 @@ def run_hashes(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.nda
     return mix((sums[end] - sums[first]) * inverse[first] + (end - first).astype(np.uint64))
 
 
+# Another number for each byte.
+_OTHER = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+
 @dataclass
 class Words:
     """Words of one part of the texts: where they begin and end in `data`, their hashes, the text
@@ -57,6 +60,14 @@ class Words:
     piece: np.ndarray
     seen: int
 
+    def checks(self) -> np.ndarray:
+        """Hashes of the words that have nothing in common with `mark`."""
+        if not len(self.start):
+            return self.mark
+        first = int(self.start[0])
+        part = np.frombuffer(self.data, np.uint8, int(self.end[-1]) - first, first)
+        return run_hashes(_OTHER[part], self.start - first, self.end - first)
+
 
 def words(texts: list[bytes], overlap: int, breaks: bytes = b"") -> Iterator[Words]:
     """The texts' words (what blanks and `breaks` separate) in chunks of about a megabyte. Each

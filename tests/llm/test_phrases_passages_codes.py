@@ -70,11 +70,11 @@ def test_collocations(spark):
     assert len(got) > 60
 
 
-def test_phrases_with_one_fingerprint_stay_apart():
-    part = next(words.words([b"ab cd ab cd ab ce abc d"], 3))
-    counts = Counter()
-    phrases._count_phrases(counts, "en", part, 2, np.array([0, 2, 4, 6]), np.zeros(4, np.uint64))
-    assert counts == {("en", b"ab cd"): 2, ("en", b"ab ce"): 1, ("en", b"abc d"): 1}
+def test_phrases_with_one_fingerprint_stay_apart(spark):
+    docs = table_of(spark, made_up_texts())
+    want = {tuple(r) for r in phrases.frequent_phrases(docs, 5).collect()}
+    # Ten bits: about every phrase shares its fingerprint with others.
+    assert {tuple(r) for r in phrases.frequent_phrases(docs, 5, bits=10).collect()} == want and len(want) > 700
 
 
 @pytest.mark.parametrize("length", [2, 3, 5, 8])
