@@ -25,6 +25,33 @@ class Backfill(NamedTuple):
     rejected: DataFrame
 
 
+FETCH = ["fetch", "archive_id", "release_date", "archive", "fetched_at"]
+
+
+def archive_files(archives: DataFrame) -> DataFrame:
+    """Every file in every fetched archive: the fetch, its base name as `member`, whether it is register
+    input (`is_file`), whether it unpacked (`intact`), and the content of register input."""
+    members = expand_archives(archives.withColumn("fetch", F.monotonically_increasing_id()).select(*FETCH, "content"))
+    is_file = F.coalesce(is_xml_member("member"), F.lit(False))
+    return members.select(
+        *FETCH, F.substring_index("member", "/", -1).alias("member"), is_file.alias("is_file"),
+        F.col("content").isNotNull().alias("intact"), F.when(is_file, F.col("content")).alias("content"))
+
+
+def fetch_results(files: DataFrame) -> DataFrame:
+    """Per fetch, why its archive can't be used (NULL if it can)."""
+    opened = F.bool_and(F.col("intact") | F.col("member").isNotNull())
+    return files.groupBy(*FETCH).agg(
+        F.when(~opened, "not_a_complete_zip").when(~F.bool_and("intact"), "damaged_member").alias("reason"))
+
+
+def counted_files(files: DataFrame) -> DataFrame:
+    """The register files of the archives that count: the latest usable fetch of each."""
+    latest = (fetch_results(files).filter("reason IS NULL").groupBy("release_date", "archive")
+              .agg(F.max(F.struct("fetched_at", "archive_id", "fetch")).alias("last")).select("last.fetch"))
+    return files.filter("is_file").join(latest, "fetch", "left_semi")
+
+
 def backfill(archives: DataFrame, root: str, name: str) -> Backfill:
     """archives(archive_id, release_date, archive, fetched_at, content) -> register rows, unreadable
     archives and rejected files, each with its reason.
@@ -34,21 +61,9 @@ def backfill(archives: DataFrame, root: str, name: str) -> Backfill:
     is complete.
     """
     spark = archives.sparkSession
-    fetch = ["fetch", "archive_id", "release_date", "archive", "fetched_at"]
-    members = expand_archives(archives.withColumn("fetch", F.monotonically_increasing_id()).select(*fetch, "content"))
-    is_file = F.coalesce(is_xml_member("member"), F.lit(False))
-    files = members.select(
-        *fetch, F.substring_index("member", "/", -1).alias("member"), is_file.alias("is_file"),
-        F.col("content").isNotNull().alias("intact"), F.when(is_file, F.col("content")).alias("content"))
     # Every member is unpacked and parsed once, before it is known which archives count.
-    parsed = checkpoint_df(X.validate_members(X.parse_members(files)))
-
-    opened = F.bool_and(F.col("intact") | F.col("member").isNotNull())
-    fetches = parsed.groupBy(*fetch).agg(
-        F.when(~opened, "not_a_complete_zip").when(~F.bool_and("intact"), "damaged_member").alias("reason"))
-    latest = (fetches.filter("reason IS NULL").groupBy("release_date", "archive")
-              .agg(F.max(F.struct("fetched_at", "archive_id", "fetch")).alias("last")).select("last.fetch"))
-    chosen = parsed.filter("is_file").join(latest, "fetch", "left_semi")
+    parsed = checkpoint_df(X.validate_members(X.parse_members(archive_files(archives))))
+    fetches, chosen = fetch_results(parsed), counted_files(parsed)
 
     load = new_load()
     table, folder = f"{name}_{load}", f"{root}/{load}"

@@ -57,7 +57,7 @@ def release_list(df: DataFrame) -> list[_dt.date]:
 
 
 # Part of what a stored release is compared with: raise it when the parse gives other rows.
-PARSE_VERSION = 2
+PARSE_VERSION = 3
 
 SNAPSHOT_SCHEMA = ("inn_ip string, inn_ul string, included_raw string, category int, source_file string, "
                    "file_id string, release_date date")

@@ -1,16 +1,21 @@
-"""Flattening register XML files with Spark's XML reader.
+"""Flattening register XML files: one landed member is one row, and so is its parse.
 
-One landed member is one row; its bytes are decoded by the XML declaration and parsed with
-`from_xml` using the file's root as the row, so only records directly under the root count and a
-truncated or otherwise malformed file is caught as corrupt instead of silently losing records.
-All checks are array expressions on that row: validation needs no shuffle.
+A file is read whole by an XML parser, so only records directly under the root count, and a truncated
+or otherwise malformed file is caught instead of silently losing records. All checks are array
+expressions on that row: validation needs no shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
+
+from regsnap.sources.xml_reader import Element, read_records
 
 RECORD = "Документ"
 IP_CHILD = "ИПВклМСП"
@@ -25,7 +30,6 @@ PERSON_NAMES = ["_Фамилия", "_Имя", "_Отчество"]
 DATE_ATTR = "_ДатаВклМСП"
 CATEGORY_ATTR = "_КатСубМСП"
 FILE_ID_ATTR = "_ИдФайл"
-CORRUPT = "_corrupt_record"
 
 # Column widths of the register table: INN up to 20 characters, inclusion date up to 10.
 MAX_INN_CHARS = 20
@@ -40,8 +44,7 @@ def _children(attrs: list[str]) -> T.ArrayType:
     return T.ArrayType(T.StructType([T.StructField(a, T.StringType()) for a in attrs]))
 
 
-# Read schema: every attribute as text (a typed attribute that fails to convert would fail the
-# job), every child as an array so the first occurrence is kept.
+# What is kept of a file: every attribute as text, every child as an array in document order.
 RECORD_SCHEMA = T.StructType([
     T.StructField(DATE_ATTR, T.StringType()),
     T.StructField(CATEGORY_ATTR, T.StringType()),
@@ -53,50 +56,10 @@ RECORD_SCHEMA = T.StructType([
 FILE_SCHEMA = T.StructType([
     T.StructField(FILE_ID_ATTR, T.StringType()),
     T.StructField(RECORD, T.ArrayType(RECORD_SCHEMA)),
-    T.StructField(CORRUPT, T.StringType()),
 ])
-XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "ignoreSurroundingSpaces": "false",
-    "attributePrefix": "_",
-}
-
-
-def _single_byte_table(codec: str) -> tuple[str, str, str]:
-    """Characters U+0080..U+00FF, what the same bytes mean in a single-byte code page, and the
-    bytes the code page leaves undefined (they map to themselves and are flagged by the caller)."""
-    src, dst, undefined = [], [], []
-    for b in range(0x80, 0x100):
-        src.append(chr(b))
-        try:
-            dst.append(bytes([b]).decode(codec))
-        except UnicodeDecodeError:
-            dst.append(chr(b))
-            undefined.append(chr(b))
-    return "".join(src), "".join(dst), "".join(undefined)
-
-
-UTF8_NAMES = ["utf-8", "utf8"]
-UTF16_NAMES = ["utf-16", "utf16", "utf-16le", "utf-16be"]
-# Single-byte code pages and the names that declarations use for them.
-CODE_PAGES = {
-    "cp1251": ["windows-1251", "cp1251", "cp-1251", "win-1251"],
-    "koi8-r": ["koi8-r", "koi8r"],
-    "iso8859-5": ["iso-8859-5", "iso8859-5"],
-    "cp866": ["cp866", "ibm866", "cp-866", "866"],
-}
-LATIN1_NAMES = ["iso-8859-1", "latin-1", "latin1", "iso8859-1"]
-ASCII_NAMES = ["us-ascii", "ascii"]
 
-_DECL_RE = r"""^(?:\x{EF}\x{BB}\x{BF}|\x{FF}\x{FE}|\x{FE}\x{FF})?<\?xml[^>]*?encoding\s*=\s*["']([^"']*)["']"""
 
-
-# Latin-1 views of UTF-16 bytes without a lone surrogate, which would stop the decoder.
-_UTF16_RE = {
-    "LE": r"(?s)^(?:.[^\x{D8}-\x{DF}]|.[\x{D8}-\x{DB}].[\x{DC}-\x{DF}])*+$",
-    "BE": r"(?s)^(?:[^\x{D8}-\x{DF}].|[\x{D8}-\x{DB}].[\x{DC}-\x{DF}].)*+$",
-}
+_DECL_RE = r"""^(?:\x{EF}\x{BB}\x{BF}|\x{FF}\x{FE}|\x{FE}\x{FF})?<\?xml[^>]*?encoding\s*=\s*["']([^"']*)["']"""
 
 
 def has_bom(content: Column) -> Column:
@@ -119,54 +82,49 @@ def declared_encoding(content: Column) -> Column:
     return F.when(enc != "", F.lower(enc))
 
 
-def decode_xml(content: Column) -> Column:
-    """File bytes as text, by the declared encoding (UTF-8 without one); a UTF-8 byte-order
-    mark is dropped. NULL when the bytes do not decode or the encoding is unsupported."""
-    order = _utf16_order(content)
-    enc = F.coalesce(declared_encoding(content), F.when(order.isNotNull(), "utf-16"), F.lit("utf-8"))
-    latin = F.decode(content, "ISO-8859-1")
-    text = F.when(enc.isin(*UTF8_NAMES) & F.is_valid_utf8(content), F.regexp_replace(content.cast("string"), "^\ufeff", ""))
-    for codec, names in CODE_PAGES.items():
-        given, meant, undefined = _single_byte_table(codec)
-        defined = ~latin.rlike(f"[{undefined}]") if undefined else F.lit(True)
-        text = text.when(enc.isin(*names) & defined, F.translate(latin, given, meant))
-    for name, pairs in _UTF16_RE.items():
-        text = text.when(enc.isin(*UTF16_NAMES) & (order == name) & latin.rlike(pairs),
-                         F.regexp_replace(F.decode(content, f"UTF-16{name}"), "^\ufeff", ""))
-    return (text.when(enc.isin(*LATIN1_NAMES), latin)
-            .when(enc.isin(*ASCII_NAMES) & ~latin.rlike(r"[^\x{00}-\x{7F}]"), latin))
-
-
-# What may stand before and after the root element: white space, comments and processing
-# instructions; before it also one document type declaration.
-_MISC = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
-_PROLOG = rf"(?s)^{_MISC}(?:<!DOCTYPE[^\[>]*(?:\[[^\]]*\]\s*)?>)?{_MISC}"
-
-
-def _one_root(text: Column) -> Column:
-    """The text holds one root element and nothing but comments, processing instructions and
-    white space after it: the XML reader stops after the first root and does not look further."""
-    body = F.regexp_replace(text, _PROLOG, "")
-    root = F.regexp_extract(body, r"^<([^\s/>!?]+)", 1)
-    # Register files never nest the root's name, so its first end tag ends the document.
-    parts = F.split(body, F.concat(F.lit(r"</\Q"), root, F.lit(r"\E\s*>")))
-    after = F.try_element_at(parts, F.lit(2))
-    empty = body.rlike(rf"(?s)^<[^<>]*/>{_MISC}$")
-    return (root != "") & (((F.size(parts) == 2) & after.rlike(rf"(?s)^{_MISC}$")) | empty)
-
-
-def parse_members(members: DataFrame) -> DataFrame:
-    """Parse each member's bytes: adds `n_bytes`, `parsed` (struct of FILE_SCHEMA, NULL when
-    the file is empty or cannot be read) and `readable`."""
-    text = decode_xml(F.col("content"))
-    with_text = members.withColumn("n_bytes", F.octet_length("content").cast("bigint")).withColumn("_text", text)
-    parsed = F.from_xml(F.col("_text"), FILE_SCHEMA, XML_OPTIONS)
-    out = with_text.withColumn("_parsed", F.when(F.col("n_bytes") > 0, parsed))
-    readable = ((F.col("n_bytes") > 0) & F.col("_text").isNotNull() & F.col(f"_parsed.{CORRUPT}").isNull()
-                & _one_root(F.col("_text")))
-    return (out.withColumn("readable", F.coalesce(readable, F.lit(False)))
-            .withColumn("parsed", F.when(F.col("readable"), F.col("_parsed")))
-            .drop("_text", "_parsed", "content"))
+def _texts(element: Element, names: list[str]) -> dict[str, str | None]:
+    return {n: element.attributes.get(n[1:]) for n in names}
+
+
+def _row(record: Element) -> dict:
+    """A record as RECORD_SCHEMA has it."""
+    def children(of: Element, name: str, attributes: list[str]) -> list[dict]:
+        return [_texts(c, attributes) for c in of.children if c.name == name]
+
+    people = [c for c in record.children if c.name == IP_CHILD]
+    return _texts(record, [DATE_ATTR, CATEGORY_ATTR]) | {
+        IP_CHILD: [_texts(p, [IP_INN]) | {PERSON_CHILD: children(p, PERSON_CHILD, PERSON_NAMES)} for p in people],
+        ORG_CHILD: children(record, ORG_CHILD, [ORG_INN, ORG_NAME]), REGION_CHILD: children(record, REGION_CHILD, [REGION_CODE])}
+
+
+def _parse(damaged: bool):
+    kind = to_arrow_type(FILE_SCHEMA)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, readable, parsed = [], [], []
+            for content in batch.column("content").to_pylist():
+                whole, root, records = read_records(content or b"", RECORD)
+                sizes.append(None if content is None else len(content))
+                readable.append(whole)
+                parsed.append({FILE_ID_ATTR: root and root.attributes.get(FILE_ID_ATTR[1:]), RECORD: [_row(r) for r in records]}
+                              if whole or damaged else None)
+            out = batch.drop_columns(["content"])
+            for name, column in (("n_bytes", pa.array(sizes, pa.int64())), ("readable", pa.array(readable, pa.bool_())),
+                                 ("parsed", pa.array(parsed, kind))):
+                out = out.append_column(name, column)
+            yield out
+    return run
+
+
+def parse_members(members: DataFrame, damaged: bool = False) -> DataFrame:
+    """Parse each member's bytes: `content` gives way to `n_bytes`, `readable` (well-formed) and
+    `parsed` (FILE_SCHEMA; NULL unless readable). With `damaged`, `parsed` also has what an unreadable
+    file holds before its first error."""
+    keys = members.drop("content")
+    schema = T.StructType([*keys.schema.fields, T.StructField("n_bytes", T.LongType()), T.StructField("readable", T.BooleanType()),
+                           T.StructField("parsed", FILE_SCHEMA)])
+    return members.select(*keys.columns, "content").mapInArrow(_parse(damaged), schema)
 
 
 def _first(arr: Column, field: str) -> Column:
@@ -203,15 +161,13 @@ def validate_members(parsed_members: DataFrame) -> DataFrame:
     return parsed_members.withColumn("n_records", n_records.cast("int")).withColumn("reason", reason)
 
 
-def records(validated: DataFrame, accepted_only: bool = False) -> DataFrame:
+def records(validated: DataFrame, accepted_only: bool = False, damaged: bool = False) -> DataFrame:
     """One row per record directly under the root of each readable file (posexplode keeps
-    document order as a 1-based `position`). Carries the member columns alongside.
-
-    Files are selected inside the generator (NULL arrays yield no rows) rather than with a
-    filter: a filter would be pushed below the parse and re-run `from_xml` once per predicate.
+    document order as a 1-based `position`), with the first rule it breaks as `problem`. Carries the
+    member columns alongside. With `damaged`, also what was read of unreadable files.
     """
     keep = [c for c in validated.columns if c not in ("parsed",)]
-    take = F.col("readable")
+    take = F.lit(True) if damaged else F.col("readable")
     if accepted_only:
         take = take & F.col("reason").isNull()
     exploded = validated.select(*keep, F.col(f"parsed.{FILE_ID_ATTR}").alias("file_id"),
@@ -229,6 +185,7 @@ def records(validated: DataFrame, accepted_only: bool = False) -> DataFrame:
         _first(d[ORG_CHILD], ORG_NAME).alias("org_name"),
         _first(d[REGION_CHILD], REGION_CODE).alias("region_code"),
         F.concat_ws(" ", *[_first(_first(d[IP_CHILD], PERSON_CHILD), n) for n in PERSON_NAMES]).alias("ip_name"),
+        record_reason(d).alias("problem"),
     )
 
 
@@ -241,34 +198,7 @@ def snapshot_rows(accepted_records: DataFrame, extra: tuple[str, ...] = ()) -> D
         F.when(F.col("n_ip") > 0, F.col("inn_ip")).otherwise(F.lit("")).alias("inn_ip"),
         F.when(F.col("n_org") > 0, F.col("inn_ul")).otherwise(F.lit("")).alias("inn_ul"),
         "included_raw",
-        F.trim(F.col("category_raw")).cast("int").alias("category"),
+        F.trim(F.col("category_raw")).try_cast("int").alias("category"),
         F.col("member").alias("source_file"),
         "file_id",
     )
-
-
-# Attribute mapping of the register record: output column -> (path inside a record, type).
-# Paths name a record attribute, or a child and its attribute ("child/attr": first child).
-REGISTER_MAPPING = {
-    "inn_ip": (f"{IP_CHILD}/{IP_INN}", "string"),
-    "inn_ul": (f"{ORG_CHILD}/{ORG_INN}", "string"),
-    "included_raw": (DATE_ATTR, "string"),
-    "category": (CATEGORY_ATTR, "int"),
-}
-
-
-def shred(validated: DataFrame, mapping: dict[str, tuple[str, str]], accepted_only: bool = True) -> DataFrame:
-    """Flatten records with a declarative map of output column -> (path, type), copying the
-    root's file id and the member name to every row. Types are applied with try_cast, so a
-    value that does not convert becomes NULL instead of failing the job."""
-    take = F.col("readable") & (F.col("reason").isNull() if accepted_only else F.lit(True))
-    ex = validated.select("release_date", F.col("member").alias("source_file"),
-                          F.col(f"parsed.{FILE_ID_ATTR}").alias("file_id"),
-                          F.posexplode(F.when(take, F.col(f"parsed.{RECORD}"))).alias("_pos", "_d"))
-    cols = []
-    for name, (path, typ) in mapping.items():
-        parts = path.split("/")
-        value = F.col("_d")[parts[0]] if len(parts) == 1 else _first(F.col("_d")[parts[0]], parts[1])
-        cols.append(F.trim(value).try_cast(typ).alias(name) if typ != "string" else value.alias(name))
-    return ex.select("release_date", "source_file", "file_id", (F.col("_pos") + 1).cast("int").alias("position"),
-                     *cols)

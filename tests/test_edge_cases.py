@@ -178,13 +178,6 @@ def test_serial_date(spark):
     assert df.select(serial_to_date(F.col("x"))).first()[0] == dt.date(2022, 9, 2)
 
 
-def test_declarative_shred_matches_snapshot(spark):
-    from regsnap.sources import register_xml as X
-    snap, v = load(spark, [("a.xml", xml(doc(body=IP.format("111")), doc(body=ORG.format("222"))))])
-    got = X.shred(v, X.REGISTER_MAPPING).orderBy("position").collect()
-    assert [(r.inn_ip, r.inn_ul, r.category, r.file_id) for r in got] == [("111", None, 1, "F1"), (None, "222", 1, "F1")]
-
-
 def test_table_without_data_rows_is_missing_key(spark):
     pages = spark.createDataFrame([(1, page("<tr><th>№</th><th>a</th></tr>"))], "page_id bigint, html string") \
         .withColumn("fetched_at", F.current_timestamp())
