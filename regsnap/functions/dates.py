@@ -47,7 +47,7 @@ def expected_release_date(today) -> Column:
 def sheet_date(c) -> Column:
     """A spreadsheet date cell: a serial number, or d.M.yyyy text; anything else NULL."""
     text = _col(c)
-    numeric = text.rlike(r"^\s*[0-9]+(\.[0-9]+)?\s*$")
+    numeric = text.rlike(r"^\s*[0-9]+(\.[0-9]+)?\s*\z")
     return F.when(numeric, serial_to_date(F.trim(text))).otherwise(parse_dmy(text))
 
 
@@ -55,8 +55,8 @@ def date_text_form(c) -> Column:
     """How a date text is written: 'dd.MM.yyyy', 'short' (one-digit day or month),
     'no_such_day' (digits fit either form but name no real date) or 'other'."""
     text = _col(c)
-    full = text.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$")
-    short = text.rlike(r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$")
+    full = text.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z")
+    short = text.rlike(r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z")
     real = parse_dmy(text).isNotNull()
     return (F.when(full & real, "dd.MM.yyyy")
             .when(short & real, "short")

@@ -15,7 +15,7 @@ WEIGHTS_12 = [3, 7, 2, 4, 10, 3, 5, 9, 4, 6, 8]
 def _check_digit(inn: Column, weights: list[int]) -> Column:
     total = None
     for i, w in enumerate(weights):
-        term = F.substring(inn, i + 1, 1).cast("int") * F.lit(w)
+        term = F.substring(inn, i + 1, 1).try_cast("int") * F.lit(w)
         total = term if total is None else total + term
     return (total % 11) % 10
 
@@ -23,11 +23,11 @@ def _check_digit(inn: Column, weights: list[int]) -> Column:
 def inn_state(inn: Column) -> Column:
     """'bad_length', 'non_digit', 'bad_checksum' or 'ok', the first that applies."""
     n = F.length(inn)
-    digit = lambda pos: F.substring(inn, pos, 1).cast("int")
+    digit = lambda pos: F.substring(inn, pos, 1).try_cast("int")
     ok10 = _check_digit(inn, WEIGHTS_10) == digit(10)
     ok12 = (_check_digit(inn, WEIGHTS_11) == digit(11)) & (_check_digit(inn, WEIGHTS_12) == digit(12))
     return (F.when(~n.isin(10, 12), "bad_length")
-            .when(~inn.rlike("^[0-9]+$"), "non_digit")
+            .when(~inn.rlike(r"^[0-9]+\z"), "non_digit")
             .when((n == 10) & ~ok10, "bad_checksum")
             .when((n == 12) & ~ok12, "bad_checksum")
             .otherwise("ok"))
@@ -35,4 +35,4 @@ def inn_state(inn: Column) -> Column:
 
 def is_well_formed(inn: Column) -> Column:
     """Exactly 10 or 12 ASCII digits."""
-    return inn.rlike("^([0-9]{10}|[0-9]{12})$")
+    return inn.rlike(r"^([0-9]{10}|[0-9]{12})\z")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 WHITESPACE_CLASS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 # One entity at the start of a piece: decimal, hexadecimal or named.
-_ENTITY = r"^&(?:#([0-9]{1,7})|#[xX]([0-9a-fA-F]{1,6})|([A-Za-z][A-Za-z0-9]*));"
+_ENTITY = r"^&(?:#0*([0-9]{1,7})|#[xX]0*([0-9a-fA-F]{1,6})|([A-Za-z][A-Za-z0-9]*));"
 
 
 def strip_ws(c: Column) -> Column:
@@ -45,6 +45,6 @@ def html_unescape(c: Column) -> Column:
 
 def node_text(html: Column) -> Column:
     """Text of an HTML fragment: every text piece between tags, entity-decoded and stripped,
-    joined with no separator; NULL gives ''."""
-    pieces = F.split(html, r"<[^>]*>")
+    joined with no separator; comments are no text; NULL gives ''."""
+    pieces = F.split(html, r"(?s)<!--.*?-->|<[^>]*>")
     return F.coalesce(F.array_join(F.transform(pieces, lambda p: strip_ws(html_unescape(p))), ""), F.lit(""))

@@ -1,16 +1,17 @@
 """Checklist workbooks: sheet rows to checklist rows, and reconciliation with the history.
 
 A workbook's data runs from row 4 to the first row whose column 1 is empty or that is missing
-from the file. Rows are numbered, so that stop is found with one ordered pass per workbook
-(a workbook is bounded by the spreadsheet's row limit).
+from the file. That stop is the smallest row number that follows a filled row and is not filled
+itself, so no task has to put a workbook's rows in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regsnap.functions.dates import parse_dmy, sheet_date
+from regsnap.functions.joins import join_spread
 from regsnap.functions.text import trim_spaces
 
 SHEET = "Лист1"
@@ -36,14 +37,14 @@ def period_end(uploads: DataFrame) -> DataFrame:
 
 def sheet_data(sheet_rows: DataFrame, sheet: str = SHEET) -> DataFrame:
     """Rows of `sheet` (copies collapsed) with `taken` = part of the data block."""
-    rows = sheet_rows.filter(F.col("sheet") == sheet).dropDuplicates(["upload_id", "sheet", "row_no"])
-    w = Window.partitionBy("upload_id").orderBy("row_no")
-    body = rows.filter(F.col("row_no") >= FIRST_DATA_ROW)
-    ok = ~_empty(cell(COLUMNS["row_number"]))
-    # A row is taken when it and every row from 4 up to it are present and non-empty:
-    # the count of good rows so far then equals its distance from row 4.
-    good_so_far = F.sum(ok.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return body.withColumn("taken", ok & (good_so_far == F.col("row_no") - FIRST_DATA_ROW + 1))
+    body = (sheet_rows.filter((F.col("sheet") == sheet) & (F.col("row_no") >= FIRST_DATA_ROW))
+            .dropDuplicates(["upload_id", "sheet", "row_no"]))
+    filled = body.filter(~_empty(cell(COLUMNS["row_number"]))).select("upload_id", "row_no")
+    after = filled.select("upload_id", (F.col("row_no") + 1).alias("row_no"))
+    first = body.select("upload_id", F.lit(FIRST_DATA_ROW).alias("row_no")).distinct()
+    stops = after.union(first).join(filled, ["upload_id", "row_no"], "left_anti").groupBy("upload_id").agg(F.min("row_no").alias("stop"))
+    return (join_spread(body, stops, ["upload_id"], ["row_no"]).withColumn("taken", F.col("row_no") < F.col("stop"))
+            .select(*sheet_rows.columns, "taken"))
 
 
 def checklist_rows(sheet_rows: DataFrame, uploads: DataFrame) -> DataFrame:

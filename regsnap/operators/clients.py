@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regsnap.functions.dates import parse_dmy
+from regsnap.functions.inn import is_well_formed
+from regsnap.functions.joins import join_spread
 from regsnap.functions.windows import running_sum
 from regsnap.functions.text import trim_spaces
 
@@ -43,9 +45,10 @@ def client_keys(institutions: DataFrame) -> DataFrame:
 
 
 def match_clients(snapshot: DataFrame, institutions: DataFrame) -> DataFrame:
-    """Clients whose trimmed INN equals a register key, per release present in `snapshot`.
+    """Clients whose trimmed INN equals a register key, per release present in `snapshot`. An INN that
+    very many clients share is spread over several tasks.
     Columns: release_date, institution_id, inn, category, included_on, source_file."""
-    return register_keys(snapshot).join(client_keys(institutions), "inn").select(
+    return join_spread(client_keys(institutions), register_keys(snapshot), ["inn"], ["institution_id"]).select(
         "release_date", "institution_id", "inn", "category", "included_on", "source_file")
 
 
@@ -180,7 +183,7 @@ def inn_quality(institutions: DataFrame, register_inns: DataFrame) -> DataFrame:
     j = (base.join(holders.withColumnRenamed("inn", "_t"), "_t", "left").join(known, "_t", "left"))
     state = (F.when(raw.isNull(), "null").when(t == "", "empty").when(raw != t, "padded")
              .when(F.col("_holders") > 1, "shared")
-             .when(~F.col("_t").rlike("^([0-9]{10}|[0-9]{12})$"), "bad_form")
+             .when(~is_well_formed(F.col("_t")), "bad_form")
              .when(F.col("_known").isNull(), "unknown").otherwise("ok"))
     return j.select("institution_id", state.alias("inn_state"))
 
@@ -194,7 +197,7 @@ def lookup_by_inn(snapshot: DataFrame, institutions: DataFrame) -> DataFrame:
     """Every register row naming a client's INN, once per matching column."""
     keys = client_keys(institutions).select("inn").distinct()
     occ = snapshot.withColumn("inn", F.explode(F.array("inn_ip", "inn_ul"))).filter(F.col("inn") != "")
-    return occ.join(keys, "inn").select("inn", "release_date", "inn_ip", "inn_ul", "included_raw", "category",
+    return join_spread(occ, keys, ["inn"], ["release_date", "source_file", "included_raw"]).select("inn", "release_date", "inn_ip", "inn_ul", "included_raw", "category",
                                         "source_file")
 
 
@@ -215,7 +218,7 @@ def enrich_clients(accepted_records: DataFrame, institutions: DataFrame) -> Data
     per_inn = occ.groupBy("inn").agg(best.alias("_b"))
     clients = institutions.select("institution_id", "name", trimmed_inn(F.col("inn")).alias("inn")).filter(
         F.col("inn").isNotNull())
-    j = clients.join(per_inn, "inn")
+    j = join_spread(clients, per_inn, ["inn"], ["institution_id"])
     org_name = F.when(F.col("_b.reg_kind") == "org", F.col("_b.org_name"))
     return j.select("institution_id", F.col("_b.release_date").alias("latest_release"),
                     F.col("_b.reg_kind").alias("reg_kind"), org_name.alias("org_name"),

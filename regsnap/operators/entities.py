@@ -44,18 +44,20 @@ def release_index(snapshot_or_states: DataFrame) -> DataFrame:
     return rel.withColumn("idx", F.row_number().over(Window.orderBy("release_date")))
 
 
-def indexed_states(states: DataFrame) -> tuple[DataFrame, DataFrame]:
-    idx = release_index(states)
+def indexed_states(states: DataFrame, releases: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """States with the number of their release, and these numbers. `releases` has those of all releases,
+    also of one whose rows are no entity rows; without it only releases with states count."""
+    idx = release_index(states) if releases is None else releases
     return states.join(F.broadcast(idx), "release_date"), idx
 
 
-def consecutive_pairs(states: DataFrame) -> tuple[DataFrame, DataFrame]:
+def consecutive_pairs(states: DataFrame, releases: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Full outer join of every release's states with the previous release's, on INN.
 
     Returns (pairs, index): pairs has release_date (of R), inn, cur_* and prev_* columns;
     rows exist only for releases with a predecessor.
     """
-    s, idx = indexed_states(states)
+    s, idx = indexed_states(states, releases)
     cols = ["kind", "category", "included_raw", "included_on", "region"]
     cur = s.select("idx", "inn", *[F.col(c).alias(f"cur_{c}") for c in cols], F.lit(True).alias("in_cur"))
     prev = s.select((F.col("idx") + 1).alias("idx"), "inn", *[F.col(c).alias(f"prev_{c}") for c in cols],
@@ -70,8 +72,8 @@ def consecutive_pairs(states: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, idx
 
 
-def release_diff(states: DataFrame) -> DataFrame:
-    pairs, _ = consecutive_pairs(states)
+def release_diff(states: DataFrame, releases: DataFrame | None = None) -> DataFrame:
+    pairs, _ = consecutive_pairs(states, releases)
     change = (F.when(F.col("in_cur") & ~F.col("in_prev"), "entered")
               .when(F.col("in_prev") & ~F.col("in_cur"), "left")
               .when(~F.col("cur_category").eqNullSafe(F.col("prev_category")), "recategorised"))
@@ -80,16 +82,16 @@ def release_diff(states: DataFrame) -> DataFrame:
                     F.col("cur_category").alias("new_category")))
 
 
-def transition_matrix(states: DataFrame) -> DataFrame:
-    pairs, _ = consecutive_pairs(states)
+def transition_matrix(states: DataFrame, releases: DataFrame | None = None) -> DataFrame:
+    pairs, _ = consecutive_pairs(states, releases)
     both = pairs.filter(F.col("in_cur") & F.col("in_prev"))
     return (both.groupBy("release_date", F.col("prev_category").alias("from_category"),
                          F.col("cur_category").alias("to_category"))
             .agg(F.count(F.lit(1)).alias("n_entities")))
 
 
-def new_entrants(states: DataFrame) -> DataFrame:
-    pairs, _ = consecutive_pairs(states)
+def new_entrants(states: DataFrame, releases: DataFrame | None = None) -> DataFrame:
+    pairs, _ = consecutive_pairs(states, releases)
     entrants = pairs.filter(F.col("in_cur") & ~F.col("in_prev"))
     entry = (F.when(F.col("cur_included_on") == F.col("release_date"), "included_on_release")
              .when(F.col("cur_included_on") < F.col("release_date"), "older_date")
@@ -99,8 +101,8 @@ def new_entrants(states: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_entities")))
 
 
-def region_entry_ranking(states: DataFrame, top: int = 5) -> DataFrame:
-    pairs, _ = consecutive_pairs(states)
+def region_entry_ranking(states: DataFrame, releases: DataFrame | None = None, top: int = 5) -> DataFrame:
+    pairs, _ = consecutive_pairs(states, releases)
     per_region = (pairs.filter(F.col("in_cur") & ~F.col("in_prev"))
                   .groupBy("release_date", "region").agg(F.count(F.lit(1)).alias("n_entrants")))
     # Regions per release are few (two-digit codes), so ranking them in one task is bounded.
@@ -109,11 +111,11 @@ def region_entry_ranking(states: DataFrame, top: int = 5) -> DataFrame:
             .select("release_date", "rank", "region", "n_entrants"))
 
 
-def rolling_change_rate(states: DataFrame, steps: int = 3) -> DataFrame:
+def rolling_change_rate(states: DataFrame, releases: DataFrame | None = None, steps: int = 3) -> DataFrame:
     """Per region and release, base and changed counts of the step ending at R, and the rate
     over the window of the last `steps` steps. Each step's counts are fanned out to the steps
     whose window covers it, so the result needs no grid of regions x releases."""
-    pairs, idx = consecutive_pairs(states)
+    pairs, idx = consecutive_pairs(states, releases)
     both = pairs.filter(F.col("in_cur") & F.col("in_prev"))
     per_step = (both.groupBy("idx", "region")
                 .agg(F.count(F.lit(1)).alias("base"),
@@ -129,11 +131,11 @@ def rolling_change_rate(states: DataFrame, steps: int = 3) -> DataFrame:
                     (F.col("_changed_w") / F.col("_base_w")).cast("double").alias("rate3")))
 
 
-def presence_spells(states: DataFrame) -> DataFrame:
+def presence_spells(states: DataFrame, releases: DataFrame | None = None) -> DataFrame:
     """Maximal runs of consecutive releases per INN (gaps and islands: idx - row_number is
     constant inside a run). An INN has at most one row per release, so each INN's window is
     bounded by the release count."""
-    s, _ = indexed_states(states)
+    s, _ = indexed_states(states, releases)
     w = Window.partitionBy("inn").orderBy("idx")
     runs = (s.withColumn("_run", F.col("idx") - F.row_number().over(w))
             .withColumn("_prev_cat", F.lag("category").over(w))
@@ -151,10 +153,10 @@ def presence_spells(states: DataFrame) -> DataFrame:
         "last_category")
 
 
-def cohort_retention(states: DataFrame, release_dates: list) -> DataFrame:
+def cohort_retention(states: DataFrame, releases: DataFrame, release_dates: list) -> DataFrame:
     """Cohort = month of the inclusion date at an INN's first release (NULL when unreadable).
     `release_dates` is the short list of releases, used to give every cohort a row per release."""
-    s, _ = indexed_states(states)
+    s, _ = indexed_states(states, releases)
     first = (s.groupBy("inn").agg(F.min_by("included_on", "idx").alias("_inc"))
              .select("inn", F.trunc("_inc", "month").alias("cohort_month")))
     sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))

@@ -22,8 +22,8 @@ from regsnap.operators.entities import indexed_states
 PRIOR_WEIGHT = 20.0
 
 
-def _features(states: DataFrame) -> DataFrame:
-    s, idx = indexed_states(states)
+def _features(states: DataFrame, releases: DataFrame | None) -> DataFrame:
+    s, idx = indexed_states(states, releases)
     w = Window.partitionBy("inn").orderBy("idx")
     n = idx.agg(F.max("idx").alias("n"))
     f = (s.withColumn("_seen", F.row_number().over(w))
@@ -44,8 +44,8 @@ def _features(states: DataFrame) -> DataFrame:
 FEATURES = ["f_kind", "f_category", "f_region", "f_age", "f_seen", "f_history"]
 
 
-def exit_risk_scores(states: DataFrame) -> DataFrame:
-    feats, n = _features(states)
+def exit_risk_scores(states: DataFrame, releases: DataFrame | None = None) -> DataFrame:
+    feats, n = _features(states, releases)
     # Every feature's rate table and the scored set read the features: compute them once.
     feats, n = checkpoint_df(feats), checkpoint_df(n)
     nn = F.broadcast(n)

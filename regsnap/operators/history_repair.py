@@ -2,33 +2,85 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as _dt
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regsnap.functions.text import trim_spaces
 
+_OPEN = _dt.date(9999, 12, 31)
+_COLUMNS = {"institution_id": pa.int64(), "inn": pa.string(), "category": pa.int32(), "date_start": pa.date32(), "date_end": pa.date32()}
+
+
+class _Client:
+    """One client's intervals, given in order of what counts more: a later one hides earlier ones while it lasts."""
+
+    def __init__(self, institution_id: int, start: _dt.date):
+        self.id, self.at = institution_id, start
+        self.waiting: list[tuple[_dt.date, tuple]] = []  # ends and values; those below end later
+        self.runs: list[list] = []
+
+    def advance(self, to: _dt.date) -> None:
+        while self.waiting and self.at < to:
+            until, value = self.waiting[-1]
+            if until > self.at:
+                end = min(until, to)
+                if self.runs and self.runs[-1][1] == value and self.runs[-1][3] == self.at:
+                    self.runs[-1][3] = end
+                else:
+                    self.runs.append([self.id, value, self.at, end])
+                self.at = end
+            if until <= self.at:
+                self.waiting.pop()
+        self.at = to
+
+    def add(self, start: _dt.date, until: _dt.date, value: tuple) -> None:
+        self.advance(start)
+        while self.waiting and self.waiting[-1][0] <= until:
+            self.waiting.pop()
+        self.waiting.append((until, value))
+
+
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sent(runs: list[list]) -> pa.RecordBatch:
+        rows = [(i, *value, start, None if end == _OPEN else end) for i, value, start, end in runs]
+        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), _COLUMNS.values())], names=list(_COLUMNS))
+
+    client, done = None, []
+    for batch in batches:
+        for i, inn, category, start, until in zip(*(batch.column(c).to_pylist() for c in ("institution_id", "inn", "category", "date_start", "until"))):
+            if client is None or i != client.id:
+                if client:
+                    client.advance(_OPEN)
+                    done += client.runs
+                client = _Client(i, start)
+            client.add(start, until, (inn, category))
+            if len(done) + len(client.runs) > 8192:
+                # The last run may go on.
+                done += client.runs[:-1]
+                del client.runs[:-1]
+                if done:
+                    yield sent(done)
+                done = []
+    if client:
+        client.advance(_OPEN)
+        yield sent(done + client.runs)
+
 
 def repaired_history(history: DataFrame) -> DataFrame:
     """One row per client and longest unbroken run of dates with the same INN and category.
 
     On every date the valid row with the latest date_start counts, then the higher category, then
-    the greater INN. Validity changes only on dates where some interval starts or ends, so each
-    interval is joined to the change dates inside it and the best row per date is an aggregate.
+    the greater INN. One ordered pass over each client's intervals finds the runs: it holds only
+    intervals that can still come to count, and takes as long as there are rows.
     """
     inn = trim_spaces(F.col("inn"))
     rows = (history.filter("date_end IS NULL OR date_end > date_start")
-            .groupBy("institution_id", F.when(inn != "", inn).alias("inn"), "category", "date_start")
-            .agg(F.max(F.coalesce("date_end", F.lit("9999-12-31").cast("date"))).alias("until")))
-    dates = rows.select("institution_id", F.explode(F.array("date_start", "until")).alias("at")).distinct()
-    best = (dates.join(rows, "institution_id").filter("at >= date_start AND at < until")
-            .groupBy("institution_id", "at").agg(F.max(F.struct("date_start", "category", "inn")).alias("best")))
-    client = Window.partitionBy("institution_id").orderBy("at")
-    value = F.struct("best.inn", "best.category")
-    # Dates without a valid row have no best: they end the run before them.
-    steps = dates.join(best, ["institution_id", "at"], "left").select(
-        "institution_id", "at", F.when(F.col("best").isNotNull(), value).alias("value"))
-    changes = steps.withColumn("before", F.lag("value").over(client)).filter(~F.col("value").eqNullSafe(F.col("before")))
-    end = F.lead("at").over(client)
-    return changes.withColumn("end", end).filter("value IS NOT NULL").select(
-        "institution_id", "value.inn", F.col("value.category").cast("int").alias("category"), F.col("at").alias("date_start"),
-        F.when(F.col("end") < F.lit("9999-12-31").cast("date"), F.col("end")).alias("date_end"))
+            .groupBy("institution_id", F.when(inn != "", inn).alias("inn"), F.col("category").cast("int").alias("category"), "date_start")
+            .agg(F.max(F.coalesce("date_end", F.lit(_OPEN))).alias("until")))
+    n = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.repartition(n, "institution_id").sortWithinPartitions("institution_id", "date_start", "category", "inn")
+            .mapInArrow(_sweep, "institution_id long, inn string, category int, date_start date, date_end date"))

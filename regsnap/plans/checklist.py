@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsnap import session, tables
+from regsnap.functions.joins import join_spread
 from regsnap.functions.text import trim_spaces
 from regsnap.operators import checklist as K
 from regsnap.operators import entities as E
@@ -57,6 +58,8 @@ def default_report_date(spark: SparkSession, data_dir: str, today=None) -> DataF
     rows, ups = _sheets(spark, data_dir, u)
     if today is None:
         today = ups.agg(F.max(F.to_date("uploaded_at"))).first()[0]
+    if today is None:  # nothing was uploaded
+        return spark.createDataFrame([], "default_date string")
     return K.default_report_date(K.upload_checklist(rows, ups), ups, today)
 
 
@@ -64,16 +67,16 @@ def _history_rows_for(spark, data_dir, periods: DataFrame) -> DataFrame:
     """History rows valid at each upload's period end, under the replay up to that date:
     rows opened by steps after the period end do not count, rows ended by them still do."""
     h = replayed_store(spark, data_dir).history()
-    p = periods.select("upload_id", "period_end")
-    # Uploads are few per release; each history row is compared with every period end.
-    ends = sorted({r[0] for r in p.select("period_end").distinct().collect() if r[0] is not None})
-    if not ends:
-        return h.limit(0).select(F.lit(None).cast("bigint").alias("upload_id"), "institution_id", "inn", "category")
-    fanned = (h.withColumn("period_end", F.explode(F.array(*[F.lit(e) for e in ends])))
-              .filter((F.col("opened_in") <= F.col("period_end")) & (F.col("date_start") <= F.col("period_end"))
-                      & (F.col("date_end").isNull() | (F.col("date_end") > F.col("period_end")))))
-    # Uploads grow with the data, so their side is left to the planner (no forced broadcast).
-    return fanned.join(p, "period_end").select("upload_id", "institution_id", "inn", "category")
+    month = lambda c: F.trunc(c, "month")
+    p = periods.filter("period_end IS NOT NULL").select("upload_id", "period_end", month("period_end").alias("month"))
+    first, last = p.agg(F.min("month"), F.max("month")).first()
+    # A row meets only the uploads of the months in which it is valid.
+    begin = F.greatest(month(F.greatest("date_start", "opened_in")), F.lit(first).cast("date"))
+    end = F.least(month(F.coalesce("date_end", F.lit(last).cast("date"))), F.lit(last).cast("date"))
+    by_month = h.withColumn("month", F.explode(F.when(begin <= end, F.sequence(begin, end, F.expr("INTERVAL 1 MONTH")))))
+    return join_spread(by_month, p, ["month"], ["institution_id", "date_start"]).filter(
+        (F.col("opened_in") <= F.col("period_end")) & K.valid_on(F.col("date_start"), F.col("date_end"), F.col("period_end"))
+    ).select("upload_id", "institution_id", "inn", "category")
 
 
 def reconcile_for_uploads(spark: SparkSession, data_dir: str, uploads: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from regsnap import session, tables
 from regsnap.functions.inn import inn_state
-from regsnap.functions.joins import join_checked
+from regsnap.functions.joins import join_checked, join_spread
 from regsnap.functions.windows import checkpoint_df
 from regsnap.operators import clients as C
 from regsnap.operators.graph import connected_components
 from regsnap.operators.history_repair import repaired_history
-from regsnap.operators.history_store import SEED_STEP, HistoryStore
+from regsnap.operators.history_store import SEED_STEP, HistoryStore, ReleaseRefused, as_date
 from regsnap.operators.replay import replay_changes
 from regsnap.plans.common import (SnapshotStore, first_release, job, kept, release_list, snapshot_store, snapshots,
                                   table)
@@ -46,12 +46,24 @@ def detect_category_changes(spark: SparkSession, data_dir: str, release_date=Non
 
 @job
 def apply_release_changes(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
-    """Upsert one release's changes into a stored history seeded from category_history."""
+    """Upsert one release's changes into a stored history seeded from category_history. When the
+    starting history, the clients or an applied release have changed since, the steps that depend on
+    them are done again; a release older than the newest applied one is refused."""
     r = release_date or first_release(spark, data_dir)
+    start, inst = _history(spark, data_dir), _institutions(spark, data_dir).select("institution_id", "inn")
     store = HistoryStore(spark, session.state_root(spark, data_dir, "apply-history"))
-    store.seed(_history(spark, data_dir))
-    m = C.match_clients(snapshots(spark, data_dir, r), _institutions(spark, data_dir))
-    store.apply(m, r)
+    steps = store.completed_steps()
+    if r and steps and as_date(r) not in steps and as_date(r) < steps[-1]:
+        raise ReleaseRefused(f"release {r} is older than the newest applied release {steps[-1]}")
+    seed, clients_now = _digest(start), _digest(inst)
+    wanted = sorted({*steps, *([as_date(r)] if r else [])})
+    stores = {d: snapshot_store(spark, data_dir, d) for d in wanted}
+    sources = {d: f"{stores[d].loads().get(d)}/{clients_now}" for d in wanted}
+    store.rewind({SEED_STEP: seed} | {d: sources[d] for d in steps})
+    store.seed(start, seed)
+    for d in wanted:
+        if d not in store.completed_steps():
+            store.apply(C.match_clients(stores[d].snapshot(d), inst), d, sources[d])
     return store.current()
 
 
@@ -170,7 +182,9 @@ def monthly_client_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def history_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     d = as_of or first_release(spark, data_dir)
-    return C.history_as_of(table(spark, data_dir, tables.CATEGORY_HISTORY).select(*C.HISTORY_COLUMNS), d)
+    history = table(spark, data_dir, tables.CATEGORY_HISTORY).select(*C.HISTORY_COLUMNS)
+    # Without a landed release there is no date to ask for.
+    return C.history_as_of(history if d else history.limit(0), d or _dt.date.min)
 
 
 @job
@@ -228,7 +242,7 @@ def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_inns"))
     groups = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).join(inns, "group_id", "left")
     return (_institutions(spark, data_dir).select("institution_id").join(labels, "institution_id")
-            .join(groups, "group_id")
+            .transform(lambda rows: join_spread(rows, groups, ["group_id"], ["institution_id"]))
             .select("institution_id", "group_id", "group_size", F.coalesce("n_inns", F.lit(0)).alias("n_inns")))
 
 

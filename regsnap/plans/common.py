@@ -40,15 +40,15 @@ def snapshots(spark: SparkSession, data_dir: str, release_date=None) -> DataFram
     return snapshot_store(spark, data_dir, release_date).snapshot(release_date)
 
 
-def first_release(spark: SparkSession, data_dir: str) -> _dt.date:
+def first_release(spark: SparkSession, data_dir: str) -> _dt.date | None:
     """Default release of single-release jobs: the earliest landed release (the first one
-    after the state the client history starts from)."""
+    after the state the client history starts from); None if nothing has landed."""
     return table(spark, data_dir, tables.REGISTER_FILES).agg(F.min("release_date")).first()[0]
 
 
-def latest_upload_id(spark: SparkSession, data_dir: str) -> int:
+def latest_upload_id(spark: SparkSession, data_dir: str) -> int | None:
     up = table(spark, data_dir, tables.CHECKLIST_UPLOADS)
-    return up.agg(F.max(F.struct("uploaded_at", "upload_id")).alias("b")).first()["b"]["upload_id"]
+    return up.agg(F.max(F.struct("uploaded_at", "upload_id")).alias("b")).select("b.upload_id").first()[0]
 
 
 def release_list(df: DataFrame) -> list[_dt.date]:
@@ -135,7 +135,8 @@ def kept(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def entity_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entity states of every release, computed once and checkpointed: the jobs over them read
-    the states several times (current and previous release, release index)."""
-    return checkpoint_df(E.entity_states(snapshots(spark, data_dir)))
+def entity_states(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Entity states of every release and the numbered releases. Both are computed once and
+    checkpointed: the jobs over them read the states several times (current and previous release)."""
+    snapshot = snapshots(spark, data_dir)
+    return checkpoint_df(E.entity_states(snapshot)), checkpoint_df(E.release_index(snapshot))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from decimal import Decimal
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -30,11 +31,9 @@ def column_number(ref: str) -> int:
 
 
 def shortest_number_text(value: str) -> str:
-    """A numeric cell's value as the shortest decimal text (integers without '.0')."""
-    v = float(value)
-    if v.is_integer() and abs(v) < 1e16:
-        return str(int(v))
-    return repr(v)
+    """A numeric cell's value as the shortest plain decimal text (no exponent, integers without '.0')."""
+    text = f"{Decimal(repr(float(value))):f}"
+    return text.removesuffix(".0")
 
 
 def _text(el) -> str:

@@ -24,7 +24,7 @@ def release_loader(spark: SparkSession, data_dir: str, name: str = "refresh") ->
 def refresh_release_job(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     """Load one release once (default: the earliest landed release)."""
     r = release_date or first_release(spark, data_dir)
-    return release_loader(spark, data_dir).refresh(r)
+    return release_loader(spark, data_dir).refresh(r) if r else spark.createDataFrame([], RESULT_SCHEMA)
 
 
 @job

@@ -193,3 +193,20 @@ def test_components_of_a_long_chain(spark):
     got = {r.institution_id: r.group_id for r in connected_components(nodes, e).collect()}
     assert all(got[i] == 100 for i in range(100, 160))
     assert got[200] == got[201] == 200 and got[300] == 300
+
+
+def test_line_ends_are_no_part_of_numbers_and_dates(spark):
+    from regsnap.functions.dates import date_text_form, sheet_date
+    from regsnap.functions.inn import inn_state, is_well_formed
+    df = spark.createDataFrame([("7707083893", "10.02.2022", "44806"), ("770708389\n", "10.02.2022\n", "44806\n\n"), ("7707083893\n", "1.2.2022\n", "x")], "inn string, day string, cell string")
+    got = [tuple(r) for r in df.select(inn_state(F.col("inn")), is_well_formed(F.col("inn")), date_text_form("day"), sheet_date("cell").isNotNull()).collect()]
+    assert got == [("ok", True, "dd.MM.yyyy", True), ("non_digit", False, "other", True), ("bad_length", False, "other", False)]
+
+
+def test_a_release_without_single_number_rows_counts(spark):
+    from regsnap.operators import entities as E
+    rows = [("2022-01-10", "1", ""), ("2022-02-10", "1", "2"), ("2022-03-10", "1", "")]
+    snapshot = spark.createDataFrame([(dt.date.fromisoformat(d), a, b, "1.1.2020", 1, "f") for d, a, b in rows],
+                                     "release_date date, inn_ip string, inn_ul string, included_raw string, category int, source_file string")
+    diff = E.release_diff(E.entity_states(snapshot), E.release_index(snapshot)).orderBy("release_date").collect()
+    assert [(r.release_date.month, r.change) for r in diff] == [(2, "left"), (3, "entered")]

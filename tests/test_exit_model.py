@@ -13,7 +13,7 @@ from regsnap.plans.common import entity_states
 
 def test_exit_scores_rank_actual_exits(spark):
     d = os.path.join(data_root(), "sf0.1")
-    st = entity_states(spark, d)
+    st, _ = entity_states(spark, d)
     rels = sorted(r[0] for r in st.select("release_date").distinct().collect())
     last = st.filter(F.col("release_date") == rels[-1]).select("inn").withColumn("present", F.lit(1))
     sc = exit_risk_scores(st).join(last, "inn", "left").withColumn("exit", F.col("present").isNull()).toPandas()
