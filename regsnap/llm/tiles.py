@@ -33,12 +33,8 @@ def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def vector_bytes(table: DataFrame) -> DataFrame:
     """table(vec_id, embedding) -> vec_id, vector (float32 bytes). The vector is null if the
-    embedding is null, empty, zero, holds a null or non-finite component, or has another length
-    than most embeddings."""
-    raw = table.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(_usable, "vec_id long, vector binary")
-    # One row per length that occurs.
-    usual = table.groupBy(F.size("embedding").alias("n")).count().filter("n > 0").orderBy(F.desc("count"), "n").first()
-    return raw.withColumn("vector", F.when(F.length("vector") == 4 * (usual.n if usual else 0), F.col("vector")))
+    embedding is null, empty, zero, or holds a null or non-finite component."""
+    return table.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(_usable, "vec_id long, vector binary")
 
 
 def fold_tiles(rows: DataFrame, begin: Callable, schema: str) -> DataFrame:

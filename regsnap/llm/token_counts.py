@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from regsnap.llm.storage import table
+from regsnap.functions.joins import join_spread
+from regsnap.llm.storage import stored, table
 from regsnap.session import checkpoint_dir
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -67,8 +68,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     missing = texts.select("digest", "text").join(known(), "digest", "left_anti").dropDuplicates(["digest"])
     (missing.mapInArrow(_count(tokenizer), "digest binary, n_tokens long")
      .select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache))
-    return (texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest")
-            .join(known(), "digest").select("doc_id", "n_bytes", "n_tokens"))
+    sizes = stored(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest"), "text-digests")
+    return join_spread(sizes, known(), ["digest"], ["doc_id"]).select("doc_id", "n_bytes", "n_tokens")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

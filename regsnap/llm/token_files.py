@@ -175,8 +175,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the shard files, found through their indexes: doc_id, start (ids of all
     documents before it), n_tokens and ids (little-endian unsigned 32-bit)."""
-    schema = "path string, modificationTime timestamp, length long, content binary, shard string, n_ids long"
-    files = spark.read.format("binaryFile").schema(schema).load(folder)
+    name = lambda part, of: F.regexp_extract("path", f"/{part}=({of})/", 1).alias(part)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select(
+        "content", name("shard", "[^/]+"), name("n_ids", "[0-9]+").cast("long").alias("n_ids"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = files.select("shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
     # One small row per file of millions of ids.

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,19 +29,21 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1)[:, None]
 
 
-def _cells(pivots: np.ndarray, radius: float):
-    apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
+def _cells(pivots: dict[int, tuple[int, np.ndarray]], radius: float):
+    """`pivots` has, for each length in bytes, the number of the first cell and the pivots."""
+    apart = {n: np.sqrt(np.maximum(2 - 2 * p @ p.T, 0)) for n, (_, p) in pivots.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            square = 2 - 2 * _unit(vectors(batch.column("vector"))) @ pivots.T
-            home = square.argmin(axis=1)
-            beyond = square - square[np.arange(len(home)), home][:, None]
-            row, cell = np.nonzero(beyond <= 2 * radius * apart[home] + 1e-9)
-            yield pa.record_batch([pa.array(cell), pa.array(cell == home[row]), *(batch.column(c).take(pa.array(row)) for c in ("vec_id", "copies", "vector"))],
-                                  names=["cell", "home", "vec_id", "copies", "vector"])
+        for whole in batches:
+            sizes = pc.binary_length(whole.column("vector")).to_numpy()
+            for n in np.unique(sizes).tolist():
+                batch, (first, own) = whole.take(pa.array(np.flatnonzero(sizes == n))), pivots[n]
+                square = 2 - 2 * _unit(vectors(batch.column("vector"))) @ own.T
+                home = square.argmin(axis=1)
+                beyond = square - square[np.arange(len(home)), home][:, None]
+                row, cell = np.nonzero(beyond <= 2 * radius * apart[n][home] + 1e-9)
+                yield pa.record_batch([pa.array(first + cell), pa.array(cell == home[row]), *(batch.column(c).take(pa.array(row)) for c in ("vec_id", "copies", "vector"))],
+                                      names=["cell", "home", "vec_id", "copies", "vector"])
     return run
 
 
@@ -73,17 +76,21 @@ def near_duplicates(rows: DataFrame, cosine: float = 0.9) -> DataFrame:
     """rows(vec_id, embedding) -> vec_id, n_links (other vectors with at least this cosine),
     component_id (smallest vec_id reachable over such links).
 
-    Vectors that are not usable (see `vector_bytes`) link with nothing. Ids are taken to be unique;
-    rows without one are left out. Other columns are ignored. Up to 1,024 pivots are a sample;
-    they decide how the work is divided, never what is found.
+    Vectors that are not usable (see `vector_bytes`) link with nothing, others only with those of their
+    own length. Ids are taken to be unique;
+    rows without one are left out. Other columns are ignored. Up to 1,024 pivots per length are a
+    sample; they decide how the work is divided, never what is found.
     """
     all_rows = stored(vector_bytes(rows).filter("vec_id IS NOT NULL"), "vectors")
     # Equal vectors are compared once and counted as often as they occur.
     own = stored(all_rows.filter("vector IS NOT NULL").groupBy("vector").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
-    n = min(MOST_PIVOTS, math.ceil(own.count() / CELL_ROWS)) or 1
-    sample = [bytes(r.vector) for r in own.orderBy(F.xxhash64("vec_id")).limit(n).select("vector").collect()]
-    pivots = _unit(vectors(pa.array(sample, pa.binary()))) if sample else np.zeros((1, 1))
+    pivots, cells = {}, 0
+    for size, count in own.groupBy(F.length("vector")).count().collect():  # one row per length that occurs
+        n = min(MOST_PIVOTS, math.ceil(count / CELL_ROWS))
+        sample = own.filter(F.length("vector") == size).orderBy(F.xxhash64("vec_id")).limit(n).select("vector").collect()
+        pivots[size] = cells, _unit(vectors(pa.array([bytes(r.vector) for r in sample], pa.binary())))
+        cells += n
     placed = stored(own.mapInArrow(_cells(pivots, math.sqrt(2 - 2 * cosine)),
                                    "cell long, home boolean, vec_id long, copies long, vector binary"), "cells")
     # A crowded cell's own vectors are dealt over several tiles, each of which sees all candidates.

@@ -77,7 +77,7 @@ def nearest(rows: DataFrame, queries: str, k: int) -> DataFrame:
 
     Takes rows(vec_id, embedding). A row is no candidate for itself; equal scores go to the
     smaller vec_id. Rows without an id or a usable vector (see `vector_bytes`) take no part, and
-    repeated rows are one. Other columns are ignored.
+    repeated rows are one. Vectors meet only those of their own length. Other columns are ignored.
     """
     usable = stored(vector_bytes(rows).filter("vec_id IS NOT NULL AND vector IS NOT NULL").distinct(), "vectors")
     asked = usable.filter(queries)
@@ -88,8 +88,9 @@ def nearest(rows: DataFrame, queries: str, k: int) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     mine, other = F.pmod(F.xxhash64("vec_id"), F.lit(across)), F.pmod(F.xxhash64("vec_id"), F.lit(down))
-    left = asked.withColumn("_d", spread(down)).select((mine * down + F.col("_d")).alias("tile"), F.lit(True).alias("held"), "vec_id", "vector")
-    right = usable.withColumn("_a", spread(across)).select((F.col("_a") * down + other).alias("tile"), F.lit(False).alias("held"), "vec_id", "vector")
+    length = F.shiftleft(F.length("vector").cast("long"), 36)
+    left = asked.withColumn("_d", spread(down)).select((length + mine * down + F.col("_d")).alias("tile"), F.lit(True).alias("held"), "vec_id", "vector")
+    right = usable.withColumn("_a", spread(across)).select((length + F.col("_a") * down + other).alias("tile"), F.lit(False).alias("held"), "vec_id", "vector")
     found = fold_tiles(left.union(right), _search(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(

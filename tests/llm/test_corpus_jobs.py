@@ -252,6 +252,14 @@ def test_vector_groups(vectors, monkeypatch):
     assert got == {i: (int(near[i].sum()) if i < 900 else 0, c) for i, c in low.items()}
 
 
+def test_vectors_meet_those_of_their_length(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, 2.0, 3.0]), (3, [2.0, 4.0, 6.0]), (4, [5.0]), (5, [1.0, 2.1]), (6, [1.0, -2.0])], "vec_id long, embedding array<float>")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.near_duplicates(rows).collect()} == {
+        1: (1, 1), 5: (1, 1), 2: (1, 2), 3: (1, 2), 4: (0, 4), 6: (0, 6)}
+    assert {(r.query_id, r.vec_id) for r in vector_search.nearest(rows, "true", 5).collect()} == {
+        (1, 5), (1, 6), (5, 1), (5, 6), (6, 1), (6, 5), (2, 3), (3, 2)}
+
+
 def test_nearest_vectors(vectors, monkeypatch):
     monkeypatch.setattr(vector_search, "HELD_QUERIES", 3)
     monkeypatch.setattr(vector_search, "TILE_ROWS", 40)
@@ -270,6 +278,12 @@ def test_empty_tables(spark, docs):
                   lines.remove_repeated_lines(none), substrings.remove_repeated_strings(none),
                   vector_duplicates.near_duplicates(vec), vector_search.nearest(vec, "true", 3)):
         assert empty.count() == 0
+    folder = new_folder(spark, "no-files")
+    token_files.write_tokens(none, word, 0, folder)
+    assert token_files.read_tokens(spark, folder).count() == 0
+    assert token_counts.count_tokens(none, tokenizer("piece_bpe_32k.model"), new_folder(spark, "cache")).count() == 0
+    model = toxicity.fit(none, none.selectExpr("doc_id", "1 AS toxic"))
+    assert toxicity.add_severity(none, model).count() == 0
 
 
 def test_null_ids_and_repeated_rows(docs):
