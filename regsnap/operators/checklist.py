@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from regsnap.functions.dates import parse_dmy, sheet_date
 from regsnap.functions.joins import join_spread
 from regsnap.functions.text import trim_spaces
+from regsnap.functions.windows import checkpoint_df
+from regsnap.sources.workbook import read_workbooks
 
 SHEET = "Лист1"
 FIRST_DATA_ROW = 4
@@ -65,6 +67,19 @@ def upload_checklist(sheet_rows: DataFrame, uploads: DataFrame) -> DataFrame:
     return checklist_rows(sheet_rows, uploads).select(*CHECKLIST_COLUMNS)
 
 
+def load_workbooks(workbooks: DataFrame, uploads: DataFrame) -> DataFrame:
+    """workbooks(upload_id, file, content) -> the checklist rows of every file, and one row with the
+    error of each file that can't be used. An empty INN is NULL."""
+    read = checkpoint_df(read_workbooks(workbooks, SHEET))
+    # A file is an upload of its own here.
+    key = F.struct("upload_id", "file").alias("upload_id")
+    of_file = workbooks.select("upload_id", "file").join(uploads, "upload_id").select(key, "period_end_text")
+    rows = upload_checklist(read.filter("error IS NULL").select(key, F.lit(SHEET).alias("sheet"), "row_no", "cells"), of_file)
+    sound = rows.select("upload_id.*", F.lit(None).cast("string").alias("error"), "row_no", F.nullif("inn", F.lit("")).alias("inn"),
+                        "category", "included_on", "excluded_on", "period_end")
+    return sound.unionByName(read.filter("error IS NOT NULL").select("upload_id", "file", "error"), allowMissingColumns=True)
+
+
 def upload_summary(sheet_rows: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per upload: rows taken, the row that stopped the data, rows ignored after it, unreadable
     category and date cells, the period end and the number of other sheets."""

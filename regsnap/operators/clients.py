@@ -238,6 +238,50 @@ def client_register_status(matches: DataFrame, institutions: DataFrame, release_
                     "category"))
 
 
+def audit_history(matched: DataFrame, institutions: DataFrame, history: DataFrame) -> DataFrame:
+    """Where the dated history contradicts register rows that were matched to clients (release_date,
+    institution_id, category, source_file): another category, or no row for a client opened by then."""
+    on = ["release_date", "institution_id"]
+    day = F.col("release_date")
+    stored = (matched.select(*on).join(history.select(*HISTORY_COLUMNS), "institution_id")
+              .filter((F.col("date_start") <= day) & (F.col("date_end").isNull() | (F.col("date_end") > day)))
+              .groupBy(*on).agg(F.max(F.struct("date_start", "category", "inn")).alias("stored")))
+    rows = matched.join(stored, on, "left").join(institutions.select("institution_id", "opened_on"), "institution_id")
+    differs = F.col("stored").isNotNull() & ~F.col("stored.category").eqNullSafe(F.col("category"))
+    missing = F.col("stored").isNull() & (F.col("opened_on") <= day)
+    return rows.withColumn("finding", F.when(differs, "category_differs").when(missing, "not_in_history")).filter("finding IS NOT NULL").select(
+        *on, "inn", "finding", F.col("category").cast("int").alias("register_category"),
+        F.col("stored.category").cast("int").alias("history_category"), "source_file")
+
+
+def mistyped_inns(numbers: DataFrame, registered: DataFrame) -> DataFrame:
+    """numbers(source, inn), registered(inn) -> registered numbers one typing slip away from each number
+    that isn't registered itself.
+
+    Two numbers that differ by one character agree once it is left out, so equal remainders are
+    joined; no number is compared with all others.
+    """
+    def without_one(inn: str) -> Column:
+        return F.explode(F.expr(f"transform(sequence(1, length({inn})), i -> struct(i AS at, "
+                                f"concat(substring({inn}, 1, i - 1), substring({inn}, i + 1)) AS rest))")).alias("cut")
+
+    unknown = numbers.distinct().join(registered, "inn", "left_anti")
+    known = registered.select(F.col("inn").alias("candidate"))
+    cuts = known.select("candidate", without_one("candidate")).select("candidate", "cut.*")
+    own = unknown.select("source", "inn", without_one("inn")).select("source", "inn", "cut.*")
+    swaps = unknown.select("source", "inn", F.explode(F.expr(
+        "transform(sequence(1, greatest(length(inn) - 1, 1)), i -> concat(substring(inn, 1, i - 1), substring(inn, i + 1, 1), substring(inn, i, 1), substring(inn, i + 2)))")).alias("candidate"))
+    found = [
+        ("missing", unknown.join(cuts.withColumnRenamed("rest", "inn"), "inn")),
+        ("extra", own.withColumnRenamed("rest", "candidate").join(known, "candidate")),
+        ("wrong", own.join(cuts, ["rest", "at"])),
+        ("swapped", swaps.join(known, "candidate")),
+    ]
+    pairs = [rows.select("source", "inn", "candidate", F.lit(slip).alias("slip")) for slip, rows in found]
+    pairs = pairs[0].union(pairs[1]).union(pairs[2]).union(pairs[3]).distinct()
+    return join_spread(pairs, pairs.groupBy("source", "inn").agg(F.count("*").alias("n_candidates")), ["source", "inn"], ["candidate"])
+
+
 def _name_key(name: Column) -> Column:
     """A name as compared: upper case, Ё as Е, only letters and digits; NULL when nothing is left."""
     key = F.regexp_replace(F.translate(F.upper(name), "Ё", "Е"), r"[^\p{L}\p{Nd}]", "")

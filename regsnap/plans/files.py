@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from regsnap import session, tables
 from regsnap.functions.joins import join_checked
 from regsnap.functions.windows import checkpoint_df
+from regsnap.operators import clients as C
 from regsnap.operators import salvage as V
 from regsnap.operators.backfill import archive_files, counted_files
 from regsnap.operators.format_census import format_census, with_paths
 from regsnap.operators.release_tables import new_load
 from regsnap.operators.sinks import append_rows, create_table
+from regsnap.plans.checklist import checklist_rows_all
 from regsnap.plans.clients import replayed_store
-from regsnap.plans.common import job, kept, snapshot_store, table
+from regsnap.plans.common import job, kept, snapshot_store, snapshots, table
+from regsnap.plans.register import backfill_release_archives
 from regsnap.sources import members as M
 from regsnap.sources.annotated_schema import REGISTER_SCHEMA, read_mapping, shred
 
@@ -57,6 +60,24 @@ def false_client_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.false_removals(replayed_store(spark, data_dir).changes(), salvage_rejected_files(spark, data_dir))
 
 
+@job
+def audit_history_against_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the clients' history contradicts the archived releases of its time."""
+    register = backfill_release_archives(spark, data_dir)
+    institutions = table(spark, data_dir, tables.INSTITUTIONS)
+    return C.audit_history(checkpoint_df(C.match_clients(register, institutions)), institutions, table(spark, data_dir, tables.CATEGORY_HISTORY))
+
+
+@job
+def find_mistyped_inns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered numbers one typing slip away from numbers in the client list and the checklists
+    that the register doesn't know."""
+    numbers = [(source, rows.select(F.lit(source).alias("source"), C.trimmed_inn(F.col("inn")).alias("inn"))) for source, rows in (
+        ("clients", table(spark, data_dir, tables.INSTITUTIONS)), ("checklists", checklist_rows_all(spark, data_dir)))]
+    used = checkpoint_df(numbers[0][1].union(numbers[1][1]).filter("inn IS NOT NULL").distinct())
+    return C.mistyped_inns(used, checkpoint_df(C.register_inns(snapshots(spark, data_dir))))
+
+
 @job
 def xml_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elements and attributes in each release's files, landed or archived, and what changed in them."""

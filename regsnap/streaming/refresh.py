@@ -26,6 +26,7 @@ from regsnap.plans.common import SnapshotStore
 RESULT_COLUMNS = ["release_date", "status", "rows_loaded", "files_accepted", "files_rejected"]
 RESULT_SCHEMA = ("release_date date, status string, rows_loaded bigint, files_accepted bigint, "
                  "files_rejected bigint")
+WITHDRAWN = "withdrawn"
 
 
 class ReleaseLoader:
@@ -49,7 +50,7 @@ class ReleaseLoader:
         path = f"{self.root}/ledger"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], RESULT_SCHEMA)
-        return self.spark.read.schema(RESULT_SCHEMA).parquet(path).select(*RESULT_COLUMNS)
+        return self.spark.read.schema(RESULT_SCHEMA).parquet(path).filter(F.col("status") != WITHDRAWN).select(*RESULT_COLUMNS)
 
     def ledger(self) -> DataFrame:
         """Readable ledger dates: the given ledger plus the releases this target loaded."""
@@ -81,7 +82,34 @@ class ReleaseLoader:
             out |= self._load(register_files.filter(F.col("release_date").isin(wanted)), wanted, on_loaded)
         return self.spark.createDataFrame([out[r] for r in sorted(out)], RESULT_SCHEMA)
 
+    def withdraw(self, release_date) -> None:
+        """Take a release back as if it had never been loaded; a release that isn't loaded stays so.
+
+        It leaves the ledger first, then its rows stop counting, and last the history is renewed from the
+        releases that are left. A run that stops in between is completed by the next one, be it another
+        withdrawal or a load."""
+        r = as_date(release_date)
+        if r in {row[0] for row in self.outcomes().select("release_date").collect()}:
+            write_partitions(self.spark.createDataFrame([(r, WITHDRAWN, 0, 0, 0)], RESULT_SCHEMA), f"{self.root}/ledger", "release_date")
+        self._follow_ledger()
+
+    def _follow_ledger(self) -> None:
+        """Bring snapshots and history in line with the releases that this target's ledger has."""
+        loaded = {row[0] for row in self.outcomes().select("release_date").collect()}
+        self.snapshots.tables.mark(sorted(self.snapshots.tables.marks().keys() - loaded), "", valid=False)
+        steps = set(self.history.completed_steps())
+        if steps - loaded:
+            self.history.forget(min(steps - loaded))
+        behind = sorted(loaded - set(self.history.completed_steps()))
+        if behind:
+            self._advance(behind)
+
+    def _advance(self, releases: list) -> None:
+        matched = C.match_clients(self.snapshots.tables.read("snapshot", releases), self.institutions)
+        self.history.apply_run(replay_changes(matched, self.history.current(), releases), releases)
+
     def _load(self, register_files: DataFrame, releases: list, on_loaded) -> dict:
+        self._follow_ledger()
         v = checkpoint_df(S.validated_members(register_files))
         accepted = F.col("reason").isNull()
         counts = {row["release_date"]: (row["n"], row["a"], row["j"]) for row in v.groupBy("release_date").agg(
@@ -92,9 +120,7 @@ class ReleaseLoader:
         if loaded:
             self.snapshots.publish(v.filter(F.col("release_date").isin(loaded)), loaded, materialized=True)
             self.history.seed(self.seed_history)
-            self.history.forget(loaded[0])
-            matched = C.match_clients(self.snapshots.tables.read("snapshot", loaded), self.institutions)
-            self.history.apply_run(replay_changes(matched, self.history.current(), loaded), loaded)
+            self._advance(loaded)
             for r in loaded if on_loaded else []:
                 on_loaded(self.snapshots.snapshot(r), r)
             write_partitions(self.spark.createDataFrame([out[r] for r in loaded], RESULT_SCHEMA), f"{self.root}/ledger",

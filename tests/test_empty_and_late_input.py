@@ -1,4 +1,5 @@
-"""Empty tables, streams that begin with an empty file, and a starting history that changes later."""
+"""Empty tables, streams that begin with an empty file, a starting history that changes later, and
+releases that are taken back."""
 
 import datetime as dt
 
@@ -17,7 +18,9 @@ TABLES = ["register_files", "institutions", "category_history", "checklist_uploa
 def copied(spark, source, folder, keep=None):
     """The tables of `source` in `folder`; `keep` is a condition on the rows."""
     for t in TABLES:
-        rows = spark.read.parquet(f"{source}/{t}.parquet").filter(keep or "true")
+        rows = spark.read.parquet(f"{source}/{t}.parquet")
+        if keep and ("release_date" not in keep or t == "register_files"):
+            rows = rows.filter(keep)
         rows.coalesce(1).write.mode("append").parquet(f"{folder}/{t}.parquet")
     return str(folder)
 
@@ -63,3 +66,26 @@ def test_history_of_a_client_with_very_many_overlaps(spark):
     got = repaired_history(rows)
     assert got.count() == 100_001
     assert [tuple(r)[2:] for r in got.orderBy(F.desc("date_start")).limit(1).collect()] == [(1, dt.date(2500, 1, 1), None)]
+
+
+def test_withdrawn_release_leaves_no_trace(spark, odd, tmp_path, monkeypatch):
+    releases = sorted(r[0] for r in spark.read.parquet(f"{odd}/register_files.parquet").select("release_date").distinct().collect())
+    without = lambda *gone: clients.replay_release_history(spark, copied(
+        spark, odd, tmp_path / f"{len(gone)}-{gone[0]}", f"release_date NOT IN ({', '.join(f'DATE {d.isoformat()!r}' for d in gone)})"))
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(streaming.withdraw_release(spark, odd)) == rows(without(releases[-2]))
+
+    target = streaming.release_loader(spark, odd, f"withdrawal-{tmp_path.name}")
+    target.refresh_many(target.register_files, releases)
+    whole = rows(target.history.current())
+    target.withdraw(dt.date(1999, 1, 10))
+    assert rows(target.history.current()) == whole
+    # Stopped before the history is renewed, then completed by the next withdrawal.
+    with monkeypatch.context() as m:
+        m.setattr(type(target), "_advance", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            target.withdraw(releases[3])
+    target.withdraw(releases[2])
+    assert rows(target.history.current()) == rows(without(releases[2], releases[3]))
+    assert target.snapshots.snapshot(releases[3]).count() == target.snapshots.quarantine(releases[3]).count() == 0
+    assert releases[3] not in {r[0] for r in target.ledger().collect()}
