@@ -82,19 +82,22 @@ def declared_encoding(content: Column) -> Column:
     return F.when(enc != "", F.lower(enc))
 
 
-def _texts(element: Element, names: list[str]) -> dict[str, str | None]:
-    return {n: element.attributes.get(n[1:]) for n in names}
+def _shape(kind: T.StructType) -> tuple[list[tuple[str, str]], dict]:
+    """Columns and the attributes they hold, and the shape of each child that is kept."""
+    children = {f.name: _shape(f.dataType.elementType) for f in kind if isinstance(f.dataType, T.ArrayType)}
+    return [(f.name, f.name[1:]) for f in kind if f.name not in children], children
 
 
-def _row(record: Element) -> dict:
-    """A record as RECORD_SCHEMA has it."""
-    def children(of: Element, name: str, attributes: list[str]) -> list[dict]:
-        return [_texts(c, attributes) for c in of.children if c.name == name]
+_RECORD_SHAPE = _shape(RECORD_SCHEMA)
 
-    people = [c for c in record.children if c.name == IP_CHILD]
-    return _texts(record, [DATE_ATTR, CATEGORY_ATTR]) | {
-        IP_CHILD: [_texts(p, [IP_INN]) | {PERSON_CHILD: children(p, PERSON_CHILD, PERSON_NAMES)} for p in people],
-        ORG_CHILD: children(record, ORG_CHILD, [ORG_INN, ORG_NAME]), REGION_CHILD: children(record, REGION_CHILD, [REGION_CODE])}
+
+def _row(element: Element, shape: tuple = _RECORD_SHAPE) -> dict:
+    columns, children = shape
+    row = {column: element.attributes.get(name) for column, name in columns} | {name: [] for name in children}
+    for child in element.children:
+        if child.name in children:
+            row[child.name].append(_row(child, children[child.name]))
+    return row
 
 
 def _parse(damaged: bool):

@@ -74,7 +74,9 @@ def _read(content: bytes, start, end) -> bool:
     text, whole = decoded(content)
     parser = expat.ParserCreate("utf-8", _BETWEEN)
     parser.namespace_prefixes = True
-    parser.StartElementHandler, parser.EndElementHandler, parser.SkippedEntityHandler = begin, lambda _: end(), unknown
+    # Only prefixes change names, and most files have none.
+    parser.StartElementHandler = begin if "xmlns" in text or "xml:" in text else start
+    parser.EndElementHandler, parser.SkippedEntityHandler = lambda _: end(), unknown
     try:
         parser.Parse(text.encode(), True)
     except (expat.ExpatError, ValueError):
