@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsnap.functions.windows import checkpoint_df
@@ -12,7 +12,7 @@ from regsnap.operators.census import count_rows
 from regsnap.operators.release_tables import new_load
 from regsnap.operators.sinks import append_rows, create_table, publish
 from regsnap.sources import register_xml as X
-from regsnap.sources.archive import expand_archives
+from regsnap.sources.archive import expand_archive_files, expand_archives, list_archives
 from regsnap.sources.members import is_xml_member
 
 REGISTER_COLUMNS = (f"release_date DATE, archive STRING, inn_ip VARCHAR({X.MAX_INN_CHARS}), inn_ul VARCHAR({X.MAX_INN_CHARS}), "
@@ -30,14 +30,34 @@ FETCH = ["fetch", "archive_id", "release_date", "archive", "fetched_at"]
 
 def archive_files(archives: DataFrame) -> DataFrame:
     """Every file in every fetched archive: the fetch, its base name as `member`, whether it is register
-    input (`is_file`), whether it unpacked (`intact`), and the content of register input."""
-    members = expand_archives(archives.withColumn("fetch", F.monotonically_increasing_id()).select(*FETCH, "content"))
+    input (`is_file`), whether it unpacked (`intact`), and the content of register input.
+
+    `archives` holds either the archives themselves (`content`) or where they lie (`path`, `length`).
+    """
+    if "content" in archives.columns:
+        members = expand_archives(archives.withColumn("fetch", F.monotonically_increasing_id()).select(*FETCH, "content"))
+    else:
+        members = expand_archive_files(archives.withColumn("fetch", F.col("path")).select(*FETCH, "path", "length"))
     is_file = F.coalesce(is_xml_member("member"), F.lit(False))
     return members.select(
         *FETCH, F.substring_index("member", "/", -1).alias("member"), is_file.alias("is_file"),
         F.col("content").isNotNull().alias("intact"), F.when(is_file, F.col("content")).alias("content"))
 
 
+def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives kept as files in folders release_date=<day>, of any size, ready for `backfill`.
+
+    Further partition folders `fetched_at` and `archive_id` tell repeated fetches of one archive
+    apart; without them the file's own time and a hash of its path do.
+    """
+    files = list_archives(spark, folder)
+    own = {"archive_id": F.xxhash64("path"), "fetched_at": F.col("modificationTime")}
+    given = {c: F.col(c) if c in files.columns else value for c, value in own.items()}
+    return files.select("path", "length", "archive", F.col("release_date").cast("date").alias("release_date"),
+                        given["archive_id"].cast("bigint").alias("archive_id"),
+                        given["fetched_at"].cast("timestamp").alias("fetched_at"))
+
+
 def fetch_results(files: DataFrame) -> DataFrame:
     """Per fetch, why its archive can't be used (NULL if it can)."""
     opened = F.bool_and(F.col("intact") | F.col("member").isNotNull())
@@ -53,8 +73,8 @@ def counted_files(files: DataFrame) -> DataFrame:
 
 
 def backfill(archives: DataFrame, root: str, name: str) -> Backfill:
-    """archives(archive_id, release_date, archive, fetched_at, content) -> register rows, unreadable
-    archives and rejected files, each with its reason.
+    """archives(archive_id, release_date, archive, fetched_at, content), or with path and length in place
+    of content -> register rows, unreadable archives and rejected files, each with its reason.
 
     An archive counts only if all its members unpack. Of several fetches of one archive the latest
     readable one counts. The rows go to a new table under `root`, which view `name` shows once it

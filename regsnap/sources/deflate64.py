@@ -42,11 +42,11 @@ class _Bits:
         self.data, self.at, self.held, self.n = data, 0, 0, 0
 
     def fill(self) -> None:
-        """Hold at least 48 bits; the data may be followed by a few zero bytes, not by more."""
-        if self.at > len(self.data) + 16:
+        """Hold 256 more bits; the data may be followed by some zero bytes, not by more."""
+        if self.at > len(self.data) + 32:
             raise ValueError("the data ends early")
-        self.held |= int.from_bytes(self.data[self.at:self.at + 8], "little") << self.n
-        self.at, self.n = self.at + 8, self.n + 64
+        self.held |= int.from_bytes(self.data[self.at:self.at + 32], "little") << self.n
+        self.at, self.n = self.at + 32, self.n + 256
 
     def take(self, n: int) -> int:
         if self.n < n:
@@ -89,6 +89,54 @@ def _block_codes(bits: _Bits) -> tuple[tuple[list[int], int], tuple[list[int], i
     return _code(lengths[:literals]), _code(lengths[literals:])
 
 
+def _copy_block(bits: _Bits, literal: tuple[list[int], int], distance: tuple[list[int], int], out: bytearray,
+                size: int) -> None:
+    """Append what a packed block stands for. Nearly all time goes here, so the bits are held in plain variables."""
+    (literals, width), (distances, far_width) = literal, distance
+    mask, far_mask = (1 << width) - 1, (1 << far_width) - 1
+    held, n = bits.held, bits.n
+    while True:
+        if n < 60:  # the most that one copy takes: 15 + 16 bits for its length, 15 + 14 for its distance
+            bits.held, bits.n = held, n
+            bits.fill()
+            held, n = bits.held, bits.n
+        entry = literals[held & mask]
+        used, symbol = entry & 15, entry >> 4
+        held >>= used
+        n -= used
+        if symbol < _END:
+            if not used:
+                raise ValueError("unknown code")
+            out.append(symbol)
+            continue
+        if len(out) > size:
+            raise ValueError("more data than recorded")
+        if symbol == _END:
+            bits.held, bits.n = held, n
+            return
+        if symbol > 285:
+            raise ValueError("unknown length")
+        length, extra = _LENGTHS[symbol - 257]
+        length += held & (1 << extra) - 1
+        held >>= extra
+        entry = distances[held & far_mask]
+        used = entry & 15
+        if not used:
+            raise ValueError("unknown code")
+        held >>= used
+        back, more = _DISTANCES[entry >> 4]
+        back += held & (1 << more) - 1
+        held >>= more
+        n -= extra + used + more
+        start = len(out) - back
+        if start < 0:
+            raise ValueError("a copy from before the start")
+        if back >= length:
+            out += out[start:start + length]
+        else:
+            out += (out[start:] * (length // back + 1))[:length]
+
+
 def inflate64(data: bytes, size: int) -> bytes:
     """The `size` bytes packed in `data`; ValueError if it is damaged or holds more."""
     bits, out, final = _Bits(data), bytearray(), False
@@ -102,21 +150,5 @@ def inflate64(data: bytes, size: int) -> bytes:
                 raise ValueError("damaged length of a stored block")
             out += bits.whole_bytes(n)
             continue
-        literal, distance = _FIXED if kind == 1 else _block_codes(bits)
-        while (symbol := bits.symbol(literal)) != _END:
-            if symbol < _END:
-                out.append(symbol)
-            else:
-                if symbol > 285:
-                    raise ValueError("unknown length")
-                least, extra = _LENGTHS[symbol - 257]
-                n = least + bits.take(extra)
-                least, extra = _DISTANCES[bits.symbol(distance)]
-                start = len(out) - least - bits.take(extra)
-                if start < 0:
-                    raise ValueError("a copy from before the start")
-                piece = out[start:start + n]
-                out += (piece * (n // len(piece) + 1))[:n]
-            if len(out) > size:
-                raise ValueError("more data than recorded")
+        _copy_block(bits, *(_FIXED if kind == 1 else _block_codes(bits)), out, size)
     return bytes(out)

@@ -12,8 +12,8 @@ def read_member_folder(spark: SparkSession, path: str, release_date, archive: st
     landed_at, content). The member name is the file's base name, or the value of a
     partition folder `member_column=<name>` when the files were written per member.
 
-    Zero-byte files are listed too. Names starting with '_' or '.' are hidden by Spark's file
-    listing, so such members cannot be read from a folder.
+    Spark's file listing leaves out files without a single byte and names starting with '_' or '.',
+    so such members cannot be read from a folder.
     """
     df = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     base = F.url_decode(F.replace(F.regexp_extract("path", r"([^/]+)$", 1), F.lit("+"), F.lit("%2B")))

@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from regsnap.operators.backfill import backfill
+from regsnap.operators.backfill import archives_in_folder, backfill
 from regsnap.operators.sinks import append_rows, create_table
-from regsnap.sources.archive import expand_archives, read_archives, unpack
+from regsnap.sources.archive import expand_archive_files, expand_archives, list_archives, unpack
 from regsnap.sources.deflate64 import inflate64
 from xml_oracle import parse
 
@@ -114,10 +114,51 @@ def test_which_archives_and_files_count(spark):
     assert [d.count() for d in nothing] == [0, 0, 0] and spark.table("small_register").count() == 0
 
 
-def test_archives_in_a_folder(spark, tmp_path):
-    (tmp_path / "a.zip").write_bytes(packed([("x", b"1"), ("y", b"")]))
-    got = expand_archives(read_archives(spark, str(tmp_path))).filter("member IS NOT NULL")
-    assert sorted((r.archive, r.member, bytes(r.content)) for r in got.collect()) == [("a.zip", "x", b"1"), ("a.zip", "y", b"")]
+def test_archive_files_give_the_same_members(spark, tmp_path, monkeypatch):
+    damaged = bytearray(packed([("a", b"abc")], zipfile.ZIP_STORED))
+    damaged[32] ^= 1
+    files = {"один 100%25.zip": packed([("x", b"1"), ("папка/", b""), ("папка/y", b""), ("x", b"2" * 90000)]),
+             "damaged.zip": bytes(damaged), "cut.zip": packed([("a", b"x")])[:-9], "no files.zip": packed([])}
+    with monkeypatch.context() as m:  # sizes and places in the fields for large archives
+        m.setattr(zipfile, "ZIP64_LIMIT", 0)
+        files["large fields.zip"] = packed([("a", b"abc" * 50), ("b", b"d")])
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    columns = "archive", "member", "index", "n_bytes", "crc", "content"
+    got = expand_archive_files(list_archives(spark, str(tmp_path))).select(*columns)
+    held = spark.createDataFrame(list(files.items()), "archive string, content binary")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expand_archives(held).select(*columns).collect()))
+
+
+def test_archive_over_4_gb_is_read_by_many_tasks(spark, tmp_path):
+    # The file has holes: it takes hardly any disk.
+    path, gap = tmp_path / "large.zip", 150 << 20
+    members = {f"{i}.xml": b"%d" % i * 1000 for i in range(30)}
+    with open(path, "wb") as out, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, data in members.items():
+            z.writestr(name, data)
+            z.start_dir += gap
+    assert path.stat().st_size > 4 << 30
+    got = (expand_archive_files(list_archives(spark, str(tmp_path))).filter("member IS NOT NULL")
+           .withColumn("task", F.spark_partition_id()).collect())
+    assert {r.member: bytes(r.content) for r in got} == members
+    assert len({r.task for r in got}) > 10
+
+
+def test_backfill_from_files_equals_backfill_from_the_table(spark, tmp_path):
+    rows = [(1, DAY, "one.zip", HOUR, packed([("a.xml", register_file("7700000001"))])),
+            (2, DAY, "one.zip", HOUR + dt.timedelta(hours=1), packed([("a.xml", register_file("7700000002")), ("b.xml", b"<a>")])),
+            (3, DAY, "one.zip", HOUR + dt.timedelta(hours=2), b"PK")]
+    for archive_id, day, name, fetched_at, content in rows:
+        folder = tmp_path / f"release_date={day}" / f"fetched_at={fetched_at}".replace(":", "%3A") / f"archive_id={archive_id}"
+        folder.mkdir(parents=True)
+        (folder / name).write_bytes(content)
+    root = f"{spark.conf.get('spark.checkpoint.dir')}/backfill-test-files"
+    from_files = backfill(archives_in_folder(spark, str(tmp_path)), root, "register_from_files")
+    from_table = backfill(spark.createDataFrame(rows, SCHEMA), root, "register_from_table")
+    assert [r.inn_ul for r in from_files.register.collect()] == ["7700000002"]
+    for a, b in zip(from_files, from_table):
+        assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
 
 
 def test_tables_check_their_column_widths(spark, tmp_path):
