@@ -35,6 +35,7 @@ LENGTH, GRAM = 100, 20
 # A stretch's text: at most as many windows as places for the anchor, and the last one's bytes.
 WIDEST = 2 * LENGTH - GRAM
 BASE = 0x9E3779B97F4A7C15
+PART_BYTES = 1 << 20
 CHUNK_BYTES, SORT_ROWS, WINDOWS_HELD = 4 << 20, 32_768, 200_000
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -103,11 +104,16 @@ def _bytes(column: pa.Array) -> list[bytes]:
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, rows = _bytes(batch.column("text")), batch.column("row").to_numpy()
-        docs = batch.column("doc").to_numpy()
+        # Long texts are taken in parts that overlap by all but one byte of a window, so none is held hashed as a whole.
+        parts = [(i, at, text[at:at + PART_BYTES + LENGTH - 1]) for i, text in enumerate(_bytes(batch.column("text")))
+                 for at in range(0, max(len(text) - LENGTH + 1, 1), PART_BYTES)]
+        whole, begin = (np.array(x, np.int64) for x in ([p[0] for p in parts], [p[1] for p in parts]))
+        texts = [p[2] for p in parts]
+        rows, docs = batch.column("row").to_numpy()[whole], batch.column("doc").to_numpy()[whole]
         cuts = np.flatnonzero(np.diff(np.cumsum([0, *map(len, texts)]) // CHUNK_BYTES)) + 1
         for a, b in zip([0, *cuts], [*cuts, len(texts)]):
             of, start, count, anchor, content = stretches(texts[a:b])
+            start = start + begin[a:b][of]
             order = np.lexsort((start, rows[a:b][of], docs[a:b][of], content, anchor))
             of, start, count, anchor, content = (x[order] for x in (of + a, start, count, anchor, content))
             # Copies within a batch are settled here, so a much-repeated text is not sent whole.

@@ -28,6 +28,8 @@ from regsnap.llm.storage import new_folder, table
 
 MAGIC = 0x3144524148534B54
 SHARD_IDS = 2_000_000
+# Key of documents without an id.
+NO_KEY = -(1 << 63)
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -118,24 +120,24 @@ def _shards(path: str, end_id: int, shard_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, part, n = encoder(path), TaskContext.get().partitionId(), 0
         width = int(code.id_type[2])
-        keys, sizes, parts, held = [], [], [], 0
+        keys, sizes, parts, held, before = [], [], [], 0, 0
 
         def flush() -> pa.RecordBatch:
             file = write_shard(np.concatenate(keys), np.concatenate(sizes), b"".join(parts), width)
-            return pa.record_batch([[f"s{part:08d}-{n:08d}"], pa.array([held]), pa.array([file])],
-                                   names=["shard", "n_ids", "file"])
+            return pa.record_batch([[f"s{part:08d}"], [f"{n:08d}-{before}-{held}"], pa.array([file])],
+                                   names=["part", "shard", "file"])
         for batch in batches:
             if not batch.num_rows:
                 continue
             ids, at = code.encode_batch(batch.column("text"))
             ids, at = np.insert(ids, at[1:], end_id), at + np.arange(len(at))
-            keys.append(batch.column("doc_id").to_numpy())
+            keys.append(batch.column("doc_id").fill_null(NO_KEY).to_numpy())
             sizes.append(np.diff(at))
             parts.append(ids.astype(code.id_type).tobytes())
             held += len(ids)
             if held >= shard_ids:
                 yield flush()
-                keys, sizes, parts, held, n = [], [], [], 0, n + 1
+                keys, sizes, parts, held, before, n = [], [], [], 0, before + held, n + 1
         if held:
             yield flush()
     return run
@@ -145,17 +147,18 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str, shar
     """Write the ids of docs(doc_id, text), each document followed by `end_id`, to `folder` in
     ascending doc_id order, about `shard_ids` ids to a file.
 
-    A null text is `end_id` alone. Documents that share an id lie side by side under one key; a
-    document without an id could not be looked up and is left out. Other columns are ignored. The
+    A null text is `end_id` alone. Documents that share an id lie side by side under one key, and
+    so do those without an id, which come first; their key is the smallest 64-bit number, which is
+    thus no id of its own. Other columns are ignored. The
     files are written by Spark's own writer, so any storage Spark writes to will do, and a lost
     task leaves nothing half-written.
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
+    (docs.select(F.col("doc_id").cast("long"), "text")
      .repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_shards(tokenizer, end_id, shard_ids), "shard string, n_ids long, file binary")
-     .select("shard", "n_ids", F.col("file").cast("string").alias("value"))
-     .write.partitionBy("shard", "n_ids").text(folder))
+     .mapInArrow(_shards(tokenizer, end_id, shard_ids), "part string, shard string, file binary")
+     .select("part", "shard", F.col("file").cast("string").alias("value"))
+     .write.partitionBy("part", "shard").text(folder))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +169,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
             for some in np.array_split(docs, len(docs) // 4096 + 1):
                 yield pa.record_batch([
-                    pa.array(shard.keys[some]), pa.array(base + shard.starts[some].astype(np.int64)),
+                    pa.array(shard.keys[some], mask=shard.keys[some] == NO_KEY), pa.array(base + shard.starts[some].astype(np.int64)),
                     pa.array((shard.starts[some + 1] - shard.starts[some]).astype(np.int64)),
                     pa.array([shard.ids(d).tobytes() for d in some.tolist()], pa.binary())],
                     names=["doc_id", "start", "n_tokens", "ids"])
@@ -175,13 +178,15 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the shard files, found through their indexes: doc_id, start (ids of all
     documents before it), n_tokens and ids (little-endian unsigned 32-bit)."""
-    name = lambda part, of: F.regexp_extract("path", f"/{part}=({of})/", 1).alias(part)
+    place = r"/part=(s\d+)/shard=\d+-(\d+)-(\d+)/"
+    part, before, n_ids = (F.regexp_extract("path", place, i) for i in (1, 2, 3))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select(
-        "content", name("shard", "[^/]+"), name("n_ids", "[0-9]+").cast("long").alias("n_ids"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    bases = files.select("shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
-    # One small row per file of millions of ids.
-    return files.select("shard", "content").join(F.broadcast(bases), "shard").select("content", "base").mapInArrow(
+        "content", part.alias("part"), before.cast("long").alias("before"), n_ids.cast("long").alias("n_ids"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (files.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
+             .select("part", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("base")))
+    # One small row per task that wrote files, however many files there are.
+    return files.join(F.broadcast(parts), "part").select("content", (F.col("base") + F.col("before")).alias("base")).mapInArrow(
         _read, "doc_id long, start long, n_tokens long, ids binary")
 
 

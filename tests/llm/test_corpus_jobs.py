@@ -107,13 +107,16 @@ def test_token_counts_come_from_the_cache(spark, docs, texts):
 
 def test_token_files_and_absent_keys(spark, docs, texts):
     own, folder = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), new_folder(spark, "files")
-    twice = docs.union(docs.filter("doc_id = 3"))
+    twice = docs.select("doc_id", "text").union(docs.filter("doc_id = 3").select("doc_id", "text"))
+    twice = twice.union(spark.sql("SELECT NULL, 'no id' UNION ALL SELECT NULL, NULL"))
     token_files.write_tokens(twice, tokenizer("byte_bpe_50k.json"), 0, folder, shard_ids=500)
     rows, at = sorted(token_files.read_tokens(spark, folder).collect(), key=lambda r: r.start), 0
-    assert [r.doc_id for r in rows] == sorted([*texts, 3])
+    assert [r.doc_id for r in rows] == [None, None, *sorted([*texts, 3])]
+    nameless = sorted(np.frombuffer(r.ids, "<u4").tolist() for r in rows[:2])
+    assert nameless == sorted([own.encode("no id", add_special_tokens=False).ids + [0], [0]])
     for r in rows:
         assert r.start == at
-        assert np.frombuffer(r.ids, "<u4").tolist() == own.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [0]
+        assert r.doc_id is None or np.frombuffer(r.ids, "<u4").tolist() == own.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [0]
         at += r.n_tokens
     keys = np.arange(0, 3000, 3)
     shard = token_files.Shard(token_files.write_shard(keys, np.ones(1000, int), bytes(2000), 2))
@@ -185,6 +188,15 @@ def test_repeated_strings(docs, texts, crowd):
     assert {r.doc.doc_id: bytes(r.kept) for r in substrings.remove_repeated_strings(docs, crowd).collect()} == want
 
 
+def test_repeated_strings_in_texts_of_several_parts(spark):
+    long = random.Random(5).randbytes(700_000).hex()
+    assert len(long) > substrings.PART_BYTES
+    texts = [long, f"x{long[900_000:1_150_000]}y", f"abc{long}", long[:99], long[substrings.PART_BYTES - 50:][:100]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc.doc_id: bytes(r.kept).decode() for r in substrings.remove_repeated_strings(docs).collect()}
+    assert kept == {0: long, 1: "xy", 2: "abc", 3: long[:99], 4: ""}
+
+
 def test_repeated_strings_when_files_are_split_differently_later(spark, tmp_path):
     r = random.Random(8)
     texts = [" ".join(str(r.random()) for _ in range(r.randint(10, 40))) for _ in range(12)]
