@@ -17,7 +17,7 @@ _PATHS = pa.list_(pa.struct([("path", pa.string()), ("n", pa.int64()), ("longest
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for content in batch.column("content").to_pylist():
+        for content in (c.as_py() for c in batch.column("content")):
             paths = None if content is None else read_paths(content)
             found.append(paths and [{"path": p, "n": n, "longest": longest} for p, (n, longest) in paths.items()])
         yield batch.drop_columns(["content"]).append_column("paths", pa.array(found, _PATHS))

@@ -74,7 +74,7 @@ def _rows(mapping: TableMapping):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.drop_columns(["content"])
-            for i, content in enumerate(batch.column("content").to_pylist()):
+            for i, content in enumerate(c.as_py() for c in batch.column("content")):
                 whole, root, records = read_records(content or b"", mapping.record)
                 if whole and root.name == mapping.root and records:
                     own = keys.take(pa.array([i] * len(records)))

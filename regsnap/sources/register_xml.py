@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from regsnap.sources.xml_reader import Element, read_records
+from regsnap.sources.xml_reader import read_elements
 
 RECORD = "Документ"
 IP_CHILD = "ИПВклМСП"
@@ -82,41 +81,93 @@ def declared_encoding(content: Column) -> Column:
     return F.when(enc != "", F.lower(enc))
 
 
-def _shape(kind: T.StructType) -> tuple[list[tuple[str, str]], dict]:
-    """Columns and the attributes they hold, and the shape of each child that is kept."""
-    children = {f.name: _shape(f.dataType.elementType) for f in kind if isinstance(f.dataType, T.ArrayType)}
-    return [(f.name, f.name[1:]) for f in kind if f.name not in children], children
-
-
-_RECORD_SHAPE = _shape(RECORD_SCHEMA)
-
-
-def _row(element: Element, shape: tuple = _RECORD_SHAPE) -> dict:
-    columns, children = shape
-    row = {column: element.attributes.get(name) for column, name in columns} | {name: [] for name in children}
-    for child in element.children:
-        if child.name in children:
-            row[child.name].append(_row(child, children[child.name]))
-    return row
+# File contents parsed before their rows are sent on, so that a task holds little more than one file.
+_SEND_BYTES = 4 << 20
+
+
+class _Elements:
+    """The elements of one kind in columns: their attributes, where the children of each end, and the children."""
+
+    def __init__(self, kind: T.StructType):
+        self.fields = [f.name for f in kind]
+        self.children = {f.name: _Elements(f.dataType.elementType) for f in kind if isinstance(f.dataType, T.ArrayType)}
+        self.values = {name: [] for name in self.fields if name not in self.children}
+        self.ends = {name: [0] for name in self.children}
+        self.attributes = [(name[1:], column) for name, column in self.values.items()]
+        self.counted = self.attributes[0][1]
+        self.closing = [(ends, self.children[name].counted) for name, ends in self.ends.items()]
+
+    def add(self, attributes: dict[str, str]) -> None:
+        for name, column in self.attributes:
+            column.append(attributes.get(name))
+
+    def close(self) -> None:
+        """No more children for the element added last."""
+        for ends, children in self.closing:
+            ends.append(len(children))
+
+    def cut(self, n: int) -> None:
+        """Drop all elements after the first `n`, with their children."""
+        for column in self.values.values():
+            del column[n:]
+        for name, ends in self.ends.items():
+            del ends[n + 1:]
+            self.children[name].cut(ends[-1])
+
+    def arrow(self, missing: list[bool] | None = None) -> pa.StructArray:
+        columns = [pa.array(self.values[name], pa.string()) if name in self.values else
+                   pa.ListArray.from_arrays(pa.array(self.ends[name], pa.int32()), self.children[name].arrow())
+                   for name in self.fields]
+        return pa.StructArray.from_arrays(columns, self.fields, mask=missing and pa.array(missing))
+
+
+def _read_file(content: bytes, files: _Elements, damaged: bool) -> bool:
+    """Add a file and its records to `files`; returns whether it is well-formed. Of one that isn't, the
+    records before its first error are kept if `damaged`."""
+    records = files.children[RECORD]
+    n_files, open_ = len(files.counted), []
+
+    def start(name: str, attributes: dict[str, str]) -> None:
+        if open_:
+            element = open_[-1] and open_[-1].children.get(name)
+        else:
+            element = files
+        if element:
+            element.add(attributes)
+        open_.append(element)
+
+    def end(name: str) -> None:
+        element = open_.pop()
+        if element and open_:
+            element.close()
+
+    whole = read_elements(content, start, end)
+    if len(files.counted) == n_files:
+        files.add({})
+    # A record that the damage cuts short has not been closed.
+    records.cut(len(records.ends[ORG_CHILD]) - 1 if whole or damaged else files.ends[RECORD][-1])
+    files.close()
+    return whole
 
 
 def _parse(damaged: bool):
-    kind = to_arrow_type(FILE_SCHEMA)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, readable, parsed = [], [], []
-            for content in batch.column("content").to_pylist():
-                whole, root, records = read_records(content or b"", RECORD)
+            contents, keys = batch.column("content"), batch.drop_columns(["content"])
+            first, held, sizes, readable, files = 0, 0, [], [], _Elements(FILE_SCHEMA)
+            for at in range(len(batch)):
+                content = contents[at].as_py()
                 sizes.append(None if content is None else len(content))
-                readable.append(whole)
-                parsed.append({FILE_ID_ATTR: root and root.attributes.get(FILE_ID_ATTR[1:]), RECORD: [_row(r) for r in records]}
-                              if whole or damaged else None)
-            out = batch.drop_columns(["content"])
-            for name, column in (("n_bytes", pa.array(sizes, pa.int64())), ("readable", pa.array(readable, pa.bool_())),
-                                 ("parsed", pa.array(parsed, kind))):
-                out = out.append_column(name, column)
-            yield out
+                readable.append(_read_file(content or b"", files, damaged))
+                held += sizes[-1] or 0
+                if held >= _SEND_BYTES or at == len(batch) - 1:
+                    out = keys.slice(first, len(sizes))
+                    parsed = files.arrow(None if damaged else [not r for r in readable])
+                    for name, column in (("n_bytes", pa.array(sizes, pa.int64())), ("readable", pa.array(readable, pa.bool_())),
+                                         ("parsed", parsed)):
+                        out = out.append_column(name, column)
+                    yield out
+                    first, held, sizes, readable, files = at + 1, 0, [], [], _Elements(FILE_SCHEMA)
     return run
 
 

@@ -3,6 +3,7 @@ and the laws that hold between these jobs and the load on whole tables."""
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from compare import assert_same
 from regsnap.operators.format_census import format_census, with_paths
 from regsnap.operators.salvage import false_removals, rejected_records
 from regsnap.plans import clients, files, register
+from regsnap.sources import register_xml
 from regsnap.sources.annotated_schema import REGISTER_SCHEMA, read_mapping, shred
 
 GOOD = '<Документ ДатаВклМСП="10.08.2016" КатСубМСП=" 2 "><ОргВклМСП ИННЮЛ="77"/><ОргВклМСП ИННЮЛ="78"/></Документ>'
@@ -94,3 +96,13 @@ def test_format_census_of_whole_tables(spark, odd):
     rows = files.xml_format_census(spark, odd).collect()
     assert {r.path for r in rows} >= {"/Файл", "/Файл/Документ/@КатСубМСП"} and len({(r.release_date, r.path) for r in rows}) == len(rows)
     assert len({r.release_date.year for r in rows}) == 2
+
+
+def test_large_files_are_sent_on_one_by_one(spark):
+    """Files of 3 MB each, made up for the test: no more than two are held at a time."""
+    content = f"<Файл>{GOOD * 25_000}</Файл>".encode()
+    files = pa.record_batch({"member": [f"{i}.xml" for i in range(5)], "content": [content[:3 << 20], None, content, content, content]})
+    sent = list(register_xml._parse(damaged=True)(iter([files])))
+    assert [b.column("member").to_pylist() for b in sent] == [["0.xml", "1.xml", "2.xml"], ["3.xml"], ["4.xml"]]
+    n = [len(f["Документ"]) for b in sent for f in b.column("parsed").to_pylist()]
+    assert n == [(len(content[:3 << 20]) - len("<Файл>".encode())) // len(GOOD.encode()), 0, 25_000, 25_000, 25_000]
