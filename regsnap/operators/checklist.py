@@ -139,25 +139,41 @@ def valid_on(start: Column, end: Column, d: Column) -> Column:
     return (start <= d) & (end.isNull() | (end > d))
 
 
-def reconcile(list_rows: DataFrame, history_rows: DataFrame) -> DataFrame:
-    """Full outer join of list rows (upload_id, period_end, inn, category) with history rows
-    valid for that upload (upload_id, institution_id, inn, category) on (upload_id, trimmed INN).
-    NULL or empty INNs never pair."""
-    l = (list_rows.select("upload_id", trim_spaces(F.col("inn")).alias("inn"), F.col("category").alias("list_category"))
-         .withColumn("_lk", F.when(F.col("inn") != "", F.col("inn"))))
-    h = (history_rows.select("upload_id", "institution_id", trim_spaces(F.col("inn")).alias("h_inn"),
-                             F.col("category").alias("history_category"))
-         .withColumn("_hk", F.when(F.col("h_inn") != "", F.col("h_inn"))))
-    cond = (l["upload_id"] == h["upload_id"]) & (l["_lk"] == h["_hk"])
-    j = l.alias("l").join(h.alias("h"), cond, "full_outer")
-    paired = F.col("l._lk").isNotNull() & F.col("h._hk").isNotNull()
-    status = (F.when(paired & F.col("list_category").eqNullSafe(F.col("history_category"))
-                     & F.col("list_category").isNotNull(), "match")
-              .when(paired, "category_mismatch")
-              .when(F.col("h.upload_id").isNull(), "only_in_list")
-              .otherwise("only_in_history"))
-    return j.select(F.coalesce(F.col("l.upload_id"), F.col("h.upload_id")).alias("upload_id"),
-                    F.coalesce(F.col("l.inn"), F.col("h.h_inn")).alias("inn"),
-                    F.col("h.institution_id").alias("institution_id"),
-                    F.col("list_category").cast("int"), F.col("history_category").cast("int"),
-                    status.alias("status"))
+def reconcile(list_rows: DataFrame, history: DataFrame, periods: DataFrame) -> DataFrame:
+    """Every list row (upload_id, inn, category) against the history rows (institution_id, inn, category,
+    date_start, date_end) valid on the period end of its upload, paired on the trimmed INN, and every valid
+    history row that the list of an upload lacks. NULL or empty INNs never pair.
+
+    `periods` has the period_end of each upload_id. Most clients are valid for every upload, so the result
+    grows with clients x uploads. Only clients and list rows are shuffled: a client meets the list rows with
+    its INN first, and is repeated for the uploads after that, within its task.
+    """
+    key = F.when(F.col("inn") != "", F.col("inn")).alias("key")
+    listed = list_rows.select("upload_id", trim_spaces(F.col("inn")).alias("inn"), F.col("category").cast("int").alias("list_category")).select("*", key)
+    # Both are read several times below.
+    listed, clients = checkpoint_df(listed), checkpoint_df(history.select(
+        "institution_id", trim_spaces(F.col("inn")).alias("inn"), F.col("category").cast("int").alias("history_category"),
+        "date_start", "date_end").select("*", key))
+    ends = periods.filter("period_end IS NOT NULL").select("upload_id", "period_end")  # a row per workbook
+
+    per_key = (listed.filter("key IS NOT NULL").groupBy("key", "upload_id", "list_category").agg(F.count("*").alias("n"))
+               .groupBy("key").agg(F.collect_list(F.struct("upload_id", "list_category", "n")).alias("listed")))
+    # Dealt out by number, as each row becomes many.
+    tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = join_spread(clients, per_key, ["key"], ["institution_id", "date_start"], "left").repartition(tasks)
+    valid = met.join(F.broadcast(ends), valid_on(F.col("date_start"), F.col("date_end"), F.col("period_end")))
+    own = F.filter("listed", lambda row: row["upload_id"] == F.col("upload_id"))
+    copies = F.flatten(F.transform(own, lambda row: F.array_repeat(row["list_category"], row["n"].cast("int"))))
+    status = (F.when(F.col("at").isNotNull(), F.when(F.col("list_category") == F.col("history_category"), "match").otherwise("category_mismatch"))
+              .when(F.col("upload_id").isNull(), "only_in_list").otherwise("only_in_history"))
+    of_history = valid.select("upload_id", "inn", "institution_id", "history_category", F.posexplode_outer(copies).alias("at", "list_category")).select(
+        "upload_id", "inn", "institution_id", "list_category", "history_category", status.alias("status"))
+
+    # The list rows that no valid history row has the INN of. An INN has few different intervals.
+    intervals = clients.filter("key IS NOT NULL").groupBy("key").agg(F.collect_set(F.struct("date_start", "date_end")).alias("intervals"))
+    of_upload = ends.groupBy("upload_id").agg(F.collect_set("period_end").alias("ends"))
+    paired = F.exists("intervals", lambda i: F.exists("ends", lambda end: valid_on(i["date_start"], i["date_end"], end)))
+    of_list = (listed.join(intervals, "key", "left").join(F.broadcast(of_upload), "upload_id", "left").filter(~F.coalesce(paired, F.lit(False)))
+               .select("upload_id", "inn", F.lit(None).cast("bigint").alias("institution_id"), "list_category",
+                       F.lit(None).cast("int").alias("history_category"), F.lit("only_in_list").alias("status")))
+    return of_history.union(of_list)

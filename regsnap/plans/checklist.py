@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsnap import session, tables
-from regsnap.functions.joins import join_spread
 from regsnap.functions.text import trim_spaces
 from regsnap.operators import checklist as K
 from regsnap.operators import entities as E
@@ -63,20 +62,11 @@ def default_report_date(spark: SparkSession, data_dir: str, today=None) -> DataF
     return K.default_report_date(K.upload_checklist(rows, ups), ups, today)
 
 
-def _history_rows_for(spark, data_dir, periods: DataFrame) -> DataFrame:
-    """History rows valid at each upload's period end, under the replay up to that date:
-    rows opened by steps after the period end do not count, rows ended by them still do."""
+def _dated_history(spark, data_dir) -> DataFrame:
+    """History rows for use on any date, under the replay up to that date: rows opened by later steps do
+    not count, rows ended by them still do."""
     h = replayed_store(spark, data_dir).history()
-    month = lambda c: F.trunc(c, "month")
-    p = periods.filter("period_end IS NOT NULL").select("upload_id", "period_end", month("period_end").alias("month"))
-    first, last = p.agg(F.min("month"), F.max("month")).first()
-    # A row meets only the uploads of the months in which it is valid.
-    begin = F.greatest(month(F.greatest("date_start", "opened_in")), F.lit(first).cast("date"))
-    end = F.least(month(F.coalesce("date_end", F.lit(last).cast("date"))), F.lit(last).cast("date"))
-    by_month = h.withColumn("month", F.explode(F.when(begin <= end, F.sequence(begin, end, F.expr("INTERVAL 1 MONTH")))))
-    return join_spread(by_month, p, ["month"], ["institution_id", "date_start"]).filter(
-        (F.col("opened_in") <= F.col("period_end")) & K.valid_on(F.col("date_start"), F.col("date_end"), F.col("period_end"))
-    ).select("upload_id", "institution_id", "inn", "category")
+    return h.withColumn("date_start", F.when(F.col("date_start").isNotNull(), F.greatest("date_start", "opened_in")))
 
 
 def reconcile_for_uploads(spark: SparkSession, data_dir: str, uploads: DataFrame) -> DataFrame:
@@ -92,10 +82,9 @@ def _reconcile(spark, data_dir, upload_id=None):
 
 def _reconcile_rows(spark, data_dir, rows, ups):
     cl = K.upload_checklist(rows, ups)
-    periods = K.period_end(ups)
     lst = cl.filter(F.col("included_on") <= F.col("period_end")).filter(
         F.col("excluded_on").isNull() | (F.col("excluded_on") > F.col("period_end")))
-    return K.reconcile(lst, _history_rows_for(spark, data_dir, periods))
+    return K.reconcile(lst, _dated_history(spark, data_dir), K.period_end(ups))
 
 
 @job
