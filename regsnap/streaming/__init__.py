@@ -9,7 +9,7 @@ from regsnap import session, tables
 from regsnap.functions.windows import checkpoint_df
 from regsnap.operators.clients import HISTORY_COLUMNS
 from regsnap.operators.release_tables import new_load
-from regsnap.plans.common import first_release, job, release_list, snapshots
+from regsnap.plans.common import first_release, job, release_list
 from regsnap.plans.register import pending_releases
 from regsnap.streaming.refresh import RESULT_SCHEMA, ReleaseLoader
 
@@ -32,14 +32,15 @@ def refresh_release_job(spark: SparkSession, data_dir: str, release_date=None) -
 def withdraw_release(spark: SparkSession, data_dir: str, release_date=None) -> DataFrame:
     """The clients' history after all releases were loaded and one (default: the second latest) was
     taken back. Each run loads them into a target of its own."""
-    releases = release_list(snapshots(spark, data_dir))
     t = lambda n: tables.read_table(spark, data_dir, n)
     target = ReleaseLoader(spark, f"{session.state_root(spark, data_dir, 'withdrawal')}/{new_load()}", t(tables.REGISTER_FILES),
                            spark.createDataFrame([], "release_text string"), t(tables.INSTITUTIONS), t(tables.CATEGORY_HISTORY).select(*HISTORY_COLUMNS))
     target.history.seed(target.seed_history)
-    if releases:
-        target.refresh_many(target.register_files, releases)
-        target.withdraw(release_date or releases[-2:][0])
+    # Releases without register rows are not loaded.
+    target.refresh_many(target.register_files, release_list(target.register_files))
+    loaded = release_list(target.outcomes())
+    if loaded:
+        target.withdraw(release_date or loaded[-2:][0])
     return target.history.current()
 
 

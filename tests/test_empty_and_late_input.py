@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regsnap import streaming
+from regsnap.operators import snapshot
 from regsnap.operators.history_repair import repaired_history
 from regsnap.operators.history_store import ReleaseRefused
 from regsnap.plans import checklist, clients, pages
@@ -89,3 +90,10 @@ def test_withdrawn_release_leaves_no_trace(spark, odd, tmp_path, monkeypatch):
     assert rows(target.history.current()) == rows(without(releases[2], releases[3]))
     assert target.snapshots.snapshot(releases[3]).count() == target.snapshots.quarantine(releases[3]).count() == 0
     assert releases[3] not in {r[0] for r in target.ledger().collect()}
+
+
+def test_withdrawal_parses_the_register_once(spark, odd, tmp_path, monkeypatch):
+    parses, parse = [], snapshot.validated_members
+    monkeypatch.setattr(snapshot, "validated_members", lambda *a, **k: parses.append(1) or parse(*a, **k))
+    assert streaming.withdraw_release(spark, copied(spark, odd, tmp_path / "once", "true")).count() > 0
+    assert len(parses) == 1
