@@ -39,6 +39,11 @@ def snapshot(validated: DataFrame) -> DataFrame:
     return X.snapshot_rows(X.records(validated, accepted_only=True)).select(*SNAPSHOT_COLUMNS)
 
 
+def accepted_rows(records: DataFrame) -> DataFrame:
+    """The same rows from `register_records` with `accepted`."""
+    return X.snapshot_rows(records.filter("accepted").withColumnRenamed("source_file", "member")).select(*SNAPSHOT_COLUMNS)
+
+
 def load_release_snapshot(register_files: DataFrame, release_date=None) -> DataFrame:
     return snapshot(validated_members(register_files, release_date))
 

@@ -7,14 +7,16 @@ expressions on that row: validation needs no shuffle.
 
 from __future__ import annotations
 
+import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regsnap.sources.xml_reader import read_elements
+from regsnap.sources.xml_reader import read_elements, read_tree
 
 RECORD = "Документ"
 IP_CHILD = "ИПВклМСП"
@@ -83,6 +85,8 @@ def declared_encoding(content: Column) -> Column:
 
 # File contents parsed before their rows are sent on, so that a task holds little more than one file.
 _SEND_BYTES = 4 << 20
+# Larger files are read element by element, as a tree takes many times the bytes of its file.
+_TREE_BYTES = 4 << 20
 
 
 class _Elements:
@@ -106,6 +110,15 @@ class _Elements:
         for ends, children in self.closing:
             ends.append(len(children))
 
+    def add_trees(self, elements: list[ET.Element]) -> None:
+        """Add whole elements with their children."""
+        for name, column in self.attributes:
+            column += [e.get(name) for e in elements]
+        for name, ends in self.ends.items():
+            found = [e.findall(name) for e in elements]
+            ends += list(accumulate(map(len, found), initial=ends[-1]))[1:]
+            self.children[name].add_trees(list(chain.from_iterable(found)))
+
     def cut(self, n: int) -> None:
         """Drop all elements after the first `n`, with their children."""
         for column in self.values.values():
@@ -124,6 +137,10 @@ class _Elements:
 def _read_file(content: bytes, files: _Elements, damaged: bool) -> bool:
     """Add a file and its records to `files`; returns whether it is well-formed. Of one that isn't, the
     records before its first error are kept if `damaged`."""
+    root = read_tree(content) if len(content) <= _TREE_BYTES else None
+    if root is not None:
+        files.add_trees([root])
+        return True
     records = files.children[RECORD]
     n_files, open_ = len(files.counted), []
 

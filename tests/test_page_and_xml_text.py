@@ -2,11 +2,13 @@
 
 import xml.etree.ElementTree as ET
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from regsnap.functions.text import html_unescape
 from regsnap.operators.pages import has_table
+from regsnap.sources import register_xml
 from regsnap.sources.register_xml import declared_encoding, parse_members
 from regsnap.sources.xml_reader import read_paths, read_records
 
@@ -77,3 +79,12 @@ def test_long_declaration(spark):
     text = "<?xml version='1.0'" + " " * 400 + "encoding='windows-1251'?><a/>"
     df = spark.createDataFrame([(bytearray(text.encode()),)], "content binary")
     assert df.select(declared_encoding(F.col("content"))).first()[0] == "windows-1251"
+
+
+@pytest.mark.parametrize("damaged", [False, True])
+def test_small_and_large_files_are_read_alike(monkeypatch, damaged):
+    nested = f"<Файл ИдФайл='1'><x>{DOC}</x>{DOC}<Документ ДатаВклМСП='a'><ОргВклМСП/><ОргВклМСП ИННЮЛ='&lt;'/></Документ></Файл>"
+    batch = pa.record_batch({"content": [t.encode() for t in [*FILES, nested, ""]]})
+    small = list(register_xml._parse(damaged)([batch]))
+    monkeypatch.setattr(register_xml, "_TREE_BYTES", -1)
+    assert small == list(register_xml._parse(damaged)([batch]))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from regsnap.operators.format_census import format_census, with_paths
 from regsnap.operators.salvage import false_removals, rejected_records
+from regsnap.operators.snapshot import load_release_snapshot
 from regsnap.plans import clients, files, register
+from regsnap.plans.common import SnapshotStore
 from regsnap.sources import register_xml
 from regsnap.sources.annotated_schema import REGISTER_SCHEMA, read_mapping, shred
 
@@ -106,3 +108,11 @@ def test_large_files_are_sent_on_one_by_one(spark):
     assert [b.column("member").to_pylist() for b in sent] == [["0.xml", "1.xml", "2.xml"], ["3.xml"], ["4.xml"]]
     n = [len(f["Документ"]) for b in sent for f in b.column("parsed").to_pylist()]
     assert n == [(len(content[:3 << 20]) - len("<Файл>".encode())) // len(GOOD.encode()), 0, 25_000, 25_000, 25_000]
+
+
+def test_register_rows_are_stored_once(spark, odd, tmp_path):
+    landed = spark.read.parquet(f"{odd}/register_files.parquet")
+    store = SnapshotStore(spark, str(tmp_path), keep_records=True)
+    store.ensure(landed)
+    assert not (tmp_path / "snapshot").exists()
+    assert_same(store.snapshot(), [r.asDict() for r in load_release_snapshot(landed).collect()])
