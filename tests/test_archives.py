@@ -7,11 +7,13 @@ import zipfile
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
+from regsnap import session
 from regsnap.operators.backfill import archives_in_folder, backfill
 from regsnap.operators.sinks import append_rows, create_table
 from regsnap.sources.archive import expand_archive_files, expand_archives, list_archives, unpack
@@ -167,3 +169,15 @@ def test_tables_check_their_column_widths(spark, tmp_path):
     with pytest.raises(Exception, match="(?i)length"):
         append_rows(spark.sql("SELECT 1 AS n, 'abcd' AS code"), "narrow_codes")
     assert [tuple(r) for r in spark.table("narrow_codes").collect()] == [("abc", 1)]
+
+
+def test_large_values_reach_python_in_small_batches(spark):
+    """A task holds few of them at a time, however many there are."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n_bytes": [batch.nbytes]})
+
+    session.prepare(spark)
+    files = spark.range(0, 40, 1, 1).select(F.expr("CAST(repeat('x', 1000000) AS BINARY)").alias("content"))
+    batches = [r.n_bytes for r in files.mapInArrow(sizes, "n_bytes long").collect()]
+    assert sum(batches) >= 40_000_000 and max(batches) < 10_000_000
