@@ -60,7 +60,8 @@ def checklist_rows(sheet_rows: DataFrame, uploads: DataFrame) -> DataFrame:
         cell(COLUMNS["category"]).alias("_cat_text"),
         cell(COLUMNS["included_on"]).alias("_inc_text"),
         cell(COLUMNS["excluded_on"]).alias("_exc_text"))
-    return rows.join(period_end(uploads), "upload_id")
+    # A row per workbook. Shuffled by upload, all rows of a large workbook would meet in one task.
+    return rows.join(F.broadcast(period_end(uploads)), "upload_id")
 
 
 def upload_checklist(sheet_rows: DataFrame, uploads: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import datetime as dt
 from collections import Counter
 
-from regsnap.operators.checklist import reconcile
+from pyspark.sql import functions as F
+
+from regsnap.operators.checklist import reconcile, upload_checklist
 
 MAY, JUNE, JULY = dt.date(2022, 5, 31), dt.date(2022, 6, 30), dt.date(2022, 7, 31)
 
@@ -23,3 +25,17 @@ def test_each_upload_meets_the_history_of_its_own_day(spark):
     # Nothing is shuffled once the clients have been repeated for the uploads.
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "Exchange" not in plan.partition("BroadcastNestedLoopJoin")[0] and "BroadcastNestedLoopJoin" in plan
+
+
+def test_rows_of_one_workbook_stay_in_several_tasks(spark):
+    sheet = spark.createDataFrame([(1, "Лист1", n, [str(n)]) for n in range(4, 2004)], "upload_id bigint, sheet string, row_no int, cells array<string>")
+    uploads = spark.createDataFrame([(1, "31.05.2022")], "upload_id bigint, period_end_text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        tasks = upload_checklist(sheet, uploads).filter(F.col("period_end") == F.lit(MAY)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(t["count"] for t in tasks) == 2000 and len(tasks) > 1
